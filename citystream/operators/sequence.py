@@ -133,3 +133,55 @@ def running_total(
     if first_out:
         return result.withColumnRenamed("__first", first_out)
     return result.drop("__first")
+
+
+def global_rank(df: DataFrame, keys: list[str], chunk: str, order: list[str], out: str = "rn") -> DataFrame:
+    """1-based position of each row in its key's order, computed per time chunk.
+
+    The row number inside a chunk plus the row count of the key's earlier chunks
+    (from a one-row-per-chunk table) gives the position, without a window over a
+    whole key.
+    """
+    part = [*keys, chunk]
+    local = df.withColumn("__local_rn", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
+    counts = df.groupBy(*part).agg(F.count(F.lit(1)).alias("__n"))
+    wk = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select(*part, F.coalesce(F.sum("__n").over(wk), F.lit(0)).alias("__before"))
+    return (
+        local.join(before, on=part, how="left")
+        .withColumn(out, (F.col("__local_rn") + F.col("__before")).cast("long"))
+        .drop("__local_rn", "__before")
+    )
+
+
+def neighbours(
+    df: DataFrame, keys: list[str], rn: str, offsets: list[int], values: list[str]
+) -> DataFrame:
+    """Values of the rows ``offsets`` positions away in each key's order.
+
+    Adds ``<value>_<k>`` for every offset k (``m1`` for -1, ``p2`` for +2); null
+    where no such row exists.  Each row is copied once per offset and joined on
+    (key, position), so a long sequence never lands in one task: the join keys
+    are unique per row.
+    """
+    copies = df.select(
+        *keys,
+        F.explode(F.array(*[F.lit(k) for k in offsets])).alias("__off"),
+        F.col(rn).alias("__src_rn"),
+        *[F.col(v).alias(f"__v_{v}") for v in values],
+    ).withColumn("__dst_rn", F.col("__src_rn") - F.col("__off"))
+    tag = {k: (f"m{-k}" if k < 0 else f"p{k}") for k in offsets}
+    pivoted = copies.groupBy(*keys, "__dst_rn").agg(
+        *[
+            F.max(F.when(F.col("__off") == k, F.col(f"__v_{v}"))).alias(f"{v}_{tag[k]}")
+            for k in offsets
+            for v in values
+        ],
+        *[F.max(F.when(F.col("__off") == k, F.lit(True))).alias(f"__has_{tag[k]}") for k in offsets],
+    )
+    joined = df.join(pivoted.withColumnRenamed("__dst_rn", rn), on=[*keys, rn], how="left")
+    for k in offsets:
+        joined = joined.withColumn(f"has_{tag[k]}", F.coalesce(F.col(f"__has_{tag[k]}"), F.lit(False))).drop(
+            f"__has_{tag[k]}"
+        )
+    return joined

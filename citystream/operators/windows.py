@@ -159,3 +159,43 @@ def smog_episodes(rolling: DataFrame, critical: float = 200.0, slide_seconds: in
         )
         .drop("__island")
     )
+
+
+def ward_energy_revisions(meters: DataFrame, size: str = "15 minutes", trigger_seconds: int = 60) -> DataFrame:
+    """Every revision of the ward window totals as readings arrive.
+
+    A live dashboard fed in update mode sees a window's totals revised at each
+    trigger that brings new readings for it.  Over a capture the triggers are
+    modelled as arrival intervals of ``trigger_seconds``: each (window, ward) gets
+    one row per interval in which it received readings, holding the totals over
+    all readings that had arrived by the end of that interval.
+
+    Partial sums per (window, ward, interval) are aggregated first; the running
+    totals are then windows over those partial rows, which are bounded by the
+    number of intervals a window stays open, not by the number of readings.
+    """
+    rows = meters.where(F.col("event_time").isNotNull())
+    trig = F.timestamp_seconds(
+        (F.floor(F.unix_seconds("arrival_time") / F.lit(trigger_seconds)) + F.lit(1)) * F.lit(trigger_seconds)
+    )
+    partial = rows.groupBy(F.window("event_time", size).alias("w"), "ward_id", trig.alias("revision_time")).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.sum("kwh_reading").alias("__kwh"),
+        F.count("kwh_reading").alias("__kwh_n"),
+        F.sum("power_factor").alias("__pf"),
+        F.count("power_factor").alias("__pf_n"),
+        F.max("voltage").alias("__v"),
+    )
+    w = Window.partitionBy("w", "ward_id").orderBy("revision_time").rowsBetween(Window.unboundedPreceding, 0)
+    kwh_n = F.sum("__kwh_n").over(w)
+    pf_n = F.sum("__pf_n").over(w)
+    return partial.select(
+        window_text("w.start").alias("window_start"),
+        window_text("w.end").alias("window_end"),
+        "ward_id",
+        "revision_time",
+        F.sum("__n").over(w).alias("readings"),
+        F.when(kwh_n > 0, F.sum("__kwh").over(w)).alias("total_kwh_consumed"),
+        F.when(pf_n > 0, F.sum("__pf").over(w) / pf_n).alias("avg_power_factor"),
+        F.max("__v").over(w).alias("peak_voltage"),
+    )

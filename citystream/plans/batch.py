@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citystream.operators import alerts, detect, enrich, quality, windows
+from citystream.operators import alerts, detect, enrich, models, monitoring, quality, reports, windows
 from citystream.operators.archive import read_partitioned, write_partitioned
 from citystream.plans.feeds import (
     AIR_QUALITY,
@@ -364,3 +364,125 @@ def adaptive_signal_processor(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return pm.unionByName(pos).unionByName(overrides)
 
+
+
+# ---------------------------------------------------------------- monitoring
+
+
+def _entity_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = parsed_all(spark, data_dir).select(
+        "topic", "partition", "offset", "arrival_time", "well_formed", "event_time", "entity_id"
+    )
+    return distinct_records(rows, ("topic", "partition", "offset"))
+
+
+def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-formed records of any feed that arrived over ten minutes after their event time."""
+    rows = parsed_all(spark, data_dir).where("well_formed").where(F.col("event_time").isNotNull())
+    rows = monitoring.late_records(rows)
+    return distinct_records(rows, ("topic", "partition", "offset"))
+
+
+def ingest_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.ingest_lag_stats(_entity_records(spark, data_dir))
+
+
+def late_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    meters = distinct_decoded(spark, data_dir, SMART_METERS, ["arrival_time", "meter_id", "ward_id", "event_time"])
+    return monitoring.late_window_records(meters)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def _valid_air(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distinct_decoded(spark, data_dir, AIR_QUALITY, ["sensor_id", "zone", "aqi", "pm25", "event_time"]).transform(
+        quality.valid_air_quality
+    )
+
+
+def zone_aqi_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.zone_aqi_percentiles(_valid_air(spark, data_dir))
+
+
+def zone_daily_aqi_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.zone_daily_aqi_stats(_valid_air(spark, data_dir))
+
+
+def junction_wait_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    sig = distinct_decoded(spark, data_dir, TRAFFIC_SIGNALS, ["junction_id", "avg_wait_sec", "event_time"])
+    return reports.junction_wait_percentiles(sig)
+
+
+def junction_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    sig = distinct_decoded(
+        spark, data_dir, TRAFFIC_SIGNALS, ["junction_id", "vehicle_count", "avg_wait_sec", "signal_phase", "event_time"]
+    )
+    return reports.junction_hourly_load(sig)
+
+
+def ward_distinct_meters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    meters = decoded(spark, data_dir, SMART_METERS).select("ward_id", "meter_id", "event_time", "partition", "offset")
+    return reports.ward_distinct_meters(distinct_records(meters))
+
+
+def route_distinct_buses_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    bus = distinct_decoded(spark, data_dir, BUS_GPS, ["route_id", "bus_id", "event_time"])
+    return reports.route_distinct_buses(bus)
+
+
+def ward_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.ward_daily_energy(dedup_meter_readings(spark, data_dir))
+
+
+def meter_daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.meter_daily_consumption(dedup_meter_readings(spark, data_dir))
+
+
+def ward_peak_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.ward_peak_windows(ward_energy_summary(spark, data_dir))
+
+
+def sensor_hourly_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    air = distinct_decoded(spark, data_dir, AIR_QUALITY, ["sensor_id", "aqi", "pm25", "event_time"])
+    return reports.sensor_hourly_health(air)
+
+
+def route_hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, de-duplicated reports: first deliveries that lie inside the service area."""
+    clean = quality.valid_bus_gps(dedup_bus_reports(spark, data_dir))
+    return reports.route_hourly_occupancy(clean)
+
+
+def zone_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.zone_incident_counts(incident_feed(spark, data_dir))
+
+
+def junction_gridlock_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.junction_gridlock_ranking(wait_streaks(spark, data_dir))
+
+
+def route_bunching_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.route_bunching_summary(_bunching(spark, data_dir))
+
+
+# ---------------------------------------------------------------- live revisions and models
+
+
+def ward_energy_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    meters = distinct_decoded(
+        spark, data_dir, SMART_METERS, ["arrival_time", "ward_id", "kwh_reading", "voltage", "power_factor", "event_time"]
+    )
+    return windows.ward_energy_revisions(meters)
+
+
+def zone_aqi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.zone_aqi_forecast(_valid_air(spark, data_dir))
+
+
+def gridlock_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.gridlock_risk(detect.wait_streaks(_signals_for_streaks(spark, data_dir)))
+
+
+def meter_load_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.meter_load_clusters(dedup_meter_readings(spark, data_dir))

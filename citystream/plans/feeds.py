@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from citystream.schemas import AIR_QUALITY, BUS_GPS, FEEDS, SMART_METERS, TRAFFIC_SIGNALS, Feed
 from citystream.session import configure
 from citystream.sources.decode import decode_feed, distinct_records, parse_records
-from citystream.sources.raw import read_feed, read_feeds
+from citystream.sources.raw import read_feed
 
 
 def decoded(spark: SparkSession, data_dir: str, feed: Feed, extra: tuple = ()) -> DataFrame:
@@ -40,29 +40,35 @@ def parsed(spark: SparkSession, data_dir: str, feed: Feed, extra: tuple = ()) ->
     return parse_records(read_feed(spark, data_dir, feed), feed, extra)
 
 
+def _topic_records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    # A capture table holds one topic; the filter keeps the branch exact if a
+    # table ever mixes topics, and is pushed into the Parquet scan.
+    return read_feed(spark, data_dir, feed).where(F.col("topic") == feed.name)
+
+
 def subscription(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, DataFrame]:
-    """Several feeds read as one union scan and branched by topic name.
+    """Several feeds of one subscription, branched by topic name.
 
     Each branch decodes its topic's records with that feed's payload schema and
-    keeps only well-formed records.
+    keeps only well-formed records.  Over captured tables each branch scans its
+    own table; the streaming jobs subscribe to the topics in one source and apply
+    the same branches.
     """
     configure(spark)
-    records = read_feeds(spark, data_dir, names)
-    return {name: decode_feed(records.where(F.col("topic") == FEEDS[name].name), FEEDS[name]) for name in names}
+    return {name: decode_feed(_topic_records(spark, data_dir, FEEDS[name]), FEEDS[name]) for name in names}
 
 
 def parsed_all(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
-    """Records of several feeds read as one subscription, each parsed by its topic.
+    """Records of several feeds, each parsed by its topic's schema, as one table.
 
     Columns: topic, key, value, partition, offset, arrival_time, well_formed,
     event_time and entity_id (the feed's entity field).
     """
     configure(spark)
-    records = read_feeds(spark, data_dir, names)
     out = None
     for name in names or list(FEEDS):
         feed = FEEDS[name]
-        branch = parse_records(records.where(F.col("topic") == feed.name), feed).select(
+        branch = parse_records(_topic_records(spark, data_dir, feed), feed).select(
             "topic",
             "key",
             "value",

@@ -35,13 +35,9 @@ def payload_text() -> Column:
     return F.call_function("make_valid_utf8", F.col("value").cast("string"))
 
 
-def _field(path: str) -> Column:
-    return F.call_function("variant_get", F.col(_WRAPPED), F.lit(f"$[0].{path}"))
-
-
-def typed_field(path: str, kind: str) -> Column:
-    """Extract one payload field with its declared JSON type, else null."""
-    raw = _field(path)
+def typed_field(obj: Column, path: str, kind: str) -> Column:
+    """One field of a payload object with its declared JSON type, else null."""
+    raw = F.call_function("variant_get", obj, F.lit(f"$.{path}"))
     json_type = F.call_function("schema_of_variant", raw)
     if kind == "string":
         ok = json_type == F.lit("STRING")
@@ -54,61 +50,54 @@ def typed_field(path: str, kind: str) -> Column:
         target = "int"
     else:
         raise ValueError(f"unknown field kind {kind!r}")
-    value = F.call_function("try_variant_get", F.col(_WRAPPED), F.lit(f"$[0].{path}"), F.lit(target))
-    return F.when(ok, value)
+    return F.when(ok, F.call_function("try_variant_get", obj, F.lit(f"$.{path}"), F.lit(target)))
+
 
+def payload_object(raw: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` plus ``__obj``: the payload object as a VARIANT, null when malformed.
 
-def well_formed() -> Column:
-    """True when the value is valid UTF-8 holding exactly one strict JSON object."""
+    Two projections: the first parses the wrapped text once, the second checks
+    the array has exactly one element.  The optimizer does not merge them, as that
+    would repeat the parse.
+    """
     text = F.col("value").cast("string")
-    second = F.call_function("variant_get", F.col(_WRAPPED), F.lit("$[1]"))
-    return (
+    text_ok = (
         F.col("value").isNotNull()
         & F.coalesce(F.call_function("is_valid_utf8", F.col("value")), F.lit(False))
         & text.rlike(r"^[ \t\r\n]*\{")
-        & F.col(_WRAPPED).isNotNull()
-        & second.isNull()
     )
+    parsed = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit("]")))
+    staged = raw.select(*keep, F.when(text_ok, parsed).alias(_WRAPPED))
+    single = F.col(_WRAPPED).isNotNull() & F.call_function("variant_get", F.col(_WRAPPED), F.lit("$[1]")).isNull()
+    obj = F.when(single, F.call_function("variant_get", F.col(_WRAPPED), F.lit("$[0]")))
+    return staged.select(*keep, obj.alias("__obj"))
 
 
 def parse_records(raw: DataFrame, feed: Feed, extra: tuple[tuple[str, str, str], ...] = ()) -> DataFrame:
     """Every raw record with ``well_formed`` and the typed payload fields.
 
     Fields are null on malformed records.  ``extra`` adds more fields as
-    ``(column, json_field, kind)``.  Output columns: topic, key, partition, offset,
-    arrival_time, well_formed, the feed's fields, extras, event_text, event_time.
-    Malformed records keep their original bytes in ``value``.
+    ``(column, json_field, kind)``.  Output columns: topic, key, value, partition,
+    offset, arrival_time, well_formed, the feed's fields, extras, event_text,
+    event_time.  Malformed records keep their original bytes in ``value``.
+
+    The payload is parsed once per record.  The typed fields are built as one
+    struct in a code-generated projection and unpacked by an ``inline`` of a
+    one-element array: the optimizer cannot push a filter on a decoded field
+    below that generator, so a later ``where`` never inlines (and repeats) the
+    JSON parse.
     """
-    wrapped = F.call_function(
-        "try_parse_json", F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]"))
-    )
-    staged = raw.select(
-        "topic",
-        "key",
-        "value",
-        "partition",
-        "offset",
-        F.col("timestamp").alias("arrival_time"),
-        F.when(
-            F.coalesce(F.call_function("is_valid_utf8", F.col("value")), F.lit(False)), wrapped
-        ).alias(_WRAPPED),
-    )
-    ok = well_formed()
-    fields = [F.when(ok, typed_field(name, kind)).alias(name) for name, kind in feed.fields]
-    fields += [F.when(ok, typed_field(path, kind)).alias(name) for name, path, kind in extra]
-    event_text = F.when(ok, typed_field("timestamp", "string"))
-    parsed = staged.select(
-        "topic",
-        "key",
-        "value",
-        "partition",
-        "offset",
-        "arrival_time",
-        ok.alias("well_formed"),
-        *fields,
-        event_text.alias("event_text"),
+    base = ["topic", "key", "value", "partition", "offset", "arrival_time"]
+    staged = payload_object(raw.withColumnRenamed("timestamp", "arrival_time"), base)
+    obj = F.col("__obj")
+    decoded = F.struct(
+        obj.isNotNull().alias("well_formed"),
+        *[typed_field(obj, name, kind).alias(name) for name, kind in feed.fields],
+        *[typed_field(obj, path, kind).alias(name) for name, path, kind in extra],
+        typed_field(obj, "timestamp", "string").alias("event_text"),
     )
-    return parsed.withColumn("event_time", parse_event_time("event_text"))
+    unpacked = staged.select(*base, decoded.alias("__decoded")).select(*base, F.inline(F.array("__decoded")))
+    return unpacked.withColumn("event_time", parse_event_time("event_text"))
 
 
 def decode_feed(raw: DataFrame, feed: Feed, extra: tuple[tuple[str, str, str], ...] = ()) -> DataFrame:
@@ -125,10 +114,16 @@ def decode_feed(raw: DataFrame, feed: Feed, extra: tuple[tuple[str, str, str], .
 def distinct_records(df: DataFrame, keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """One row per record key.
 
-    Copies of a record are byte-identical, so any surviving copy is right.  The
-    de-duplication is a hash aggregate on the record key: map-side partial
-    aggregation drops local copies, and the exchange on a unique key spreads
-    evenly however skewed the payload keys are.  Apply it after narrowing the
-    columns so that only the needed fields cross the shuffle.
+    Copies of a record are byte-identical, and every column here is computed
+    from the record alone, so rows sharing the record key are whole-row equal and
+    a whole-row ``distinct`` is the same as keeping one row per key.  It runs as a
+    hash aggregate with no buffers: map-side partial aggregation drops local
+    copies, and the exchange hashes rows that are unique per record, so it
+    spreads evenly however skewed the payload keys are.  Apply it after
+    narrowing the columns so that only the needed fields cross the shuffle.
+    ``keys`` must be among the columns.
     """
-    return df.dropDuplicates(list(keys))
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"record key columns missing: {missing}")
+    return df.distinct()

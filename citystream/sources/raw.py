@@ -24,10 +24,25 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Make sure a scan feeds at least ``min_partitions`` tasks.
+
+    Parquet splits follow row groups, so a small capture file can arrive as one or
+    two partitions while decoding is CPU-bound.  Such a scan is redistributed
+    round-robin to the session's parallelism; a large input already has at least
+    that many splits and is left untouched, so this never adds a shuffle at
+    scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """The captured records of one feed, with the message-log columns."""
     df = read_table(spark, data_dir, feed.table)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
+    return spread(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields]))
 
 
 def read_feeds(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
