@@ -9,8 +9,8 @@ def write_partitioned(df: DataFrame, path: str, by: list[str]) -> str:
     """Write ``df`` as Parquet partitioned by ``by``, replacing only the partitions it holds.
 
     Dynamic partition overwrite makes a rerun, or a run after a partial earlier
-    one, leave exactly one copy of each partition.  Partition columns are
-    cast to text so that null values get their own partition folder.
+    one, leave exactly one copy of each partition.  A null partition value gets
+    the default partition folder and reads back as null.
     """
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
     return path
