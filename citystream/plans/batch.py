@@ -24,7 +24,7 @@ from citystream.plans.feeds import (
     parsed_all,
     subscription,
 )
-from citystream.session import configure, scratch_path
+from citystream.session import configure, materialize, scratch_path
 from citystream.sources.decode import distinct_records
 from citystream.sources.raw import read_route_schedule, read_zone_profile
 
@@ -293,16 +293,18 @@ def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect.nearby_bus_matches(bus)
 
 
+def _bunching(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The matches feed both the per-chunk scan and its carry table; writing them
+    # once keeps the proximity join from running twice.
+    return detect.bus_bunching_incidents(materialize(_matches(spark, data_dir)))
+
+
 def nearby_bus_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return _matches(spark, data_dir).select(
         "partition", "offset", "route_id", "bus_id", "event_time", "partner_bus_id", "distance_m"
     )
 
 
-def _bunching(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detect.bus_bunching_incidents(_matches(spark, data_dir))
-
-
 def bus_bunching_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return _bunching(spark, data_dir).select(*detect.INCIDENT_COLUMNS)
 

@@ -107,3 +107,14 @@ def ship_library(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where a costly intermediate result feeds several branches of one plan:
+    the branches then read the checkpoint instead of recomputing it, and the
+    lineage is cut, so a lost executor re-reads files instead of redoing the work.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
