@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str]) -> str:
@@ -16,7 +17,11 @@ def write_partitioned(df: DataFrame, path: str, by: list[str]) -> str:
     return path
 
 
-def read_partitioned(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a partitioned dataset back with its partition columns as written text."""
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.select(*columns)
+def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a partitioned dataset back with the schema it was written with.
+
+    Giving the schema keeps partition values as written (a date stays text)
+    instead of letting the reader guess their types from folder names.
+    """
+    df = spark.read.schema(schema).option("basePath", path).parquet(path)
+    return df.select(*schema.fieldNames())

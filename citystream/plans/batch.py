@@ -231,7 +231,7 @@ def ward_energy_archive_backfill(spark: SparkSession, data_dir: str) -> DataFram
     summary = ward_energy_summary(spark, data_dir)
     path = scratch_path(spark, "ward_energy_archive")
     write_partitioned(summary, path, ["date", "ward_id"])
-    return read_partitioned(spark, path, summary.columns)
+    return read_partitioned(spark, path, summary.schema)
 
 
 def zone_rolling_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
