@@ -1,0 +1,15 @@
+"""DuckDB statements that state the expected rows of some jobs.
+
+Each ``<job>.sql`` file reads the raw tables registered as views under their
+table names; tests compare the job's Spark output with the statement's rows.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def statements() -> dict[str, str]:
+    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(_HERE.glob("*.sql"))}
