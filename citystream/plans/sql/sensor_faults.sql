@@ -1,0 +1,26 @@
+-- Air readings without an AQI value, flagging those with every metric missing.
+WITH records AS (
+    SELECT DISTINCT "partition", "offset", try(decode(value)) AS txt FROM air_quality_raw
+), objects AS (
+    SELECT "partition", "offset", txt::JSON AS j FROM records
+    WHERE txt IS NOT NULL AND json_valid(txt) AND NOT regexp_matches(txt, ':\s*-?(NaN|Infinity)')
+      AND json_type(txt::JSON) = 'OBJECT'
+), decoded AS (
+    SELECT "partition", "offset",
+           CASE WHEN json_type(j, '$.sensor_id') = 'VARCHAR' THEN j ->> '$.sensor_id' END AS sensor_id,
+           CASE WHEN json_type(j, '$.zone') = 'VARCHAR' THEN j ->> '$.zone' END AS zone,
+           CASE WHEN json_type(j, '$.aqi') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (j ->> '$.aqi')::DOUBLE END AS aqi,
+           CASE WHEN json_type(j, '$.pm25') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (j ->> '$.pm25')::DOUBLE END AS pm25,
+           CASE WHEN json_type(j, '$.pm10') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (j ->> '$.pm10')::DOUBLE END AS pm10,
+           CASE WHEN json_type(j, '$.no2') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (j ->> '$.no2')::DOUBLE END AS no2,
+           CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR' THEN j ->> '$.timestamp' END AS event_text
+    FROM objects
+)
+SELECT "partition", "offset", sensor_id, zone,
+       CAST(timezone('UTC', try_cast(CASE
+           WHEN regexp_full_match(event_text, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})') THEN event_text
+           WHEN regexp_full_match(event_text, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?') THEN event_text || 'Z'
+       END AS TIMESTAMPTZ)) AS TIMESTAMP) AS event_time,
+       pm25 IS NULL AND pm10 IS NULL AND no2 IS NULL AND aqi IS NULL AS all_null
+FROM decoded
+WHERE aqi IS NULL

@@ -1,0 +1,23 @@
+-- Bus reports whose route is null or has no schedule entry (exact text).
+WITH records AS (
+    SELECT DISTINCT "partition", "offset", try(decode(value)) AS txt FROM bus_gps_raw
+), objects AS (
+    SELECT "partition", "offset", txt::JSON AS j FROM records
+    WHERE txt IS NOT NULL AND json_valid(txt) AND NOT regexp_matches(txt, ':\s*-?(NaN|Infinity)')
+      AND json_type(txt::JSON) = 'OBJECT'
+), decoded AS (
+    SELECT "partition", "offset",
+           CASE WHEN json_type(j, '$.bus_id') = 'VARCHAR' THEN j ->> '$.bus_id' END AS bus_id,
+           CASE WHEN json_type(j, '$.route_id') = 'VARCHAR' THEN j ->> '$.route_id' END AS route_id,
+           CASE WHEN json_type(j, '$.lat') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (j ->> '$.lat')::DOUBLE END AS lat,
+           CASE WHEN json_type(j, '$.lon') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (j ->> '$.lon')::DOUBLE END AS lon,
+           CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR' THEN j ->> '$.timestamp' END AS event_text
+    FROM objects
+)
+SELECT "partition", "offset", bus_id, route_id,
+       CAST(timezone('UTC', try_cast(CASE
+           WHEN regexp_full_match(event_text, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})') THEN event_text
+           WHEN regexp_full_match(event_text, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?') THEN event_text || 'Z'
+       END AS TIMESTAMPTZ)) AS TIMESTAMP) AS event_time
+FROM decoded
+WHERE route_id IS NULL OR route_id NOT IN (SELECT route_id FROM route_schedule WHERE route_id IS NOT NULL)
