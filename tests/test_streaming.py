@@ -91,3 +91,43 @@ def test_incident_engine_restart_keeps_state(spark, data_root):
         _run(spark, settings)
     expected = sorted(tuple(r) for r in batch.incident_engine(spark, data_dir).collect())
     assert _incidents(spark, settings.output) == expected
+
+
+def test_ward_energy_drops_late_readings_and_emits_closed_windows(spark):
+    # Four micro-batches of made-up meter readings (event minutes):
+    # [0, 1, 20], [50], [51], [2, 52].  With 15-minute windows and a 10-minute
+    # watermark, minute 2 arrives after its window closed and is dropped.
+    from citystream.schemas import SMART_METERS
+    from tests.conftest import raw_rows
+
+    root = tempfile.mkdtemp(prefix="citystream-late-")
+    inbox = os.path.join(root, "in", SMART_METERS.table)
+    batches = [[0, 1, 20], [50], [51], [2, 52]]
+    offset = 0
+    for minutes in batches:
+        payloads = [
+            (m * 60.0, {"meter_id": f"M{offset + i}", "ward_id": "WARD-1", "kwh_reading": 1.0, "voltage": 230.0,
+                        "power_factor": 0.9, "timestamp": f"2026-03-02T00:{m:02d}:00Z"})
+            for i, m in enumerate(minutes)
+        ]
+        df = raw_rows(spark, "smart_meters", payloads).withColumn("offset", F.col("offset") + offset)
+        df.coalesce(1).write.mode("append").parquet(inbox)
+        offset += len(minutes)
+    settings = Settings(
+        input=os.path.join(root, "in"),
+        output=os.path.join(root, "out"),
+        checkpoints=os.path.join(root, "ckpt"),
+        available_now=True,
+        max_files_per_trigger=1,
+    )
+    from citystream.streaming.jobs import ward_energy
+
+    for q in ward_energy(spark, settings):
+        q.awaitTermination()
+    history = spark.read.parquet(os.path.join(settings.output, "ward_energy_history"))
+    closed = {r["window_start"]: r["total_kwh_consumed"] for r in history.collect()}
+    assert closed == {"2026-03-02 00:00:00": 2.0, "2026-03-02 00:15:00": 1.0}
+    schema = "window_start string, total_kwh_consumed double"
+    revisions = spark.read.schema("value string").json(os.path.join(settings.output, "ward_energy_summary", "*"))
+    live = [tuple(r) for r in revisions.select(F.from_json("value", schema).alias("v")).select("v.*").collect()]
+    assert sorted(t for w, t in live if w == "2026-03-02 00:45:00") == [1.0, 2.0, 3.0]
