@@ -51,6 +51,31 @@ def wait_streaks(signals: DataFrame, wait_s: int = 180, chunk_seconds: int = 900
         "avg_wait_sec",
         F.col("run_pos").alias("streak"),
         "event_text",
+        F.col("run_start").alias("run_started"),
+    )
+
+
+def gridlock_episodes(streaks: DataFrame, cycles: int = 3) -> DataFrame:
+    """Maximal runs of long waits per junction that reached gridlock.
+
+    Input: :func:`wait_streaks` rows (with ``run_started``, the event time of the
+    run's first long wait).  One row per junction and run whose streak reached
+    ``cycles``: when it started and ended, how many readings it lasted, and the
+    longest wait in it.  A plain aggregate over (junction, run start).
+    """
+    runs = streaks.where(F.col("streak") > 0).groupBy("junction_id", "run_started").agg(
+        F.max("event_time").alias("episode_end"),
+        F.max("streak").alias("readings"),
+        F.max("avg_wait_sec").alias("peak_wait_sec"),
+        F.first("zone", ignorenulls=True).alias("zone"),
+    )
+    return runs.where(F.col("readings") >= cycles).select(
+        "junction_id",
+        "zone",
+        F.col("run_started").alias("episode_start"),
+        "episode_end",
+        F.col("readings").cast("int"),
+        F.col("peak_wait_sec").cast("int"),
     )
 
 

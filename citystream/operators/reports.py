@@ -172,3 +172,17 @@ def route_bunching_summary(incidents: DataFrame) -> DataFrame:
         F.min("event_time").alias("first_incident"),
         F.max("event_time").alias("last_incident"),
     )
+
+
+def voltage_surges(readings: DataFrame, nominal_max: float = 240.0) -> DataFrame:
+    """Per ward and hour, readings above the nominal supply voltage.
+
+    Counts surge readings and distinct meters affected, with the highest voltage
+    seen, for grid operators; wards and hours without a surge have no row.
+    """
+    rows = readings.where(F.col("event_time").isNotNull() & (F.col("voltage") > F.lit(nominal_max)))
+    return rows.groupBy("ward_id", hour_of().alias("hour")).agg(
+        F.count(F.lit(1)).alias("surge_readings"),
+        F.count_distinct("meter_id").alias("meters"),
+        F.max("voltage").alias("max_voltage"),
+    )

@@ -276,7 +276,12 @@ def _signals_for_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wait_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detect.wait_streaks(_signals_for_streaks(spark, data_dir)).drop("event_text")
+    return detect.wait_streaks(_signals_for_streaks(spark, data_dir)).drop("event_text", "run_started")
+
+
+def gridlock_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of long waits per junction that reached gridlock, with start, end and peak."""
+    return detect.gridlock_episodes(detect.wait_streaks(_signals_for_streaks(spark, data_dir)))
 
 
 def gridlock_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,6 +442,11 @@ def ward_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.ward_daily_energy(dedup_meter_readings(spark, data_dir))
 
 
+def voltage_surge_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ward and hour, de-duplicated readings above 240 V and the meters affected."""
+    return reports.voltage_surges(dedup_meter_readings(spark, data_dir))
+
+
 def meter_daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.meter_daily_consumption(dedup_meter_readings(spark, data_dir))
 

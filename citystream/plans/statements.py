@@ -212,6 +212,18 @@ JUNCTION_GRIDLOCK_RANKING = f"""WITH {SIGNALS}{_STREAKS}, per_day AS (
 )
 SELECT day, CAST(rank AS INTEGER) AS rank, junction_id, incidents, longest_streak FROM ranked WHERE rank <= 10"""
 
+GRIDLOCK_EPISODES = f"""WITH {SIGNALS}{_STREAKS}, runs AS (
+    SELECT junction_id, min(event_time) AS episode_start, max(event_time) AS episode_end, max(streak) AS readings,
+           max(avg_wait_sec) AS peak_wait_sec, first(zone ORDER BY event_time, "partition", "offset") FILTER (WHERE zone IS NOT NULL) AS zone
+    FROM (SELECT *, count(*) FILTER (WHERE streak = 0) OVER (
+              PARTITION BY junction_id ORDER BY event_time, "partition", "offset" ROWS UNBOUNDED PRECEDING) AS run
+          FROM streaks)
+    WHERE streak > 0 GROUP BY junction_id, run
+)
+SELECT junction_id, zone, episode_start, episode_end, CAST(readings AS INTEGER) AS readings,
+       CAST(peak_wait_sec AS INTEGER) AS peak_wait_sec
+FROM runs WHERE readings >= 3"""
+
 LATEST_BUS_POSITIONS = f"""WITH {BUS}, ranked AS (
     SELECT *, row_number() OVER (PARTITION BY route_id, bus_id ORDER BY event_time DESC, "partition" DESC, "offset" DESC) AS rn,
            min(event_time) OVER (PARTITION BY route_id, bus_id) AS first_seen
@@ -342,6 +354,11 @@ SELECT meter_id, CAST(event_time AS DATE) AS day, count(*) AS readings, sum(kwh_
        max(kwh_reading) AS max_kwh, count(DISTINCT ward_id) AS wards
 FROM ranked WHERE rn = 1 AND event_time IS NOT NULL AND meter_id IS NOT NULL GROUP BY ALL"""
 
+VOLTAGE_SURGE_REPORT = f"""WITH {METERS}{_FIRST_DELIVERY.format(entity='meter_id')}
+SELECT ward_id, date_trunc('hour', event_time) AS hour, count(*) AS surge_readings, count(DISTINCT meter_id) AS meters,
+       max(voltage) AS max_voltage
+FROM ranked WHERE rn = 1 AND event_time IS NOT NULL AND voltage > 240 GROUP BY ALL"""
+
 ROUTE_HOURLY_OCCUPANCY = f"""WITH {BUS}{_FIRST_DELIVERY.format(entity='bus_id')}
 SELECT route_id, date_trunc('hour', event_time) AS hour, count(*) AS reports, count(DISTINCT bus_id) AS buses,
        avg(occupancy_pct) AS avg_occupancy, count(*) FILTER (WHERE occupancy_pct >= 90) AS crowded
@@ -393,4 +410,6 @@ STATEMENTS: dict[str, str] = {
     "ward_daily_energy": WARD_DAILY_ENERGY,
     "meter_daily_consumption": METER_DAILY_CONSUMPTION,
     "route_hourly_occupancy": ROUTE_HOURLY_OCCUPANCY,
+    "gridlock_episodes": GRIDLOCK_EPISODES,
+    "voltage_surge_report": VOLTAGE_SURGE_REPORT,
 }
