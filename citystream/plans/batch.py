@@ -8,6 +8,9 @@ final output over a complete capture equals these batch results.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -225,11 +228,13 @@ def ward_energy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def ward_energy_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the ward energy history as Parquet partitioned by date and ward.
 
-    Written under the session's shared checkpoint folder; each run replaces the
-    (date, ward_id) partitions it writes, so reruns leave the same dataset.
+    Written under the session's shared checkpoint folder, in a folder named for
+    the input location; each run replaces the (date, ward_id) partitions it
+    writes, so reruns over the same input leave the same dataset.
     """
     summary = ward_energy_summary(spark, data_dir)
-    path = scratch_path(spark, "ward_energy_archive")
+    source = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
+    path = scratch_path(spark, f"ward_energy_archive/{source}")
     write_partitioned(summary, path, ["date", "ward_id"])
     return read_partitioned(spark, path, summary.schema)
 
