@@ -25,6 +25,7 @@ from citystream.plans.feeds import (
     distinct_decoded,
     parsed,
     parsed_all,
+    records_all,
     subscription,
 )
 from citystream.session import configure, materialize, scratch_path
@@ -269,7 +270,7 @@ def arrival_time_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = parsed_all(spark, data_dir).select("topic", "partition", "offset", "arrival_time")
+    records = records_all(spark, data_dir)
     return windows.ingest_throughput(distinct_records(records, ("topic", "partition", "offset")))
 
 

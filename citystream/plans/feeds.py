@@ -58,6 +58,18 @@ def subscription(spark: SparkSession, data_dir: str, names: list[str]) -> dict[s
     return {name: decode_feed(_topic_records(spark, data_dir, FEEDS[name]), FEEDS[name]) for name in names}
 
 
+def records_all(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
+    """Message-log columns of every record of several feeds, without decoding payloads."""
+    configure(spark)
+    out = None
+    for name in names or list(FEEDS):
+        df = _topic_records(spark, data_dir, FEEDS[name]).select(
+            "topic", "partition", "offset", F.col("timestamp").alias("arrival_time")
+        )
+        out = df if out is None else out.unionByName(df)
+    return out
+
+
 def parsed_all(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
     """Records of several feeds, each parsed by its topic's schema, as one table.
 
@@ -92,5 +104,6 @@ __all__ = [
     "distinct_decoded",
     "parsed",
     "parsed_all",
+    "records_all",
     "subscription",
 ]
