@@ -366,6 +366,43 @@ FROM ranked
 WHERE rn = 1 AND event_time IS NOT NULL AND lat BETWEEN 18.0 AND 19.0 AND lon BETWEEN 73.0 AND 74.0
 GROUP BY ALL"""
 
+SLA_PROCESSOR = f"""WITH {parsed_cte(AIR_QUALITY, 'a')}, {parsed_cte(TRAFFIC_SIGNALS, 't')}, {parsed_cte(BUS_GPS, 'b')}
+SELECT 'alerts.incidents' AS output_topic, sensor_id AS entity_id, event_time FROM a WHERE well_formed AND aqi > 300
+UNION ALL
+SELECT 'traffic_signals.control', junction_id, event_time FROM t WHERE well_formed AND avg_wait_sec > 90 AND signal_phase = 'RED'
+UNION ALL
+SELECT 'dashboard.bus-locations', bus_id, event_time FROM b WHERE well_formed"""
+
+ADAPTIVE_SIGNAL_PROCESSOR = f"""WITH {parsed_cte(AIR_QUALITY, 'a')}, {parsed_cte(BUS_GPS, 'b')}, cells AS (
+    SELECT to_timestamp(floor(epoch(event_time) / 60) * 60 + 60)::TIMESTAMP AS window_end,
+           'ZONE-' || regexp_replace(printf('%.2f', lat), '(\\.\\d)0$', '\\1') || '-'
+                   || regexp_replace(printf('%.2f', lon), '(\\.\\d)0$', '\\1') AS cell, speed_kmh
+    FROM b
+    WHERE well_formed AND event_time IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND speed_kmh IS NOT NULL
+)
+SELECT 'alerts.incidents' AS output_topic, sensor_id AS entity_id, event_time FROM a WHERE well_formed AND pm25 > 150.0
+UNION ALL
+SELECT 'dashboard.bus-locations', bus_id, event_time FROM b WHERE well_formed
+UNION ALL
+SELECT 'traffic.signals.control', cell, window_end FROM cells GROUP BY window_end, cell HAVING avg(speed_kmh) < 10.0"""
+
+DLQ_DAILY_SUMMARY = f"""WITH {parsed_cte(AIR_QUALITY, 'a')}, {parsed_cte(BUS_GPS, 'b')}, letters AS (
+    SELECT topic, "key", arrival_time,
+           CASE WHEN NOT well_formed THEN 'INVALID_JSON_FORMAT'
+                WHEN aqi IS NULL OR pm25 IS NULL THEN 'NULL_METRIC_VALUE'
+                WHEN aqi < 0 OR aqi > 500 THEN 'OUT_OF_RANGE_AQI' END AS error_reason
+    FROM a
+    UNION ALL
+    SELECT topic, "key", arrival_time,
+           CASE WHEN NOT well_formed THEN 'INVALID_JSON_FORMAT'
+                WHEN NOT (coalesce(lat, 0) BETWEEN 18.0 AND 19.0 AND coalesce(lon, 0) BETWEEN 73.0 AND 74.0)
+                THEN 'IMPOSSIBLE_GEO_COORDINATES' END
+    FROM b
+)
+SELECT topic AS original_topic, CAST(arrival_time AS DATE) AS arrival_date, error_reason, count(*) AS records,
+       count(DISTINCT "key") AS distinct_keys
+FROM letters WHERE error_reason IS NOT NULL GROUP BY ALL"""
+
 STATEMENTS: dict[str, str] = {
     "bus_gps_decoded": BUS_GPS_DECODED,
     "traffic_signals_decoded": TRAFFIC_SIGNALS_DECODED,
@@ -412,4 +449,7 @@ STATEMENTS: dict[str, str] = {
     "route_hourly_occupancy": ROUTE_HOURLY_OCCUPANCY,
     "gridlock_episodes": GRIDLOCK_EPISODES,
     "voltage_surge_report": VOLTAGE_SURGE_REPORT,
+    "sla_processor": SLA_PROCESSOR,
+    "adaptive_signal_processor": ADAPTIVE_SIGNAL_PROCESSOR,
+    "dlq_daily_summary": DLQ_DAILY_SUMMARY,
 }

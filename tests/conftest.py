@@ -20,7 +20,9 @@ T0 = datetime(2026, 3, 2, 0, 0, 0, tzinfo=timezone.utc)
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session(app_name="citystream-tests", master="local[4]", shuffle_partitions=4)
+    session = get_session(
+        app_name="citystream-tests", master="local[4]", shuffle_partitions=4, extra={"spark.driver.memory": "4g"}
+    )
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
