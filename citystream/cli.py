@@ -58,6 +58,7 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--trigger", default=None, help="processing-time trigger, e.g. '10 seconds'")
     s.add_argument("--available-now", action="store_true", help="process what is there, then stop")
     s.add_argument("--threshold", action="append", default=[], help="name=value, repeatable")
+    s.add_argument("--sink-profile", choices=["durable", "throughput"], default="durable")
     s.add_argument("--master", default=None)
 
     args = parser.parse_args(argv)
@@ -75,6 +76,7 @@ def main(argv: list[str] | None = None) -> None:
         trigger=args.trigger,
         available_now=args.available_now,
         thresholds=_thresholds(args.threshold),
+        sink_profile=args.sink_profile,
     )
     if args.job == "health_advisories":
         queries = jobs.health_advisories(spark, settings, args.zone_profile_csv)
@@ -82,8 +84,14 @@ def main(argv: list[str] | None = None) -> None:
         queries = jobs.enriched_gps(spark, settings, spark.read.parquet(args.route_schedule))
     else:
         queries = jobs.JOBS[args.job](spark, settings)
-    for q in queries:
-        q.awaitTermination()
+    # The queries of a job run independently; stop when any of them stops, so a
+    # failure is not hidden behind the others.
+    while any(q.isActive for q in queries):
+        spark.streams.awaitAnyTermination()
+        for q in queries:
+            if q.exception() is not None:
+                raise q.exception()
+        spark.streams.resetTerminated()
 
 
 if __name__ == "__main__":

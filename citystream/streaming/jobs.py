@@ -41,6 +41,7 @@ class Settings:
     available_now: bool = False
     max_files_per_trigger: int | None = None
     thresholds: dict[str, float] = field(default_factory=dict)
+    sink_profile: str = "durable"
 
     def threshold(self, name: str, default: float) -> float:
         return float(self.thresholds.get(name, default))
@@ -79,6 +80,23 @@ def _writer(df: DataFrame, settings: Settings, name: str, mode: str = "append"):
     return w
 
 
+# Producer settings of the two sink profiles: "durable" waits for all replicas and
+# keeps writes idempotent and ordered; "throughput" batches and compresses.
+SINK_PROFILES = {
+    "durable": {
+        "kafka.acks": "all",
+        "kafka.enable.idempotence": "true",
+        "kafka.max.in.flight.requests.per.connection": "1",
+    },
+    "throughput": {
+        "kafka.acks": "1",
+        "kafka.linger.ms": "5",
+        "kafka.batch.size": "32768",
+        "kafka.compression.type": "lz4",
+    },
+}
+
+
 def to_records(df: DataFrame, key: str | None = None, keep_nulls: bool = True) -> DataFrame:
     """Rows as message records: a JSON ``value`` and an optional ``key``."""
     value = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false" if keep_nulls else "true"})
@@ -92,15 +110,15 @@ def publish(df: DataFrame, settings: Settings, name: str, key: str | None = None
     """Write a feed as JSON records: to a Kafka topic, or to ``<output>/<name>``."""
     records = to_records(df, key)
     if settings.kafka_servers:
-        return (
+        writer = (
             _writer(records, settings, name, mode)
             .format("kafka")
             .option("kafka.bootstrap.servers", settings.kafka_servers)
             .option("topic", name)
-            .option("kafka.acks", "all")
-            .option("kafka.enable.idempotence", "true")
-            .start()
         )
+        for key, value in SINK_PROFILES[settings.sink_profile].items():
+            writer = writer.option(key, value)
+        return writer.start()
     if mode == "append":
         return _writer(records, settings, name, mode).format("json").start(_path(settings.output, name))
 
@@ -198,11 +216,14 @@ def dead_letter_router(spark: SparkSession, settings: Settings) -> list[Streamin
             *[F.col(c) if c in feed.columns else F.lit(None).cast("double").alias(c) for c in ("aqi", "pm25", "lat", "lon")],
         )
         parsed = p if parsed is None else parsed.unionByName(p)
+    parsed = parsed.withWatermark("arrival_time", "10 minutes").dropDuplicatesWithinWatermark(
+        ["topic", "partition", "offset"]
+    )
     letters = quality.dead_letters(parsed).select(
         "failed_at", "original_topic", "partition", "offset", "error_reason", "raw_payload"
     )
-    air = quality.valid_air_quality(branch(records, AIR_QUALITY))
-    bus = quality.valid_bus_gps(branch(records, BUS_GPS))
+    air = quality.valid_air_quality(without_copies(branch(records, AIR_QUALITY)))
+    bus = quality.valid_bus_gps(without_copies(branch(records, BUS_GPS)))
     return [
         publish(letters, settings, "dlq"),
         publish(air, settings, "valid/air_quality"),
@@ -214,9 +235,11 @@ def sla_processor(spark: SparkSession, settings: Settings) -> list[StreamingQuer
     """Smog alerts, signal overrides and bus status from one subscription to three feeds."""
     configure(spark)
     records = subscribe(spark, settings, [AIR_QUALITY, TRAFFIC_SIGNALS, BUS_GPS])
-    smog = alerts.severe_smog_alerts(branch(records, AIR_QUALITY), settings.threshold("aqi_limit", 300))
-    green = alerts.force_green_actions(branch(records, TRAFFIC_SIGNALS), int(settings.threshold("wait_s", 90)))
-    status = alerts.bus_status_feed(branch(records, BUS_GPS))
+    smog = alerts.severe_smog_alerts(without_copies(branch(records, AIR_QUALITY)), settings.threshold("aqi_limit", 300))
+    green = alerts.force_green_actions(
+        without_copies(branch(records, TRAFFIC_SIGNALS)), int(settings.threshold("wait_s", 90))
+    )
+    status = alerts.bus_status_feed(without_copies(branch(records, BUS_GPS)))
     return [
         publish(smog, settings, "alerts.incidents"),
         publish(green, settings, "traffic_signals.control"),
@@ -228,9 +251,9 @@ def adaptive_signal_processor(spark: SparkSession, settings: Settings) -> list[S
     """PM2.5 alerts, bus positions and congestion-driven green extensions."""
     configure(spark)
     records = subscribe(spark, settings, [BUS_GPS, AIR_QUALITY])
-    pm = alerts.pm25_alerts(branch(records, AIR_QUALITY), settings.threshold("pm25_limit", 150.0))
+    pm = alerts.pm25_alerts(without_copies(branch(records, AIR_QUALITY)), settings.threshold("pm25_limit", 150.0))
     bus = branch(records, BUS_GPS)
-    positions = alerts.bus_position_feed(bus)
+    positions = alerts.bus_position_feed(without_copies(bus))
     speeds = windows.cell_avg_speed(
         bus.withWatermark("event_time", "60 seconds").dropDuplicatesWithinWatermark(["partition", "offset"])
     )
@@ -252,7 +275,7 @@ def priority_signal_monitor(spark: SparkSession, settings: Settings) -> list[Str
     configure(spark)
     records = subscribe(spark, settings, [TRAFFIC_SIGNALS])
     signals = branch(records, TRAFFIC_SIGNALS)
-    priority = alerts.priority_force_green(signals, int(settings.threshold("wait_s", 75)))
+    priority = alerts.priority_force_green(without_copies(signals), int(settings.threshold("wait_s", 75)))
     analytics = signals.select("junction_id", "zone", "vehicle_count", "avg_wait_sec", "signal_phase", "event_time")
     return [
         publish(priority, settings, "signals.priority"),
@@ -271,7 +294,7 @@ def durable_air_ingest(spark: SparkSession, settings: Settings) -> list[Streamin
     table = _writer(readings, settings, "air_quality_readings").format("parquet").start(
         _path(settings.output, "air_quality_readings")
     )
-    faults = quality.sensor_faults(air)
+    faults = quality.sensor_faults(without_copies(air))
     return [table, publish(faults, settings, "sensor_faults")]
 
 
@@ -279,7 +302,7 @@ def enriched_gps(spark: SparkSession, settings: Settings, schedule: DataFrame) -
     """Bus positions joined to the current route schedule, keyed by route; unmapped routes aside."""
     configure(spark)
     current = enrich.current_route_schedule(schedule)
-    bus = branch(subscribe(spark, settings, [BUS_GPS]), BUS_GPS)
+    bus = without_copies(branch(subscribe(spark, settings, [BUS_GPS]), BUS_GPS))
     return [
         publish(enrich.enriched_gps(bus, current), settings, "transit.enriched_gps", key="route_id"),
         publish(enrich.unmapped_routes(bus, current), settings, "transit.unmapped_routes"),

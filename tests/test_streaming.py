@@ -131,3 +131,44 @@ def test_ward_energy_drops_late_readings_and_emits_closed_windows(spark):
     revisions = spark.read.schema("value string").json(os.path.join(settings.output, "ward_energy_summary", "*"))
     live = [tuple(r) for r in revisions.select(F.from_json("value", schema).alias("v")).select("v.*").collect()]
     assert sorted(t for w, t in live if w == "2026-03-02 00:45:00") == [1.0, 2.0, 3.0]
+
+
+def test_sla_processor_stream_matches_batch(spark, data_root):
+    from citystream.streaming.jobs import sla_processor
+
+    data_dir = f"{data_root}/sf0.001"
+    root = tempfile.mkdtemp(prefix="citystream-sla-")
+    for table in (AIR_QUALITY.table, TRAFFIC_SIGNALS.table, BUS_GPS.table):
+        spark.read.parquet(f"{data_dir}/{table}.parquet").coalesce(1).write.parquet(os.path.join(root, "in", table))
+    settings = Settings(
+        input=os.path.join(root, "in"), output=os.path.join(root, "out"), checkpoints=os.path.join(root, "ckpt"),
+        available_now=True,
+    )
+    for q in sla_processor(spark, settings):
+        q.awaitTermination()
+    streamed = {}
+    for topic in ("alerts.incidents", "traffic_signals.control", "dashboard.bus-locations"):
+        streamed[topic] = spark.read.schema("value string").json(os.path.join(settings.output, topic)).count()
+    expected = {r["output_topic"]: r["n"] for r in batch.sla_processor(spark, data_dir).groupBy("output_topic").agg(F.count("*").alias("n")).collect()}
+    assert streamed == {topic: expected.get(topic, 0) for topic in streamed}
+
+
+def test_dead_letter_stream_matches_batch(spark, data_root):
+    from citystream.streaming.jobs import dead_letter_router
+
+    data_dir = f"{data_root}/odd"
+    root = tempfile.mkdtemp(prefix="citystream-dlq-")
+    for table in (AIR_QUALITY.table, BUS_GPS.table):
+        spark.read.parquet(f"{data_dir}/{table}.parquet").coalesce(1).write.parquet(os.path.join(root, "in", table))
+    settings = Settings(
+        input=os.path.join(root, "in"), output=os.path.join(root, "out"), checkpoints=os.path.join(root, "ckpt"),
+        available_now=True,
+    )
+    for q in dead_letter_router(spark, settings):
+        q.awaitTermination()
+    schema = "original_topic string, partition int, offset long, error_reason string, raw_payload string"
+    streamed = spark.read.schema("value string").json(os.path.join(settings.output, "dlq")).select(
+        F.from_json("value", schema).alias("d")
+    ).select("d.*")
+    expected = batch.dead_letter_router(spark, data_dir).drop("failed_at")
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, expected.collect()))
