@@ -41,10 +41,6 @@ METER_COLUMNS = ["arrival_time", "meter_id", "ward_id", "kwh_reading", "voltage"
 AQI_INTEGER = (("aqi_integer", "aqi", "int"),)
 
 
-def _ordered(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*columns)
-
-
 # ---------------------------------------------------------------- decoding
 
 
@@ -54,14 +50,17 @@ def bus_gps_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_signals_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed traffic-signal readings, one per captured record."""
     return distinct_decoded(spark, data_dir, TRAFFIC_SIGNALS, SIGNAL_COLUMNS)
 
 
 def air_quality_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed air-quality readings, one per captured record."""
     return distinct_decoded(spark, data_dir, AIR_QUALITY, AIR_COLUMNS)
 
 
 def smart_meters_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed smart-meter readings, one per captured record."""
     return distinct_decoded(spark, data_dir, SMART_METERS, METER_COLUMNS)
 
 
@@ -74,6 +73,7 @@ def topic_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_route_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schedule entry in force per route, with the number of versions seen."""
     configure(spark)
     return enrich.current_route_schedule(read_route_schedule(spark, data_dir))
 
@@ -82,34 +82,41 @@ def current_route_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of any feed whose payload is not one well-formed JSON object."""
     rows = parsed_all(spark, data_dir).where(~F.col("well_formed"))
     return distinct_records(quality.invalid_json_records(rows), ("topic", "partition", "offset"))
 
 
 def null_metric_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Air readings missing AQI or PM2.5, which cannot be judged."""
     return distinct_records(quality.null_metric_records(decoded(spark, data_dir, AIR_QUALITY)))
 
 
 def aqi_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Air readings whose AQI lies outside the physical range 0-500."""
     return distinct_records(quality.aqi_out_of_range(decoded(spark, data_dir, AIR_QUALITY)))
 
 
 def geofence_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bus positions outside the service area (a missing coordinate fails)."""
     return distinct_records(quality.geofence_violations(decoded(spark, data_dir, BUS_GPS)))
 
 
 def sensor_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Air readings without an AQI value, naming the sensor; the readings still flow on."""
     return distinct_records(quality.sensor_faults(decoded(spark, data_dir, AIR_QUALITY)))
 
 
 def valid_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Air readings that pass validation, for consumers that need clean data."""
     rows = quality.valid_air_quality(decoded(spark, data_dir, AIR_QUALITY))
-    return distinct_records(_ordered(rows, ["partition", "offset", *AIR_COLUMNS]))
+    return distinct_records(rows.select("partition", "offset", *AIR_COLUMNS))
 
 
 def valid_bus_gps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bus positions inside the service area, for consumers that need clean data."""
     rows = quality.valid_bus_gps(decoded(spark, data_dir, BUS_GPS))
-    return distinct_records(_ordered(rows, ["partition", "offset", *BUS_COLUMNS]))
+    return distinct_records(rows.select("partition", "offset", *BUS_COLUMNS))
 
 
 def _dead_letter_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,15 +144,18 @@ def dead_letter_router(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dlq_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dead letters per source feed, arrival day and reason, with distinct record keys."""
     return quality.dlq_daily_summary(_dead_letters(spark, data_dir))
 
 
 def dedup_bus_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bus reports counted once per (bus, event time): the first delivery wins."""
     rows = decoded(spark, data_dir, BUS_GPS).select("partition", "offset", *BUS_COLUMNS)
     return quality.first_delivery(rows, "bus_id")
 
 
 def dedup_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meter readings counted once per (meter, event time): the first delivery wins."""
     rows = decoded(spark, data_dir, SMART_METERS).select("partition", "offset", *METER_COLUMNS)
     return quality.first_delivery(rows, "meter_id")
 
@@ -161,39 +171,46 @@ def durable_air_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aqi_emergency_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AQI_EMERGENCY incidents for readings whose AQI exceeds 300."""
     air = decoded(spark, data_dir, AIR_QUALITY).where(F.col("aqi") > 300)
     air = distinct_records(air.select("partition", "offset", "event_text", "sensor_id", "zone", "aqi"))
     return detect.aqi_emergency_incidents(air)
 
 
 def severe_smog_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smog alerts with nested pollutant readings for AQI above 300."""
     air = decoded(spark, data_dir, AIR_QUALITY).where(F.col("aqi") > 300)
     air = distinct_records(air.select("partition", "offset", "sensor_id", "zone", "aqi", "pm25", "pm10", "event_time"))
     return alerts.severe_smog_alerts(air)
 
 
 def pm25_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health-advisory alerts for readings whose PM2.5 exceeds 150."""
     air = decoded(spark, data_dir, AIR_QUALITY).where(F.col("pm25") > 150.0)
     air = distinct_records(air.select("partition", "offset", "sensor_id", "pm25", "event_time"))
     return alerts.pm25_alerts(air)
 
 
 def force_green_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """FORCE_GREEN orders for red signals whose average wait exceeds 90 s."""
     sig = distinct_decoded(spark, data_dir, TRAFFIC_SIGNALS, ["junction_id", "zone", "avg_wait_sec", "signal_phase", "event_time"])
     return alerts.force_green_actions(sig)
 
 
 def priority_signal_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The high-priority rule: red signals waiting over 75 s."""
     sig = distinct_decoded(spark, data_dir, TRAFFIC_SIGNALS, ["junction_id", "zone", "avg_wait_sec", "signal_phase", "event_time"])
     return alerts.priority_force_green(sig)
 
 
 def bus_status_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard status (moving or idle, occupancy text) for every bus report."""
     bus = distinct_decoded(spark, data_dir, BUS_GPS, ["bus_id", "route_id", "lat", "lon", "speed_kmh", "occupancy_pct"])
     return alerts.bus_status_feed(bus)
 
 
 def bus_position_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard position updates carrying each report's own time."""
     bus = distinct_decoded(spark, data_dir, BUS_GPS, ["bus_id", "lat", "lon", "speed_kmh", "event_text"])
     return alerts.bus_position_feed(bus)
 
@@ -202,18 +219,21 @@ def bus_position_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched_gps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bus reports joined to their route's current schedule entry."""
     bus = distinct_decoded(spark, data_dir, BUS_GPS, ["bus_id", "route_id", "lat", "lon", "speed_kmh", "event_text"])
     sched = enrich.current_route_schedule(read_route_schedule(spark, data_dir))
     return enrich.enriched_gps(bus, sched)
 
 
 def unmapped_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bus reports whose route has no schedule entry, the enrichment's fallback."""
     bus = distinct_decoded(spark, data_dir, BUS_GPS, ["bus_id", "route_id", "event_time"])
     sched = enrich.current_route_schedule(read_route_schedule(spark, data_dir))
     return enrich.unmapped_routes(bus, sched)
 
 
 def aqi_with_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Air readings with their zone's profile; unknown zones are dropped."""
     air = distinct_decoded(spark, data_dir, AIR_QUALITY, ["sensor_id", "zone", "aqi", "pm25", "event_time"])
     return enrich.aqi_with_zone(air, read_zone_profile(spark, data_dir))
 
@@ -222,6 +242,7 @@ def aqi_with_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ward_energy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy per ward and 15-minute window: total kWh, mean power factor, peak voltage."""
     meters = distinct_decoded(spark, data_dir, SMART_METERS, ["ward_id", "kwh_reading", "voltage", "power_factor", "event_time"])
     return windows.ward_energy_summary(meters)
 
@@ -241,25 +262,30 @@ def ward_energy_archive_backfill(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def zone_rolling_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean AQI per zone over 10-minute windows sliding every 5 minutes."""
     air = distinct_decoded(spark, data_dir, AIR_QUALITY, ["zone", "event_time"], extra=AQI_INTEGER)
     return windows.zone_rolling_aqi(air, aqi="aqi_integer")
 
 
 def health_advisories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warnings and critical advisories for zones whose rolling mean AQI exceeds 150."""
     rolling = zone_rolling_aqi(spark, data_dir)
     return windows.health_advisories(rolling, read_zone_profile(spark, data_dir))
 
 
 def smog_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive critical AQI windows per zone, with start, end and peak."""
     return windows.smog_episodes(zone_rolling_aqi(spark, data_dir))
 
 
 def cell_avg_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean bus speed per grid cell and minute of event time."""
     bus = distinct_decoded(spark, data_dir, BUS_GPS, ["lat", "lon", "speed_kmh", "event_time"])
     return windows.cell_avg_speed(bus)
 
 
 def congestion_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green-phase extensions for grid cells whose mean bus speed falls below 10 km/h."""
     return windows.congestion_overrides(cell_avg_speed(spark, data_dir))
 
 
@@ -270,6 +296,7 @@ def arrival_time_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records received per 5-second arrival interval, with running total and mean rate."""
     records = records_all(spark, data_dir)
     return windows.ingest_throughput(distinct_records(records, ("topic", "partition", "offset")))
 
@@ -282,6 +309,7 @@ def _signals_for_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wait_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per junction reading, the number of consecutive waits above 180 s."""
     return detect.wait_streaks(_signals_for_streaks(spark, data_dir)).drop("event_text", "run_started")
 
 
@@ -291,10 +319,12 @@ def gridlock_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gridlock_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TRAFFIC_GRIDLOCK incidents on every reading that extends a run of three long waits."""
     return detect.gridlock_incidents(detect.wait_streaks(_signals_for_streaks(spark, data_dir)))
 
 
 def latest_bus_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest position and time of every bus on every route."""
     bus = distinct_decoded(spark, data_dir, BUS_GPS, ["route_id", "bus_id", "lat", "lon", "event_time"])
     return detect.latest_bus_positions(bus)
 
@@ -311,12 +341,14 @@ def _bunching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearby_bus_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each bus report, the first other bus on the route that is fresh and within 200 m."""
     return _matches(spark, data_dir).select(
         "partition", "offset", "route_id", "bus_id", "event_time", "partner_bus_id", "distance_m"
     )
 
 
 def bus_bunching_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """BUS_BUNCHING incidents once a route keeps finding a nearby bus for five minutes."""
     return _bunching(spark, data_dir).select(*detect.INCIDENT_COLUMNS)
 
 
@@ -397,10 +429,12 @@ def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and arrival hour: records, malformed records, missing times and arrival lag."""
     return monitoring.ingest_lag_stats(_entity_records(spark, data_dir))
 
 
 def late_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meter readings a 10-minute watermark would drop, with the watermark they met."""
     meters = distinct_decoded(spark, data_dir, SMART_METERS, ["arrival_time", "meter_id", "ward_id", "event_time"])
     return monitoring.late_window_records(meters)
 
@@ -415,19 +449,23 @@ def _valid_air(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_aqi_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th-percentile AQI per zone and hour."""
     return reports.zone_aqi_percentiles(_valid_air(spark, data_dir))
 
 
 def zone_daily_aqi_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily air-quality statistics per zone from validated readings."""
     return reports.zone_daily_aqi_stats(_valid_air(spark, data_dir))
 
 
 def junction_wait_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 90th-percentile wait per junction and day."""
     sig = distinct_decoded(spark, data_dir, TRAFFIC_SIGNALS, ["junction_id", "avg_wait_sec", "event_time"])
     return reports.junction_wait_percentiles(sig)
 
 
 def junction_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles, mean wait and red-phase share per junction and hour."""
     sig = distinct_decoded(
         spark, data_dir, TRAFFIC_SIGNALS, ["junction_id", "vehicle_count", "avg_wait_sec", "signal_phase", "event_time"]
     )
@@ -435,16 +473,19 @@ def junction_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ward_distinct_meters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct meters per ward and day."""
     meters = decoded(spark, data_dir, SMART_METERS).select("ward_id", "meter_id", "event_time", "partition", "offset")
     return reports.ward_distinct_meters(distinct_records(meters))
 
 
 def route_distinct_buses_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buses per route and hour."""
     bus = distinct_decoded(spark, data_dir, BUS_GPS, ["route_id", "bus_id", "event_time"])
     return reports.route_distinct_buses(bus)
 
 
 def ward_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily energy use per ward from de-duplicated readings."""
     return reports.ward_daily_energy(dedup_meter_readings(spark, data_dir))
 
 
@@ -454,14 +495,17 @@ def voltage_surge_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def meter_daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily consumption per meter from de-duplicated readings, for billing and review."""
     return reports.meter_daily_consumption(dedup_meter_readings(spark, data_dir))
 
 
 def ward_peak_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three highest-energy 15-minute windows per ward and day."""
     return reports.ward_peak_windows(ward_energy_summary(spark, data_dir))
 
 
 def sensor_hourly_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings, faults and out-of-range values per air sensor and hour."""
     air = distinct_decoded(spark, data_dir, AIR_QUALITY, ["sensor_id", "aqi", "pm25", "event_time"])
     return reports.sensor_hourly_health(air)
 
@@ -473,14 +517,17 @@ def route_hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per hour, zone and type for the operations dashboard."""
     return reports.zone_incident_counts(incident_feed(spark, data_dir))
 
 
 def junction_gridlock_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten junctions with the most gridlock incidents per day."""
     return reports.junction_gridlock_ranking(wait_streaks(spark, data_dir))
 
 
 def route_bunching_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bunching per route and day: incidents, bus pairs, first and last."""
     return reports.route_bunching_summary(_bunching(spark, data_dir))
 
 
@@ -488,6 +535,7 @@ def route_bunching_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ward_energy_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every revision of ward window totals as readings arrive (one per minute of arrival)."""
     meters = distinct_decoded(
         spark, data_dir, SMART_METERS, ["arrival_time", "ward_id", "kwh_reading", "voltage", "power_factor", "event_time"]
     )
@@ -495,12 +543,15 @@ def ward_energy_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_aqi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-hour mean AQI per zone, forecast from the previous three hours."""
     return models.zone_aqi_forecast(_valid_air(spark, data_dir))
 
 
 def gridlock_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk that each junction reading is followed by gridlock within three readings."""
     return models.gridlock_risk(detect.wait_streaks(_signals_for_streaks(spark, data_dir)))
 
 
 def meter_load_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meters grouped by the daily shape of their consumption (k-means)."""
     return models.meter_load_clusters(dedup_meter_readings(spark, data_dir))
