@@ -61,17 +61,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for cutting lineage and for streaming checkpoints.
 
     A cluster names it in ``spark.checkpoint.dir``; that setting is always used
-    when present.  Only a session without one (a local run or a test) gets a fresh
-    private folder, which is then registered with the session.
+    when present.  Only a local session without one (a local run or a test) gets
+    a fresh private folder, which is then registered with the session; on a
+    cluster a missing setting is an error, because a folder on one machine is
+    not visible to the executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
     local = tempfile.mkdtemp(prefix="citystream-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
