@@ -31,6 +31,22 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def configure_streaming(spark: SparkSession) -> SparkSession:
+    """:func:`configure` plus the RocksDB state store for stateful queries.
+
+    Window, de-duplication and detector state then lives off the JVM heap and is
+    checkpointed incrementally.  A provider the session already names is kept,
+    since a checkpoint must be resumed with the provider that wrote it.
+    """
+    configure(spark)
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    return spark
+
+
 def get_session(
     app_name: str = "citystream",
     master: str | None = None,

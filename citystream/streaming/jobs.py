@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citystream.operators import alerts, detect, enrich, quality, windows
 from citystream.schemas import AIR_QUALITY, BUS_GPS, FEEDS, SMART_METERS, TRAFFIC_SIGNALS, Feed
-from citystream.session import configure
+from citystream.session import configure_streaming as configure
 from citystream.sources.decode import decode_feed, parse_records
 from citystream.sources.raw import kafka_stream, raw_stream
 from citystream.streaming.detectors import bunching_stream, wait_streaks_stream
