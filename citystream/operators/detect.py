@@ -27,7 +27,7 @@ BUNCHING_FORMAT = "Buses %s and %s bunched under 200m for > 5 min."
 ORDER = ["event_time", "partition", "offset"]
 
 
-def wait_streaks(signals: DataFrame, wait_s: int = 180, chunk_seconds: int = 900) -> DataFrame:
+def wait_streaks(signals: DataFrame, wait_s: int = 180, chunk_seconds: int = 300) -> DataFrame:
     """Per junction, the number of consecutive readings with a wait above ``wait_s``.
 
     Input: distinct decoded signal records.  Readings without an event time are
@@ -266,7 +266,7 @@ def nearby_bus_matches(
     )
 
 
-def bus_bunching_incidents(matches: DataFrame, hold_s: float = 300.0, chunk_seconds: int = 900) -> DataFrame:
+def bus_bunching_incidents(matches: DataFrame, hold_s: float = 300.0, chunk_seconds: int = 60) -> DataFrame:
     """``BUS_BUNCHING`` once a route's reports have kept finding a partner for ``hold_s``.
 
     One timer per route: a report without partner clears it, the first report

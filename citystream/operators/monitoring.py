@@ -45,7 +45,7 @@ def late_window_records(
     readings: DataFrame,
     window_seconds: int = 900,
     delay_seconds: int = 600,
-    chunk_seconds: int = 60,
+    chunk_seconds: int = 1,
 ) -> DataFrame:
     """Readings that reach a windowed aggregate after the watermark closed their window.
 
@@ -56,7 +56,8 @@ def late_window_records(
 
     The running maximum is a prefix scan over the whole feed.  It is computed per
     arrival chunk (a window per chunk) plus the maximum of all earlier chunks
-    (a one-row-per-chunk table), so no task holds more than one chunk.
+    (a one-row-per-chunk table), so no task holds more than one chunk; one-second
+    chunks keep a task to one second of the whole feed.
     """
     rows = readings.where(F.col("event_time").isNotNull())
     rows = rows.withColumn("__chunk", F.floor(epoch_seconds("arrival_time") / F.lit(float(chunk_seconds))).cast("long"))
