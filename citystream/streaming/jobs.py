@@ -284,14 +284,23 @@ def priority_signal_monitor(spark: SparkSession, settings: Settings) -> list[Str
 
 
 def durable_air_ingest(spark: SparkSession, settings: Settings) -> list[StreamingQuery]:
-    """Air readings counted once per (sensor, event time), faults kept, flagged and logged."""
+    """Air readings counted once per (sensor, event time), faults kept, flagged and logged.
+
+    A reading seen again (a redelivery or a replayed copy) within the
+    de-duplication horizon is dropped.  Records without a sensor or an event time
+    cannot be matched to a reading; they are kept, one row per record.
+    """
     configure(spark)
     air = branch(subscribe(spark, settings, [AIR_QUALITY]), AIR_QUALITY)
     delay = f"{int(settings.threshold('dedup_minutes', 60))} minutes"
-    keyed = air.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull())
-    readings = keyed.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["sensor_id", "event_time"])
-    readings = readings.withColumn("is_fault", F.col("aqi").isNull())
-    table = _writer(readings, settings, "air_quality_readings").format("parquet").start(
+    keyed = F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()
+    readings = air.where(keyed).withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["sensor_id", "event_time"])
+    unmatched = without_copies(air.where(~keyed), delay)
+    rows = readings.unionByName(unmatched).select(
+        "partition", "offset", "arrival_time", "sensor_id", "zone", "pm25", "pm10", "no2", "aqi", "event_time",
+        F.col("aqi").isNull().alias("is_fault"),
+    )
+    table = _writer(rows, settings, "air_quality_readings").format("parquet").start(
         _path(settings.output, "air_quality_readings")
     )
     faults = quality.sensor_faults(without_copies(air))

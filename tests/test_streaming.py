@@ -172,3 +172,26 @@ def test_dead_letter_stream_matches_batch(spark, data_root):
     ).select("d.*")
     expected = batch.dead_letter_router(spark, data_dir).drop("failed_at")
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_durable_air_ingest_stream_counts_each_reading_once(spark, data_root):
+    from citystream.streaming.jobs import durable_air_ingest
+
+    data_dir = f"{data_root}/odd"
+    root = tempfile.mkdtemp(prefix="citystream-durable-")
+    spark.read.parquet(f"{data_dir}/{AIR_QUALITY.table}.parquet").coalesce(1).write.parquet(
+        os.path.join(root, "in", AIR_QUALITY.table)
+    )
+    settings = Settings(
+        input=os.path.join(root, "in"), output=os.path.join(root, "out"), checkpoints=os.path.join(root, "ckpt"),
+        available_now=True,
+    )
+    for q in durable_air_ingest(spark, settings):
+        q.awaitTermination()
+    streamed = spark.read.parquet(os.path.join(settings.output, "air_quality_readings"))
+    expected = batch.durable_air_ingest(spark, data_dir)
+
+    def keys(df):
+        return sorted((r[0] or "", str(r[1]), r[2]) for r in df.select("sensor_id", "event_time", "is_fault").collect())
+
+    assert keys(streamed) == keys(expected)
