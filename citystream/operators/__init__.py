@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators: validation, alerts, lookups, windows, detectors and reports."""

@@ -1,0 +1 @@
+"""Reading captured or live feeds and decoding their payloads."""

@@ -1,0 +1 @@
+"""Streaming jobs and the stateful streaming forms of the detectors."""
