@@ -7,8 +7,8 @@ DuckDB's JSON functions: valid UTF-8, exactly one strict JSON object, each field
 taken only when its JSON type is the declared one.  Tests compare every job that
 has a statement with the statement's rows.
 
-Jobs whose output carries an emission clock, or that need an ordered proximity
-walk (nearby buses, bunching), have no statement here.
+Jobs whose output carries an emission clock, approximate sketches, models and
+live revisions have no statement here.
 """
 
 from __future__ import annotations
@@ -403,6 +403,90 @@ SELECT topic AS original_topic, CAST(arrival_time AS DATE) AS arrival_date, erro
        count(DISTINCT "key") AS distinct_keys
 FROM letters WHERE error_reason IS NOT NULL GROUP BY ALL"""
 
+_NEARBY = """, reports AS (
+    SELECT * FROM decoded WHERE event_time IS NOT NULL
+), states AS (
+    SELECT *,
+           lead(event_time) OVER w AS next_t, lead("partition") OVER w AS next_p, lead("offset") OVER w AS next_o,
+           first_value(event_time) OVER w AS first_t, first_value("partition") OVER w AS first_p,
+           first_value("offset") OVER w AS first_o
+    FROM reports
+    WINDOW w AS (PARTITION BY route_id, bus_id ORDER BY event_time, "partition", "offset"
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+), pairs AS (
+    SELECT r."partition", r."offset", s.bus_id AS partner, s.first_t, s.first_p, s.first_o,
+           2 * 6371000.0 * atan2(sqrt(h), sqrt(1 - h)) AS dist
+    FROM reports r JOIN states s
+      ON r.route_id IS NOT DISTINCT FROM s.route_id AND r.bus_id IS DISTINCT FROM s.bus_id
+     AND s.event_time <= r.event_time AND epoch_us(r.event_time) - epoch_us(s.event_time) < 120000000
+     AND r.lat IS NOT NULL AND r.lon IS NOT NULL AND s.lat IS NOT NULL AND s.lon IS NOT NULL,
+    LATERAL (SELECT pow(sin(radians(s.lat - r.lat) / 2), 2)
+                    + cos(radians(r.lat)) * cos(radians(s.lat)) * pow(sin(radians(s.lon - r.lon) / 2), 2) AS h)
+    WHERE (s.event_time, s."partition", s."offset") < (r.event_time, r."partition", r."offset")
+      AND (s.next_t IS NULL OR (r.event_time, r."partition", r."offset") < (s.next_t, s.next_p, s.next_o))
+), chosen AS (
+    SELECT "partition", "offset", arg_min(partner, (first_t, first_p, first_o)) AS partner_bus_id,
+           arg_min(dist, (first_t, first_p, first_o)) AS distance_m, count(*) > 0 AS matched
+    FROM pairs WHERE dist <= 200 GROUP BY "partition", "offset"
+), matches AS (
+    SELECT r."partition", r."offset", r.route_id, r.bus_id, r.event_time, r.event_text,
+           c.partner_bus_id, c.distance_m, coalesce(c.matched, false) AS matched
+    FROM reports r LEFT JOIN chosen c USING ("partition", "offset")
+), runs AS (
+    SELECT *, count(*) FILTER (WHERE NOT matched) OVER (
+        PARTITION BY route_id ORDER BY event_time, "partition", "offset" ROWS UNBOUNDED PRECEDING) AS run
+    FROM matches
+), timed AS (
+    SELECT *, min(event_time) FILTER (WHERE matched) OVER (PARTITION BY route_id, run) AS timer_start FROM runs
+), bunching AS (
+    SELECT event_text AS "timestamp", 'BUS_BUNCHING' AS incident_type, route_id AS entity_id, 'TRANSIT_NET' AS zone,
+           'Buses ' || coalesce(bus_id, 'null') || ' and ' || coalesce(partner_bus_id, 'null')
+               || ' bunched under 200m for > 5 min.' AS details,
+           event_time, bus_id, partner_bus_id
+    FROM timed WHERE matched AND epoch_us(event_time) - epoch_us(timer_start) >= 300000000
+)"""
+
+NEARBY_BUS_MATCHES = f"""WITH {BUS}{_NEARBY}
+SELECT "partition", "offset", route_id, bus_id, event_time, partner_bus_id, distance_m FROM matches"""
+
+BUS_BUNCHING_INCIDENTS = f"""WITH {BUS}{_NEARBY}
+SELECT "timestamp", incident_type, entity_id, zone, details FROM bunching"""
+
+ROUTE_BUNCHING_SUMMARY = f"""WITH {BUS}{_NEARBY}
+SELECT entity_id AS route_id, CAST(event_time AS DATE) AS day, count(*) AS incidents,
+       count(DISTINCT least(bus_id, partner_bus_id) || chr(0) || greatest(bus_id, partner_bus_id)) AS bus_pairs,
+       min(event_time) AS first_incident, max(event_time) AS last_incident
+FROM bunching GROUP BY ALL"""
+
+_INCIDENTS = f"""{parsed_cte(AIR_QUALITY, 'a')}, {parsed_cte(TRAFFIC_SIGNALS, 't')}, {parsed_cte(BUS_GPS, 'b')},
+aqi_incidents AS (
+    SELECT event_text AS "timestamp", 'AQI_EMERGENCY' AS incident_type, sensor_id AS entity_id, zone,
+           'Hazardous air quality detected: AQI ' || CASE WHEN aqi = floor(aqi) THEN CAST(CAST(aqi AS BIGINT) AS VARCHAR)
+                                                          ELSE CAST(aqi AS VARCHAR) END AS details, event_time
+    FROM a WHERE well_formed AND aqi > 300
+), decoded AS (
+    SELECT "partition", "offset", junction_id, zone, avg_wait_sec, event_text, event_time FROM t WHERE well_formed
+){_STREAKS}, grid_incidents AS (
+    SELECT event_text AS "timestamp", 'TRAFFIC_GRIDLOCK' AS incident_type, junction_id AS entity_id, zone,
+           'Gridlock detected: Wait time > 180s for ' || streak || ' consecutive cycles' AS details, event_time
+    FROM streaks WHERE streak >= 3
+), bus_decoded AS (
+    SELECT "partition", "offset", route_id, bus_id, lat, lon, event_text, event_time FROM b WHERE well_formed
+){_NEARBY.replace("FROM decoded WHERE event_time IS NOT NULL", "FROM bus_decoded WHERE event_time IS NOT NULL")},
+incidents AS (
+    SELECT * FROM aqi_incidents
+    UNION ALL SELECT * FROM grid_incidents
+    UNION ALL SELECT "timestamp", incident_type, entity_id, zone, details, event_time FROM bunching
+)"""
+
+INCIDENT_ENGINE = f"""WITH {_INCIDENTS}
+SELECT "timestamp", incident_type, entity_id, zone, details FROM incidents"""
+
+ZONE_INCIDENT_COUNTS = f"""WITH {_INCIDENTS}
+SELECT date_trunc('hour', event_time) AS hour, zone, incident_type, count(*) AS incidents,
+       count(DISTINCT entity_id) AS entities
+FROM incidents WHERE event_time IS NOT NULL GROUP BY ALL"""
+
 STATEMENTS: dict[str, str] = {
     "bus_gps_decoded": BUS_GPS_DECODED,
     "traffic_signals_decoded": TRAFFIC_SIGNALS_DECODED,
@@ -452,4 +536,9 @@ STATEMENTS: dict[str, str] = {
     "sla_processor": SLA_PROCESSOR,
     "adaptive_signal_processor": ADAPTIVE_SIGNAL_PROCESSOR,
     "dlq_daily_summary": DLQ_DAILY_SUMMARY,
+    "nearby_bus_matches": NEARBY_BUS_MATCHES,
+    "bus_bunching_incidents": BUS_BUNCHING_INCIDENTS,
+    "route_bunching_summary": ROUTE_BUNCHING_SUMMARY,
+    "incident_engine": INCIDENT_ENGINE,
+    "zone_incident_counts": ZONE_INCIDENT_COUNTS,
 }
