@@ -487,6 +487,47 @@ SELECT date_trunc('hour', event_time) AS hour, zone, incident_type, count(*) AS
        count(DISTINCT entity_id) AS entities
 FROM incidents WHERE event_time IS NOT NULL GROUP BY ALL"""
 
+ZONE_PROFILE_LOAD = """SELECT DISTINCT zone_id, zone_name, population, number_schools FROM zone_profile"""
+
+WARD_ENERGY_REVISIONS = f"""WITH {METERS}, partial AS (
+    SELECT to_timestamp(floor(epoch(event_time) / 900) * 900)::TIMESTAMP AS ws, ward_id,
+           to_timestamp(floor(epoch(arrival_time) / 60) * 60 + 60)::TIMESTAMP AS revision_time,
+           count(*) AS n, sum(kwh_reading) AS kwh, count(kwh_reading) AS kwh_n, sum(power_factor) AS pf,
+           count(power_factor) AS pf_n, max(voltage) AS v
+    FROM decoded WHERE event_time IS NOT NULL GROUP BY ALL
+), running AS (
+    SELECT ws, ward_id, revision_time,
+           sum(n) OVER w AS readings, sum(kwh) OVER w AS kwh, sum(kwh_n) OVER w AS kwh_n,
+           sum(pf) OVER w AS pf, sum(pf_n) OVER w AS pf_n, max(v) OVER w AS peak_voltage
+    FROM partial
+    WINDOW w AS (PARTITION BY ws, ward_id ORDER BY revision_time ROWS UNBOUNDED PRECEDING)
+)
+SELECT strftime(ws, '%Y-%m-%d %H:%M:%S') AS window_start, strftime(ws + INTERVAL 15 MINUTE, '%Y-%m-%d %H:%M:%S') AS window_end,
+       ward_id, revision_time, CAST(readings AS BIGINT) AS readings,
+       CASE WHEN kwh_n > 0 THEN kwh END AS total_kwh_consumed,
+       CASE WHEN pf_n > 0 THEN pf / pf_n END AS avg_power_factor, peak_voltage
+FROM running"""
+
+ZONE_AQI_PERCENTILES_APPROX = f"""WITH {AIR}, valid AS (
+    SELECT zone, date_trunc('hour', event_time) AS hour, aqi FROM decoded
+    WHERE event_time IS NOT NULL AND aqi IS NOT NULL AND pm25 IS NOT NULL AND aqi BETWEEN 0 AND 500
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY zone, hour ORDER BY aqi) AS rn, count(*) OVER (PARTITION BY zone, hour) AS n
+    FROM valid
+)
+SELECT zone, hour, max(n) AS readings,
+       max(aqi) FILTER (WHERE rn = ceil(0.5 * n)) AS p50_aqi, max(aqi) FILTER (WHERE rn = ceil(0.95 * n)) AS p95_aqi
+FROM ranked GROUP BY zone, hour"""
+
+JUNCTION_WAIT_PERCENTILES_APPROX = f"""WITH {SIGNALS}, ranked AS (
+    SELECT junction_id, CAST(event_time AS DATE) AS day, avg_wait_sec,
+           row_number() OVER (PARTITION BY junction_id, CAST(event_time AS DATE) ORDER BY avg_wait_sec) AS rn,
+           count(*) OVER (PARTITION BY junction_id, CAST(event_time AS DATE)) AS n
+    FROM decoded WHERE event_time IS NOT NULL AND avg_wait_sec IS NOT NULL
+)
+SELECT junction_id, day, max(n) AS readings, max(avg_wait_sec) FILTER (WHERE rn = ceil(0.9 * n)) AS p90_wait_sec
+FROM ranked GROUP BY junction_id, day"""
+
 STATEMENTS: dict[str, str] = {
     "bus_gps_decoded": BUS_GPS_DECODED,
     "traffic_signals_decoded": TRAFFIC_SIGNALS_DECODED,
@@ -541,4 +582,8 @@ STATEMENTS: dict[str, str] = {
     "route_bunching_summary": ROUTE_BUNCHING_SUMMARY,
     "incident_engine": INCIDENT_ENGINE,
     "zone_incident_counts": ZONE_INCIDENT_COUNTS,
+    "zone_profile_load": ZONE_PROFILE_LOAD,
+    "ward_energy_revisions": WARD_ENERGY_REVISIONS,
+    "zone_aqi_percentiles_approx": ZONE_AQI_PERCENTILES_APPROX,
+    "junction_wait_percentiles_approx": JUNCTION_WAIT_PERCENTILES_APPROX,
 }
