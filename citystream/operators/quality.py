@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citystream.sources.decode import payload_text
+
 INVALID_JSON = "INVALID_JSON_FORMAT"
 NULL_METRIC = "NULL_METRIC_VALUE"
 OUT_OF_RANGE_AQI = "OUT_OF_RANGE_AQI"
@@ -44,6 +46,7 @@ def air_failure_reason() -> Column:
 
 
 def bus_failure_reason() -> Column:
+    """The failing rule of a decoded bus report, or null when it passes."""
     return F.when(outside_service_area(), F.lit(IMPOSSIBLE_GEO))
 
 
@@ -58,7 +61,7 @@ def invalid_json_records(parsed: DataFrame) -> DataFrame:
         "offset",
         "arrival_time",
         F.lit(INVALID_JSON).alias("error_reason"),
-        F.call_function("make_valid_utf8", F.col("value").cast("string")).alias("raw_payload"),
+        payload_text().alias("raw_payload"),
     )
 
 
@@ -110,9 +113,8 @@ def dead_letters(parsed: DataFrame, clock: Column | None = None) -> DataFrame:
     bus_topic = F.col("topic") == F.lit("bus_gps")
     reason = (
         F.when(~F.col("well_formed"), F.lit(INVALID_JSON))
-        .when(air_topic & missing_metric(), F.lit(NULL_METRIC))
-        .when(air_topic & aqi_outside(), F.lit(OUT_OF_RANGE_AQI))
-        .when(bus_topic & outside_service_area(), F.lit(IMPOSSIBLE_GEO))
+        .when(air_topic, air_failure_reason())
+        .when(bus_topic, bus_failure_reason())
     )
     return (
         parsed.withColumn("error_reason", reason)
@@ -123,7 +125,7 @@ def dead_letters(parsed: DataFrame, clock: Column | None = None) -> DataFrame:
             "partition",
             "offset",
             "error_reason",
-            F.call_function("make_valid_utf8", F.col("value").cast("string")).alias("raw_payload"),
+            payload_text().alias("raw_payload"),
             "key",
             "arrival_time",
         )

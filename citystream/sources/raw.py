@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citystream.schemas import FEEDS, RAW_SCHEMA, ZONE_PROFILE_SCHEMA, Feed
+from citystream.schemas import RAW_SCHEMA, ZONE_PROFILE_SCHEMA, Feed
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -45,20 +45,6 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return spread(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields]))
 
 
-def read_feeds(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
-    """Several feeds as one subscription: the union of their records.
-
-    Each record keeps its ``topic``, so per-topic branches are ``where`` filters on
-    one scan.
-    """
-    chosen = [FEEDS[n] for n in (names or list(FEEDS))]
-    out = None
-    for feed in chosen:
-        df = read_feed(spark, data_dir, feed)
-        out = df if out is None else out.unionByName(df)
-    return out
-
-
 def read_zone_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "zone_profile").select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in ZONE_PROFILE_SCHEMA.fields]
