@@ -30,9 +30,13 @@ ORDER = ["event_time", "partition", "offset"]
 def wait_streaks(signals: DataFrame, wait_s: int = 180, chunk_seconds: int = 300) -> DataFrame:
     """Per junction, the number of consecutive readings with a wait above ``wait_s``.
 
-    Input: distinct decoded signal records.  Readings without an event time are
-    left out.  A wait of exactly ``wait_s``, or a missing wait, resets the streak to
-    0; cycles are readings, however far apart.
+    Input: decoded signal records; replayed copies (same partition and offset)
+    may be present and count once.  Readings without an event time are left out.
+    A wait of exactly ``wait_s``, or a missing wait, resets the streak to 0; cycles
+    are readings, however far apart.
+
+    Copies share junction and event time, so they are dropped inside the hash
+    partitioning the scan needs anyway: one exchange serves both.
     """
     rows = signals.where(F.col("event_time").isNotNull()).select(
         "partition", "offset", "junction_id", "zone", "event_time", "event_text", "avg_wait_sec"
@@ -40,6 +44,7 @@ def wait_streaks(signals: DataFrame, wait_s: int = 180, chunk_seconds: int = 300
     rows = rows.withColumn("__jk", null_safe_key("junction_id")).withColumn(
         "__chunk", time_chunk("event_time", chunk_seconds)
     )
+    rows = rows.repartition("__jk", "__chunk").distinct()
     high = F.coalesce(F.col("avg_wait_sec") > F.lit(wait_s), F.lit(False))
     scanned = run_scan(rows, ["__jk"], "__chunk", ORDER, ~high, "event_time")
     return scanned.select(
@@ -117,7 +122,8 @@ def latest_bus_positions(bus: DataFrame) -> DataFrame:
     One row per (route_id, bus_id): the report with the greatest (event_time,
     partition, offset), its coordinates kept even when null, and ``first_seen``, the
     bus's first event time on the route.  A plain aggregate, so partial
-    aggregation keeps the shuffle small however hot a route is.
+    aggregation keeps the shuffle small however hot a route is; copies of a record
+    cannot change a maximum or a minimum, so no de-duplication is needed.
     """
     rows = bus.where(F.col("event_time").isNotNull())
     latest = F.max_by(
@@ -152,7 +158,9 @@ def nearby_bus_matches(
 ) -> DataFrame:
     """For each report, the first other bus on the route that is fresh and near.
 
-    Input: distinct decoded bus records.  Per route, reports are ordered by
+    Input: decoded bus records; replayed copies may be present and count once
+    (they share route and bus, so they are dropped inside the partitioning the
+    per-bus window needs).  Per route, reports are ordered by
     (event_time, partition, offset).  At report r, another bus's state is its
     latest report at or before r; it qualifies when it is less than ``fresh_s``
     old and within ``radius_m`` metres.  The partner is the qualifying bus first
@@ -169,6 +177,7 @@ def nearby_bus_matches(
         "partition", "offset", "route_id", "bus_id", "lat", "lon", "event_time", "event_text"
     )
     rows = rows.withColumn("__rk", null_safe_key("route_id")).withColumn("__bk", null_safe_key("bus_id"))
+    rows = rows.repartition("__rk", "__bk").distinct()
     rows = rows.withColumn("__key", F.struct(*ORDER)).withColumn("__t", epoch_seconds("event_time"))
 
     per_bus = Window.partitionBy("__rk", "__bk").orderBy(*ORDER)

@@ -305,7 +305,10 @@ def ingest_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _signals_for_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_decoded(spark, data_dir, TRAFFIC_SIGNALS, ["junction_id", "zone", "avg_wait_sec", "event_text", "event_time"])
+    # Copies are dropped inside the streak scan's own partitioning.
+    return decoded(spark, data_dir, TRAFFIC_SIGNALS).select(
+        "partition", "offset", "junction_id", "zone", "avg_wait_sec", "event_text", "event_time"
+    )
 
 
 def wait_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,12 +328,15 @@ def gridlock_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_bus_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest position and time of every bus on every route."""
-    bus = distinct_decoded(spark, data_dir, BUS_GPS, ["route_id", "bus_id", "lat", "lon", "event_time"])
+    bus = decoded(spark, data_dir, BUS_GPS).select("partition", "offset", "route_id", "bus_id", "lat", "lon", "event_time")
     return detect.latest_bus_positions(bus)
 
 
 def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    bus = distinct_decoded(spark, data_dir, BUS_GPS, ["route_id", "bus_id", "lat", "lon", "event_text", "event_time"])
+    # Copies are dropped inside the proximity join's per-bus partitioning.
+    bus = decoded(spark, data_dir, BUS_GPS).select(
+        "partition", "offset", "route_id", "bus_id", "lat", "lon", "event_text", "event_time"
+    )
     return detect.nearby_bus_matches(bus)
 
 
