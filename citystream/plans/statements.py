@@ -1,8 +1,9 @@
 """DuckDB statements that state the expected rows of the batch jobs.
 
 Each constant reads the raw tables registered as views under their table names
-(``bus_gps_raw``, ``air_quality_raw``, ..., ``zone_profile``, ``route_schedule``)
-with the session time zone set to UTC.  They restate the decoding rules with
+(``bus_gps_raw``, ``air_quality_raw``, ..., ``zone_profile``, ``route_schedule``).
+Every timestamp conversion names UTC, so the result does not depend on DuckDB's
+time-zone setting.  They restate the decoding rules with
 DuckDB's JSON functions: valid UTF-8, exactly one strict JSON object, each field
 taken only when its JSON type is the declared one.  Tests compare every job that
 has a statement with the statement's rows.
@@ -34,7 +35,7 @@ def parsed_cte(feed: Feed, name: str = "parsed", extra: tuple[tuple[str, str, st
         + [_field(p, k).replace(f" AS {p}", f" AS {n}") for n, p, k in extra]
     )
     return f"""{name}_records AS (
-    SELECT DISTINCT topic, "key", "value", "partition", "offset", CAST("timestamp" AS TIMESTAMP) AS arrival_time,
+    SELECT DISTINCT topic, "key", "value", "partition", "offset", timezone('UTC', "timestamp") AS arrival_time,
            try(decode("value")) AS txt
     FROM {feed.table}
 ), {name}_objects AS (
@@ -161,7 +162,7 @@ _CURRENT_SCHEDULE = """current_schedule AS (
     SELECT route_id, route_name, scheduled_arrival_time, terminal, updated_at, versions FROM (
         SELECT *, row_number() OVER (PARTITION BY route_id ORDER BY updated_at DESC) AS rn,
                count(*) OVER (PARTITION BY route_id) AS versions
-        FROM (SELECT DISTINCT route_id, route_name, scheduled_arrival_time, terminal, CAST(updated_at AS TIMESTAMP) AS updated_at
+        FROM (SELECT DISTINCT route_id, route_name, scheduled_arrival_time, terminal, timezone('UTC', updated_at) AS updated_at
               FROM route_schedule)
     ) WHERE rn = 1
 )"""
@@ -242,7 +243,7 @@ SELECT "partition", "offset", arrival_time, sensor_id, zone, pm25, pm10, no2, aq
 FROM ranked WHERE rn = 1"""
 
 _WARD_WINDOWS = """, windowed AS (
-    SELECT *, to_timestamp(floor(epoch(event_time) / 900) * 900)::TIMESTAMP AS ws FROM decoded WHERE event_time IS NOT NULL
+    SELECT *, timezone('UTC', to_timestamp(floor(epoch(event_time) / 900) * 900)) AS ws FROM decoded WHERE event_time IS NOT NULL
 ), summary AS (
     SELECT strftime(ws, '%Y-%m-%d %H:%M:%S') AS window_start,
            strftime(ws + INTERVAL 15 MINUTE, '%Y-%m-%d %H:%M:%S') AS window_end,
@@ -262,9 +263,9 @@ WARD_PEAK_WINDOWS = f"""WITH {METERS}{_WARD_WINDOWS}, ranked AS (
 SELECT ward_id, date, CAST(rank AS INTEGER) AS rank, window_start, total_kwh_consumed FROM ranked WHERE rank <= 3"""
 
 _ROLLING = """, shifted AS (
-    SELECT zone, aqi_integer, to_timestamp(floor(epoch(event_time) / 300) * 300)::TIMESTAMP AS ws FROM decoded WHERE event_time IS NOT NULL
+    SELECT zone, aqi_integer, timezone('UTC', to_timestamp(floor(epoch(event_time) / 300) * 300)) AS ws FROM decoded WHERE event_time IS NOT NULL
     UNION ALL
-    SELECT zone, aqi_integer, to_timestamp(floor(epoch(event_time) / 300) * 300 - 300)::TIMESTAMP FROM decoded WHERE event_time IS NOT NULL
+    SELECT zone, aqi_integer, timezone('UTC', to_timestamp(floor(epoch(event_time) / 300) * 300 - 300)) FROM decoded WHERE event_time IS NOT NULL
 ), rolling AS (
     SELECT ws AS window_start, ws + INTERVAL 10 MINUTE AS window_end, zone, count(*) AS readings, avg(aqi_integer) AS avg_aqi
     FROM shifted GROUP BY ws, zone
@@ -289,7 +290,7 @@ SELECT zone, min(window_start) AS episode_start, max(window_end) AS episode_end,
 FROM crit GROUP BY zone, island"""
 
 CELL_AVG_SPEED = f"""WITH {BUS}, cells AS (
-    SELECT to_timestamp(floor(epoch(event_time) / 60) * 60)::TIMESTAMP AS ws,
+    SELECT timezone('UTC', to_timestamp(floor(epoch(event_time) / 60) * 60)) AS ws,
            'ZONE-' || regexp_replace(printf('%.2f', lat), '(\\.\\d)0$', '\\1') || '-'
                    || regexp_replace(printf('%.2f', lon), '(\\.\\d)0$', '\\1') AS cell, speed_kmh
     FROM decoded
@@ -304,7 +305,7 @@ all_records AS (
     SELECT arrival_time FROM b UNION ALL SELECT arrival_time FROM m
     UNION ALL SELECT arrival_time FROM t UNION ALL SELECT arrival_time FROM a
 ), per AS (
-    SELECT to_timestamp(floor(epoch(arrival_time) / 5) * 5)::TIMESTAMP AS interval_start, count(*) AS records
+    SELECT timezone('UTC', to_timestamp(floor(epoch(arrival_time) / 5) * 5)) AS interval_start, count(*) AS records
     FROM all_records GROUP BY 1
 ), cum AS (
     SELECT *, sum(records) OVER (ORDER BY interval_start ROWS UNBOUNDED PRECEDING) AS cumulative_records,
@@ -321,7 +322,7 @@ LATE_METER_READINGS = f"""WITH {METERS}, ordered AS (
     FROM decoded WHERE event_time IS NOT NULL
 )
 SELECT "partition", "offset", meter_id, ward_id, event_time, arrival_time, watermark FROM ordered
-WHERE watermark IS NOT NULL AND to_timestamp(floor(epoch(event_time) / 900) * 900 + 900)::TIMESTAMP <= watermark"""
+WHERE watermark IS NOT NULL AND timezone('UTC', to_timestamp(floor(epoch(event_time) / 900) * 900 + 900)) <= watermark"""
 
 JUNCTION_HOURLY_LOAD = f"""WITH {SIGNALS}
 SELECT junction_id, date_trunc('hour', event_time) AS hour, count(*) AS readings, sum(vehicle_count) AS vehicles,
@@ -374,7 +375,7 @@ UNION ALL
 SELECT 'dashboard.bus-locations', bus_id, event_time FROM b WHERE well_formed"""
 
 ADAPTIVE_SIGNAL_PROCESSOR = f"""WITH {parsed_cte(AIR_QUALITY, 'a')}, {parsed_cte(BUS_GPS, 'b')}, cells AS (
-    SELECT to_timestamp(floor(epoch(event_time) / 60) * 60 + 60)::TIMESTAMP AS window_end,
+    SELECT timezone('UTC', to_timestamp(floor(epoch(event_time) / 60) * 60 + 60)) AS window_end,
            'ZONE-' || regexp_replace(printf('%.2f', lat), '(\\.\\d)0$', '\\1') || '-'
                    || regexp_replace(printf('%.2f', lon), '(\\.\\d)0$', '\\1') AS cell, speed_kmh
     FROM b
@@ -490,8 +491,8 @@ FROM incidents WHERE event_time IS NOT NULL GROUP BY ALL"""
 ZONE_PROFILE_LOAD = """SELECT DISTINCT zone_id, zone_name, population, number_schools FROM zone_profile"""
 
 WARD_ENERGY_REVISIONS = f"""WITH {METERS}, partial AS (
-    SELECT to_timestamp(floor(epoch(event_time) / 900) * 900)::TIMESTAMP AS ws, ward_id,
-           to_timestamp(floor(epoch(arrival_time) / 60) * 60 + 60)::TIMESTAMP AS revision_time,
+    SELECT timezone('UTC', to_timestamp(floor(epoch(event_time) / 900) * 900)) AS ws, ward_id,
+           timezone('UTC', to_timestamp(floor(epoch(arrival_time) / 60) * 60 + 60)) AS revision_time,
            count(*) AS n, sum(kwh_reading) AS kwh, count(kwh_reading) AS kwh_n, sum(power_factor) AS pf,
            count(power_factor) AS pf_n, max(voltage) AS v
     FROM decoded WHERE event_time IS NOT NULL GROUP BY ALL

@@ -47,7 +47,8 @@ JOBS = {name: getattr(batch, name) for name in STATEMENTS if hasattr(batch, name
 def test_job_matches_statement(spark, data_root, name, folder):
     data_dir = f"{data_root}/{folder}"
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    # The statements must not depend on DuckDB's zone; test them away from UTC.
+    con.execute("SET TimeZone='Asia/Kolkata'")
     for table in TABLES:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')")
     expected = sorted((tuple(_norm(v) for v in r) for r in con.execute(STATEMENTS[name]).fetchall()), key=_key)
