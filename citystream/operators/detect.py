@@ -178,7 +178,11 @@ def nearby_bus_matches(
     )
     rows = rows.withColumn("__rk", null_safe_key("route_id")).withColumn("__bk", null_safe_key("bus_id"))
     rows = rows.repartition("__rk", "__bk").distinct()
-    rows = rows.withColumn("__key", F.struct(*ORDER)).withColumn("__t", epoch_seconds("event_time"))
+    rows = (
+        rows.withColumn("__key", F.struct(*ORDER))
+        .withColumn("__t", epoch_seconds("event_time"))
+        .withColumn("__us", F.unix_micros("event_time"))
+    )
 
     per_bus = Window.partitionBy("__rk", "__bk").orderBy(*ORDER)
     per_bus_all = Window.partitionBy("__rk", "__bk")
@@ -207,7 +211,7 @@ def nearby_bus_matches(
             F.col("bus_id").alias("__s_bus"),
             F.col("lat").alias("__s_lat"),
             F.col("lon").alias("__s_lon"),
-            F.col("__t").alias("__s_t"),
+            F.col("__us").alias("__s_us"),
             F.col("__key").alias("__s_key"),
             "__next_key",
             "__first_key",
@@ -247,7 +251,8 @@ def nearby_bus_matches(
         & (F.col("__bk") != F.col("__s_bk"))
         & (F.col("__s_key") < F.col("__key"))
         & (F.col("__next_key").isNull() | (F.col("__key") < F.col("__next_key")))
-        & ((F.col("__t") - F.col("__s_t")) < F.lit(float(fresh_s)))
+        # Freshness in whole microseconds: exactly ``fresh_s`` old is stale.
+        & ((F.col("__us") - F.col("__s_us")) < F.lit(int(round(fresh_s * 1_000_000))))
         & (dist <= F.lit(float(radius_m)))
     )
     joined = reports.join(replicas, cond, "left").withColumn("__dist", dist)
@@ -288,7 +293,7 @@ def bus_bunching_incidents(matches: DataFrame, hold_s: float = 300.0, chunk_seco
         "__chunk", time_chunk("event_time", chunk_seconds)
     )
     scanned = run_scan(rows, ["__rk"], "__chunk", ORDER, ~F.col("matched"), "event_time")
-    held = epoch_seconds("event_time") - epoch_seconds("run_start") >= F.lit(float(hold_s))
+    held = F.unix_micros("event_time") - F.unix_micros("run_start") >= F.lit(int(round(hold_s * 1_000_000)))
     return scanned.where(F.col("matched") & held).select(
         F.col("event_text").alias("timestamp"),
         F.lit("BUS_BUNCHING").alias("incident_type"),

@@ -151,3 +151,11 @@ def test_nearby_matches_random_fleet(spark):
     for (s, b), partner in expected.items():
         key = ((T0 + timedelta(seconds=s)).replace(tzinfo=None), b)
         assert got[key] == partner
+
+
+def test_freshness_boundary_with_fractional_microseconds(spark):
+    base = 1_000_000.123457  # seconds after T0, with a fractional part
+    reports = [(base, "B", 18.5, 73.8), (base + 120.0, "A", 18.5, 73.8), (base + 120.0 + 119.999999, "B", 18.5, 73.8)]
+    rows = {r["bus_id"]: r["partner_bus_id"] for r in detect.nearby_bus_matches(bus_reports(spark, reports)).collect()}
+    assert rows["A"] is None
+    assert rows["B"] == "A"
