@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -168,10 +169,16 @@ def incident_engine(spark: SparkSession, settings: Settings) -> list[StreamingQu
 
 
 def ward_energy(spark: SparkSession, settings: Settings, zone_size: str = "15 minutes") -> list[StreamingQuery]:
-    """Live ward window totals (update mode) and a date/ward-partitioned Parquet history."""
+    """Live ward window totals, a date/ward-partitioned Parquet history and a late-reading side table.
+
+    The live feed is written in update mode; the history receives each window
+    once, after the watermark closes it; readings that arrive after their window
+    closed go to ``late_meter_readings`` instead of being lost.
+    """
     configure(spark)
     meters = branch(subscribe(spark, settings, [SMART_METERS]), SMART_METERS)
-    delay = f"{int(settings.threshold('watermark_minutes', 10))} minutes"
+    delay_minutes = int(settings.threshold("watermark_minutes", 10))
+    delay = f"{delay_minutes} minutes"
     rows = meters.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["partition", "offset"])
     summary = windows.ward_energy_summary(rows, zone_size)
     live = publish(summary, settings, "ward_energy_summary", key="ward_id", mode="update")
@@ -184,7 +191,53 @@ def ward_energy(spark: SparkSession, settings: Settings, zone_size: str = "15 mi
         .partitionBy("date", "ward_id")
         .start(_path(settings.output, "ward_energy_history"))
     )
-    return [live, history]
+    late = late_readings_side_table(spark, meters, settings, delay_minutes * 60, 15 * 60)
+    return [live, history, late]
+
+
+def late_readings_side_table(
+    spark: SparkSession, meters: DataFrame, settings: Settings, delay_seconds: int, window_seconds: int
+) -> StreamingQuery:
+    """Write readings that reach a closed window to ``<output>/late_meter_readings``.
+
+    A windowed aggregate's watermark for a micro-batch is the largest event time of
+    the earlier micro-batches minus the delay; a reading is late when its window
+    ends at or before it.  Each batch computes its own largest event time (one
+    distributed aggregate) and stores the running value under the checkpoint
+    folder by batch id, so a retried or resumed batch sees the same watermark.
+    """
+    target = _path(settings.output, "late_meter_readings")
+    marks = _path(settings.checkpoints, "late_meter_readings_marks")
+    window_end = F.timestamp_seconds(
+        (F.floor(F.unix_seconds("event_time") / F.lit(window_seconds)) + F.lit(1)) * F.lit(window_seconds)
+    )
+
+    def previous_max(batch_id: int):
+        try:
+            done = spark.read.schema("batch_id long, max_event_time timestamp").json(marks)
+        except AnalysisException:
+            # No batch has finished yet, so no watermark exists.
+            return None
+        row = done.where(F.col("batch_id") < batch_id).agg(F.max("max_event_time")).first()
+        return row[0] if row else None
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("event_time").isNotNull())
+        seen = previous_max(batch_id)
+        if seen is not None:
+            watermark = F.lit(seen).cast("timestamp") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+            late = rows.withColumn("watermark", watermark).where(window_end <= F.col("watermark")).select(
+                "partition", "offset", "meter_id", "ward_id", "event_time", "arrival_time", "watermark"
+            )
+            late.write.mode("overwrite").parquet(_path(target, f"batch={batch_id}"))
+        current = rows.agg(F.max("event_time").alias("m")).first()["m"]
+        mark = max([t for t in (seen, current) if t is not None], default=None)
+        if mark is not None:
+            spark.createDataFrame([(batch_id, mark)], "batch_id long, max_event_time timestamp").write.mode(
+                "overwrite"
+            ).json(_path(marks, f"batch={batch_id}"))
+
+    return _writer(meters, settings, "late_meter_readings").foreachBatch(write_batch).start()
 
 
 def health_advisories(spark: SparkSession, settings: Settings, zone_profile_csv: str) -> list[StreamingQuery]:

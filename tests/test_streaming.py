@@ -131,6 +131,8 @@ def test_ward_energy_drops_late_readings_and_emits_closed_windows(spark):
     revisions = spark.read.schema("value string").json(os.path.join(settings.output, "ward_energy_summary", "*"))
     live = [tuple(r) for r in revisions.select(F.from_json("value", schema).alias("v")).select("v.*").collect()]
     assert sorted(t for w, t in live if w == "2026-03-02 00:45:00") == [1.0, 2.0, 3.0]
+    late = spark.read.parquet(os.path.join(settings.output, "late_meter_readings")).collect()
+    assert [(r["event_time"].minute, r["watermark"].minute) for r in late] == [(2, 41)]
 
 
 def test_sla_processor_stream_matches_batch(spark, data_root):
