@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--checkpoints", required=True, help="shared folder for checkpoints")
     s.add_argument("--zone-profile-csv", help="zone profile CSV (health_advisories)")
     s.add_argument("--route-schedule", help="route schedule Parquet (enriched_gps)")
-    s.add_argument("--starting-offsets", default="earliest")
+    s.add_argument("--starting-offsets", default=None, help="Kafka start; each job has its own default")
     s.add_argument("--trigger", default=None, help="processing-time trigger, e.g. '10 seconds'")
     s.add_argument("--available-now", action="store_true", help="process what is there, then stop")
     s.add_argument("--threshold", action="append", default=[], help="name=value, repeatable")

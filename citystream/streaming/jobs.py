@@ -37,7 +37,7 @@ class Settings:
     input: str | None = None
     kafka_servers: str | None = None
     topics: dict[str, str] = field(default_factory=lambda: {name: name for name in FEEDS})
-    starting_offsets: str = "earliest"
+    starting_offsets: str | None = None
     trigger: str | None = None
     available_now: bool = False
     max_files_per_trigger: int | None = None
@@ -52,11 +52,15 @@ def _path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts]) if "://" in base else os.path.join(base, *parts)
 
 
-def subscribe(spark: SparkSession, settings: Settings, feeds: list[Feed]) -> DataFrame:
-    """One subscription to several feeds; branches select records by topic."""
+def subscribe(spark: SparkSession, settings: Settings, feeds: list[Feed], start: str = "earliest") -> DataFrame:
+    """One subscription to several feeds; branches select records by topic.
+
+    ``start`` is the job's default starting point in a topic; the settings may
+    override it.  Capture folders are always read from their first file.
+    """
     if settings.kafka_servers:
         topics = [settings.topics[f.name] for f in feeds]
-        records = kafka_stream(spark, settings.kafka_servers, topics, settings.starting_offsets)
+        records = kafka_stream(spark, settings.kafka_servers, topics, settings.starting_offsets or start)
         rename = F.col("topic")
         for f in feeds:
             rename = F.when(F.col("topic") == settings.topics[f.name], F.lit(f.name)).otherwise(rename)
@@ -98,24 +102,40 @@ SINK_PROFILES = {
 }
 
 
+# Timestamps in message bodies keep all six fraction digits and the offset.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def to_records(df: DataFrame, key: str | None = None, keep_nulls: bool = True) -> DataFrame:
     """Rows as message records: a JSON ``value`` and an optional ``key``."""
-    value = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false" if keep_nulls else "true"})
+    options = {"ignoreNullFields": "false" if keep_nulls else "true", "timestampFormat": JSON_TIMESTAMP_FORMAT}
+    value = F.to_json(F.struct(*df.columns), options)
     cols = [value.alias("value")]
     if key:
         cols.insert(0, F.col(key).cast("string").alias("key"))
     return df.select(*cols)
 
 
-def publish(df: DataFrame, settings: Settings, name: str, key: str | None = None, mode: str = "append") -> StreamingQuery:
-    """Write a feed as JSON records: to a Kafka topic, or to ``<output>/<name>``."""
+def publish(
+    df: DataFrame,
+    settings: Settings,
+    name: str,
+    key: str | None = None,
+    mode: str = "append",
+    topic: str | None = None,
+) -> StreamingQuery:
+    """Write a feed as JSON records: to a Kafka topic, or to ``<output>/<name>``.
+
+    ``name`` names the query, its checkpoint and its folder; several queries may
+    share one Kafka ``topic`` (by default the name, with ``/`` read as ``.``).
+    """
     records = to_records(df, key)
     if settings.kafka_servers:
         writer = (
             _writer(records, settings, name, mode)
             .format("kafka")
             .option("kafka.bootstrap.servers", settings.kafka_servers)
-            .option("topic", name)
+            .option("topic", topic or name.replace("/", "."))
         )
         for key, value in SINK_PROFILES[settings.sink_profile].items():
             writer = writer.option(key, value)
@@ -162,9 +182,9 @@ def incident_engine(spark: SparkSession, settings: Settings) -> list[StreamingQu
         F.format_string(detect.BUNCHING_FORMAT, "bus_id", "partner_bus_id").alias("details"),
     )
     return [
-        publish(aqi, settings, "incidents/aqi_emergency"),
-        publish(grid, settings, "incidents/gridlock"),
-        publish(bunch, settings, "incidents/bus_bunching"),
+        publish(aqi, settings, "incidents/aqi_emergency", topic="incidents"),
+        publish(grid, settings, "incidents/gridlock", topic="incidents"),
+        publish(bunch, settings, "incidents/bus_bunching", topic="incidents"),
     ]
 
 
@@ -326,7 +346,7 @@ def priority_signal_monitor(spark: SparkSession, settings: Settings) -> list[Str
     records unless the settings say otherwise.
     """
     configure(spark)
-    records = subscribe(spark, settings, [TRAFFIC_SIGNALS])
+    records = subscribe(spark, settings, [TRAFFIC_SIGNALS], start="latest")
     signals = branch(records, TRAFFIC_SIGNALS)
     priority = alerts.priority_force_green(without_copies(signals), int(settings.threshold("wait_s", 75)))
     analytics = signals.select("junction_id", "zone", "vehicle_count", "avg_wait_sec", "signal_phase", "event_time")
@@ -371,6 +391,43 @@ def enriched_gps(spark: SparkSession, settings: Settings, schedule: DataFrame) -
     ]
 
 
+def latest_bus_positions(spark: SparkSession, settings: Settings) -> list[StreamingQuery]:
+    """An upsert feed of the latest position per route and bus, keyed by route and bus.
+
+    Each micro-batch emits the rows it changed (update mode); a compacted topic
+    or a table merged on the key then holds one current row per bus and route.
+    A late report replaces the row only if it is later in event time.
+    """
+    configure(spark)
+    bus = without_copies(branch(subscribe(spark, settings, [BUS_GPS]), BUS_GPS))
+    latest = detect.latest_bus_positions(bus).withColumn(
+        "position_key", F.concat_ws("|", F.coalesce("route_id", F.lit("")), F.coalesce("bus_id", F.lit("")))
+    )
+    return [publish(latest, settings, "latest_bus_positions", key="position_key", mode="update")]
+
+
+def dedup_readings(spark: SparkSession, settings: Settings) -> list[StreamingQuery]:
+    """Bus reports and meter readings counted once per (entity, event time), into Parquet tables.
+
+    A redelivery or copy seen again within the de-duplication horizon is dropped,
+    so the state kept for this is bounded by the watermark.  Records without an
+    entity or event time are kept, one row per record.
+    """
+    configure(spark)
+    delay = f"{int(settings.threshold('dedup_minutes', 60))} minutes"
+    queries = []
+    for feed in (BUS_GPS, SMART_METERS):
+        rows = branch(subscribe(spark, settings, [feed]), feed)
+        keyed = F.col(feed.entity).isNotNull() & F.col("event_time").isNotNull()
+        once = rows.where(keyed).withWatermark("event_time", delay).dropDuplicatesWithinWatermark([feed.entity, "event_time"])
+        rest = without_copies(rows.where(~keyed), delay)
+        name = f"{feed.name}_readings"
+        queries.append(
+            _writer(once.unionByName(rest), settings, name).format("parquet").start(_path(settings.output, name))
+        )
+    return queries
+
+
 JOBS = {
     "incident_engine": incident_engine,
     "ward_energy": ward_energy,
@@ -379,4 +436,6 @@ JOBS = {
     "adaptive_signal_processor": adaptive_signal_processor,
     "priority_signal_monitor": priority_signal_monitor,
     "durable_air_ingest": durable_air_ingest,
+    "latest_bus_positions": latest_bus_positions,
+    "dedup_readings": dedup_readings,
 }

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from citystream.plans import batch
 from citystream.schemas import AIR_QUALITY, BUS_GPS, RAW_SCHEMA, TRAFFIC_SIGNALS
-from citystream.streaming.jobs import Settings, incident_engine
+from citystream.streaming.jobs import JSON_TIMESTAMP_FORMAT, Settings, incident_engine
 
 FAR = datetime(2026, 3, 9, tzinfo=timezone.utc)
 
@@ -197,3 +197,32 @@ def test_durable_air_ingest_stream_counts_each_reading_once(spark, data_root):
         return sorted((r[0] or "", str(r[1]), r[2]) for r in df.select("sensor_id", "event_time", "is_fault").collect())
 
     assert keys(streamed) == keys(expected)
+
+
+def test_latest_positions_upsert_feed_matches_batch(spark, data_root):
+    from pyspark.sql import Window
+
+    from citystream.streaming.jobs import latest_bus_positions
+
+    data_dir = f"{data_root}/odd"
+    root = tempfile.mkdtemp(prefix="citystream-latest-")
+    raw = spark.read.parquet(f"{data_dir}/{BUS_GPS.table}.parquet")
+    noon = F.lit("2026-03-02 12:00:00").cast("timestamp")
+    for part in (raw.where(F.col("timestamp") < noon), raw.where(F.col("timestamp") >= noon)):
+        part.coalesce(1).write.mode("append").parquet(os.path.join(root, "in", BUS_GPS.table))
+    settings = Settings(
+        input=os.path.join(root, "in"), output=os.path.join(root, "out"), checkpoints=os.path.join(root, "ckpt"),
+        available_now=True, max_files_per_trigger=1,
+    )
+    for q in latest_bus_positions(spark, settings):
+        q.awaitTermination()
+    schema = "route_id string, bus_id string, lat double, lon double, event_time timestamp, first_seen timestamp, partition int, offset long"
+    revisions = (
+        spark.read.schema("key string, value string, batch int")
+        .json(os.path.join(settings.output, "latest_bus_positions"))
+        .select("key", "batch", F.from_json("value", schema, {"timestampFormat": JSON_TIMESTAMP_FORMAT}).alias("v"))
+    )
+    last = revisions.withColumn("rn", F.row_number().over(Window.partitionBy("key").orderBy(F.col("batch").desc())))
+    current = sorted(map(tuple, last.where("rn = 1").select("v.*").collect()), key=repr)
+    expected = sorted(map(tuple, batch.latest_bus_positions(spark, data_dir).collect()), key=repr)
+    assert current == expected
