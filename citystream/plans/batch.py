@@ -88,7 +88,7 @@ def invalid_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_metric_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Air readings missing AQI or PM2.5, which cannot be judged."""
+    """Air readings missing AQI or PM2.5, which cannot be checked against the range."""
     return distinct_records(quality.null_metric_records(decoded(spark, data_dir, AIR_QUALITY)))
 
 
