@@ -141,7 +141,9 @@ def fit_selector(rows: DataFrame) -> Selector:
     so what is collected doesn't grow with the corpus.  A fifth of the texts sets the
     limit and isn't learnt from.
     """
-    each = with_candidates(with_exact_spans(rows)).select((F.pmod(F.xxhash64("text"), F.lit(5)) == 0).alias("held"), F.explode("candidates").alias("c"))
+    # explode() would have Spark filter empty arrays first, and search every text again for that
+    each = with_candidates(with_exact_spans(rows)).select((F.pmod(F.xxhash64("text"), F.lit(5)) == 0).alias("held"), F.explode_outer("candidates").alias("c"))
+    each = each.filter("c IS NOT NULL")
     counts = each.groupBy("held", "c.format", (F.col("c.exact") | F.col("c.credential")).alias("private")).count().collect()
     counts.sort()
     learnt = [r for r in counts if not r["held"]]
