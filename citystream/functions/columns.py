@@ -14,8 +14,8 @@ EARTH_RADIUS_M = 6_371_000.0
 
 # ISO-8601 event times: date 'T' time, up to six fraction digits, then an optional
 # 'Z' or +HH:MM / -HH:MM offset.  Text without an offset is UTC.
-_ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
-_ISO_NO_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+_ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
+_ISO_NO_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def _col(c: Column | str) -> Column:

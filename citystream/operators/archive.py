@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -10,18 +11,17 @@ def write_partitioned(df: DataFrame, path: str, by: list[str]) -> str:
     """Write ``df`` as Parquet partitioned by ``by``, replacing only the partitions it holds.
 
     Dynamic partition overwrite makes a rerun, or a run after a partial earlier
-    one, leave exactly one copy of each partition.  A null partition value gets
-    the default partition folder and reads back as null.
+    one, leave exactly one copy of each partition.  Folders are named after a text
+    form of each value (``<column>_is=:value``, or ``null``), since an empty text
+    can't name one; the columns themselves stay in the files, unchanged.
     """
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+    names = {f"{c}_is": F.coalesce(F.concat(F.lit(":"), F.col(c).cast("string")), F.lit("null")) for c in by}
+    keyed = df.withColumns(names)
+    keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*names).parquet(path)
     return path
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a partitioned dataset back with the schema it was written with.
-
-    Giving the schema keeps partition values as written (a date stays text)
-    instead of letting the reader guess their types from folder names.
-    """
+    """Read a partitioned dataset back with the schema it was written with."""
     df = spark.read.schema(schema).option("basePath", path).parquet(path)
     return df.select(*schema.fieldNames())

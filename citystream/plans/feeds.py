@@ -41,9 +41,8 @@ def parsed(spark: SparkSession, data_dir: str, feed: Feed, extra: tuple = ()) ->
 
 
 def _topic_records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    # A capture table holds one topic; the filter keeps the branch exact if a
-    # table ever mixes topics, and is pushed into the Parquet scan.
-    return read_feed(spark, data_dir, feed).where(F.col("topic") == feed.name)
+    # A capture table is one topic, whatever name the broker gave it.
+    return read_feed(spark, data_dir, feed)
 
 
 def subscription(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, DataFrame]:

@@ -3,8 +3,9 @@
 A record's value is well formed when it is valid UTF-8 holding exactly one
 strict JSON object: double-quoted names and strings, no ``NaN``, nothing after
 the object.  Spark's JSON-to-VARIANT parser is strict about the grammar but stops
-after the first value, so the text is parsed wrapped in ``[...]``: trailing text
-then breaks the array, and a second top-level value shows up as a second element.
+after the first value, so the text is parsed as the first element of an array whose
+second is a seal made from the text: whatever follows the object keeps the seal from
+its place, even text that closes the array itself.
 
 Typed fields follow the declared schema (:mod:`citystream.schemas`): a field of
 the wrong JSON type reads as null.  The VARIANT keeps the JSON number kinds apart
@@ -26,8 +27,8 @@ from citystream.schemas import Feed
 _INT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMBER_TYPES = _INT_TYPES + ("DOUBLE", "FLOAT")
 
-# The whole payload, wrapped in a one-element array (see the module docstring).
-_WRAPPED = "__payload"
+# The whole payload in an array with its seal (see the module docstring).
+_WRAPPED, _SEAL = "__payload", "__seal"
 
 
 def payload_text() -> Column:
@@ -57,7 +58,7 @@ def payload_object(raw: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` plus ``__obj``: the payload object as a VARIANT, null when malformed.
 
     Two projections: the first parses the wrapped text once, the second checks
-    the array has exactly one element.  The optimizer does not merge them, as that
+    that the seal follows the object.  The optimizer does not merge them, as that
     would repeat the parse.
     """
     text = F.col("value").cast("string")
@@ -66,10 +67,11 @@ def payload_object(raw: DataFrame, keep: list[str]) -> DataFrame:
         & F.coalesce(F.call_function("is_valid_utf8", F.col("value")), F.lit(False))
         & text.rlike(r"^[ \t\r\n]*\{")
     )
-    parsed = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit("]")))
-    staged = raw.select(*keep, F.when(text_ok, parsed).alias(_WRAPPED))
-    single = F.col(_WRAPPED).isNotNull() & F.call_function("variant_get", F.col(_WRAPPED), F.lit("$[1]")).isNull()
-    obj = F.when(single, F.call_function("variant_get", F.col(_WRAPPED), F.lit("$[0]")))
+    seal = F.hex(F.xxhash64("value"))
+    parsed = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    staged = raw.select(*keep, F.when(text_ok, parsed).alias(_WRAPPED), seal.alias(_SEAL))
+    second = F.call_function("try_variant_get", F.col(_WRAPPED), F.lit("$[1]"), F.lit("string"))
+    obj = F.when(second == F.col(_SEAL), F.call_function("variant_get", F.col(_WRAPPED), F.lit("$[0]")))
     return staged.select(*keep, obj.alias("__obj"))
 
 

@@ -47,17 +47,15 @@ def _ordered(pending: list) -> list:
 
 
 def _settled(pending: list, state: GroupState) -> tuple[list, list]:
-    """Buffered rows the watermark has passed (all of them on a timeout), in order."""
+    """Buffered rows the watermark has passed, in order, and those that still wait."""
     rows = _ordered(pending)
-    if state.hasTimedOut:
-        return rows, []
     limit = state.getCurrentWatermarkMs() * 1000
     return [r for r in rows if r[0] <= limit], [r for r in rows if r[0] > limit]
 
 
 def _set_timeout(state: GroupState, rest: list) -> None:
     if rest:
-        state.setTimeoutTimestamp(max(rest[0][0] // 1000, 1))
+        state.setTimeoutTimestamp(rest[0][0] // 1000 + 1)
 
 
 def _gridlock_step(wait_s: int):

@@ -197,7 +197,9 @@ def ward_energy(spark: SparkSession, settings: Settings, zone_size: str = "15 mi
     """
     configure(spark)
     meters = branch(subscribe(spark, settings, [SMART_METERS]), SMART_METERS)
-    delay_minutes = int(settings.threshold("watermark_minutes", 10))
+    # Dropping copies also drops every record behind the watermark.  The window's length on top
+    # makes sure that all windows of such a record were closed for watermark_minutes.
+    delay_minutes = int(settings.threshold("watermark_minutes", 10)) + 15
     delay = f"{delay_minutes} minutes"
     rows = meters.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["partition", "offset"])
     summary = windows.ward_energy_summary(rows, zone_size)
@@ -211,26 +213,23 @@ def ward_energy(spark: SparkSession, settings: Settings, zone_size: str = "15 mi
         .partitionBy("date", "ward_id")
         .start(_path(settings.output, "ward_energy_history"))
     )
-    late = late_readings_side_table(spark, meters, settings, delay_minutes * 60, 15 * 60)
+    late = late_readings_side_table(spark, meters, settings, delay_minutes * 60)
     return [live, history, late]
 
 
 def late_readings_side_table(
-    spark: SparkSession, meters: DataFrame, settings: Settings, delay_seconds: int, window_seconds: int
+    spark: SparkSession, meters: DataFrame, settings: Settings, delay_seconds: int
 ) -> StreamingQuery:
-    """Write readings that reach a closed window to ``<output>/late_meter_readings``.
+    """Write the readings that the totals no longer take to ``<output>/late_meter_readings``.
 
-    A windowed aggregate's watermark for a micro-batch is the largest event time of
-    the earlier micro-batches minus the delay; a reading is late when its window
-    ends at or before it.  Each batch computes its own largest event time (one
+    The watermark for a micro-batch is the largest event time of the earlier
+    micro-batches minus the delay; a reading is late when its time is at or before
+    it, so each reading is either in a total or here.  Each batch computes its own largest event time (one
     distributed aggregate) and stores the running value under the checkpoint
     folder by batch id, so a retried or resumed batch sees the same watermark.
     """
     target = _path(settings.output, "late_meter_readings")
     marks = _path(settings.checkpoints, "late_meter_readings_marks")
-    window_end = F.timestamp_seconds(
-        (F.floor(F.unix_seconds("event_time") / F.lit(window_seconds)) + F.lit(1)) * F.lit(window_seconds)
-    )
 
     def previous_max(batch_id: int):
         try:
@@ -246,7 +245,7 @@ def late_readings_side_table(
         seen = previous_max(batch_id)
         if seen is not None:
             watermark = F.lit(seen).cast("timestamp") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
-            late = rows.withColumn("watermark", watermark).where(window_end <= F.col("watermark")).select(
+            late = rows.withColumn("watermark", watermark).where(F.col("event_time") <= F.col("watermark")).select(
                 "partition", "offset", "meter_id", "ward_id", "event_time", "arrival_time", "watermark"
             )
             late.write.mode("overwrite").parquet(_path(target, f"batch={batch_id}"))
@@ -269,7 +268,8 @@ def health_advisories(spark: SparkSession, settings: Settings, zone_profile_csv:
         AIR_QUALITY,
         (("aqi_integer", "aqi", "int"),),
     )
-    rows = air.withWatermark("event_time", "5 minutes").dropDuplicatesWithinWatermark(["partition", "offset"])
+    # five minutes, and the window's ten: see ward_energy
+    rows = air.withWatermark("event_time", "15 minutes").dropDuplicatesWithinWatermark(["partition", "offset"])
     rolling = windows.zone_rolling_aqi(rows, aqi="aqi_integer")
     out = windows.health_advisories(
         rolling, zones, settings.threshold("warn", 150), settings.threshold("critical", 200)
@@ -328,12 +328,12 @@ def adaptive_signal_processor(spark: SparkSession, settings: Settings) -> list[S
     bus = branch(records, BUS_GPS)
     positions = alerts.bus_position_feed(without_copies(bus))
     speeds = windows.cell_avg_speed(
-        bus.withWatermark("event_time", "60 seconds").dropDuplicatesWithinWatermark(["partition", "offset"])
+        bus.withWatermark("event_time", "120 seconds").dropDuplicatesWithinWatermark(["partition", "offset"])
     )
     overrides = windows.congestion_overrides(speeds, settings.threshold("below_kmh", 10.0))
     return [
-        publish(pm, settings, "alerts.incidents.pm25"),
-        publish(positions, settings, "dashboard.bus-positions"),
+        publish(pm, settings, "alerts.incidents.pm25", topic="alerts.incidents"),
+        publish(positions, settings, "dashboard.bus-positions", topic="dashboard.bus-locations"),
         publish(overrides, settings, "traffic.signals.control"),
     ]
 

@@ -41,7 +41,7 @@ def python_decode(value: bytes | None, feed):
 
 
 def python_time(text):
-    if not isinstance(text, str) or not _ISO.match(text):
+    if not isinstance(text, str) or not _ISO.fullmatch(text):
         return None
     if not (text.endswith("Z") or re.search(r"[+-]\d{2}:\d{2}$", text)):
         text += "Z"

@@ -16,7 +16,7 @@ _ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}
 
 
 def _time(text):
-    if not isinstance(text, str) or not _ISO.match(text):
+    if not isinstance(text, str) or not _ISO.fullmatch(text):
         return None
     if not (text.endswith("Z") or re.search(r"[+-]\d{2}:\d{2}$", text)):
         text += "Z"
