@@ -151,8 +151,8 @@ def fit_selector(rows: DataFrame) -> Selector:
     trees = fit_trees(table, np.array([float(r["private"]) for r in learnt]), np.array([r["count"] for r in learnt], float), trees=12, depth=3, rate=0.5)
     held = [r for r in counts if r["held"]]
     odds = trees.log_odds(np.array([r["format"] for r in held], float).reshape(-1, FORMAT_SIZE)) if held else []
-    limit = threshold([(float(o), 0 if r["private"] else r["count"], r["count"] if r["private"] else 0) for o, r in zip(odds, held, strict=True)], FALSE_SHARE)
-    return Selector(trees, limit if len(odds) and limit <= max(odds) else float("inf"))
+    scores = [(float(o), 0 if r["private"] else r["count"], r["count"] if r["private"] else 0) for o, r in zip(odds, held, strict=True)]
+    return Selector(trees, threshold(scores, FALSE_SHARE))
 
 
 def with_private_spans(rows: DataFrame, selector: Selector) -> DataFrame:
@@ -160,7 +160,7 @@ def with_private_spans(rows: DataFrame, selector: Selector) -> DataFrame:
 
     def chosen(c: Column) -> Column:
         score = selector.trees.column([F.get(c["format"], F.lit(i)) for i in range(FORMAT_SIZE)])
-        return ~c["exact"] & (score >= selector.limit - 1e-9)
+        return ~c["exact"] & (score >= selector.limit)
 
     spans = F.transform(F.filter("candidates", chosen), lambda c: F.struct(c["start"].alias("start"), c["end"].alias("end")))
     return with_candidates(with_exact_spans(rows)).withColumn(OTHER, F.array_sort(F.array_distinct(spans))).drop("candidates")

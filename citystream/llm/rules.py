@@ -81,15 +81,16 @@ def threshold(scores: list[tuple[float, int, int]], good_lost: float = GOOD_LOST
     """The score from which texts are rejected, from (score, good, bad) counts.
 
     It is the one that rejects the largest share of bad texts less that of good ones,
-    among those that lose at most ``good_lost`` of the good.  Without labels of both
-    kinds nothing is rejected.
+    among those that lose at most ``good_lost`` of the good, halfway to the next score
+    below.  Without labels of both kinds nothing is rejected.
     """
     good, bad = sum(s[1] for s in scores), sum(s[2] for s in scores)
-    best, at, lost, caught = 0.0, 2.0, 0, 0
-    for score, g, b in sorted(scores, reverse=True) if good and bad else []:
+    best, at, lost, caught = 0.0, float("inf"), 0, 0
+    falling = sorted(scores, reverse=True) if good and bad else []
+    for i, (score, g, b) in enumerate(falling):
         lost, caught = lost + g, caught + b
         if lost <= good_lost * good and caught / bad - lost / good > best:
-            best, at = caught / bad - lost / good, score
+            best, at = caught / bad - lost / good, (score + falling[min(i + 1, len(falling) - 1)][0]) / 2
     return at
 
 
