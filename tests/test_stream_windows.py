@@ -21,7 +21,7 @@ def test_each_reading_is_in_a_total_or_in_the_side_table(spark, tmp_path):
         query.awaitTermination()
     history = spark.read.parquet(str(tmp_path / "out" / "ward_energy_history"))
     late = spark.read.parquet(str(tmp_path / "out" / "late_meter_readings"))
-    totals = {r["window_start"].strftime("%H:%M") if hasattr(r["window_start"], "strftime") else r["window_start"][-8:-3]: r["total_kwh"] for r in history.collect()}
+    totals = {r["window_start"][-8:-3]: r["total_kwh_consumed"] for r in history.collect()}
     assert totals["00:00"] == 2.0  # minutes 5 and 13
     assert totals["00:15"] == 2.0
     assert [r["event_time"].minute for r in late.collect()] == [2]
