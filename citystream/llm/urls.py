@@ -107,7 +107,7 @@ def filter_urls(pages: DataFrame, rules: tuple[HostRule, ...] = RULES, id_col: s
         .groupBy("text", "allowed", "blocked")
         .agg(F.round(F.avg("weight"), 2).alias("ratio"))
     )
-    held = ratio.filter(~learnt).groupBy((-F.col("ratio")).alias("against")).agg(F.sum("allowed"), F.sum("blocked"))
+    held = ratio.filter(~learnt & (F.col("allowed") + F.col("blocked") > 0)).groupBy((-F.col("ratio")).alias("against")).agg(F.sum("allowed"), F.sum("blocked"))
     limit = -threshold([tuple(r) for r in held.collect()], good_lost=1.0)  # a row per hundredth
     model = F.when(F.coalesce("ratio", F.lit(0.0)) > limit, "allow").otherwise("block")
     return judged.join(ratio.select("text", "ratio"), "text", "left").select("page_id", "host", "path", "rule", F.coalesce("verdict", model).alias("verdict"), "ratio")
