@@ -97,14 +97,14 @@ def earlier_strings(parts: list[tuple[int, int, bytes]], length: int = LENGTH) -
     return repeated
 
 
-def runs(starts: list[tuple[int, int]], length: int) -> list[tuple[int, int, int]]:
-    """(doc, start, end) of the bytes that strings at ``starts`` cover."""
+def runs(strings: list[tuple[int, int, int]], length: int) -> list[tuple[int, int, int]]:
+    """(doc, start, end) of the bytes covered by the strings of each (doc, first start, last start)."""
     out: list[list[int]] = []
-    for doc, start in sorted(starts):
-        if out and out[-1][0] == doc and start <= out[-1][2]:
-            out[-1][2] = start + length
+    for doc, first, last in sorted(strings):
+        if out and out[-1][0] == doc and first <= out[-1][2]:
+            out[-1][2] = max(out[-1][2], last + length)
         else:
-            out.append([doc, start, start + length])
+            out.append([doc, first, last + length])
     return [tuple(r) for r in out]
 
 
@@ -142,16 +142,18 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
         (F.first(F.struct("doc_id", "first")).over(same) != F.struct("doc_id", "first")).alias("copy"),
         (F.first("whole").over(every) != F.last("whole").over(every)).alias("several"),
     ).filter("copy OR several")
-    marks = judged.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "anchor", "copy")).alias("marks"))
+    marks = judged.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", F.when(~F.col("copy"), F.col("anchor")).alias("anchor"))).alias("marks"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Runs that equal contexts cover, and the bytes of those that are still open."""
         for batch in batches:
             rows = []
             for doc, own, around in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                rows += [(*run, None, None) for run in runs([(doc, m["first"], m["last"]) for m in around if m["anchor"] is None], length)]
                 for m in around:
-                    a, b = m["first"], m["last"] + length
-                    rows.append((doc, a, b, None, None) if m["copy"] else (doc, a, b, m["anchor"], own[a:b]))
+                    if m["anchor"] is not None:
+                        a, b = m["first"], m["last"] + length
+                        rows.append((doc, a, b, m["anchor"], own[a:b]))
             types = [pa.int64()] * 4 + [pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], ["doc_id", "start", "end", "anchor", "bytes"])
 
@@ -164,7 +166,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
                 while chunk := [r[:3] for _, r in zip(range(10_000), own, strict=False)]:
                     yield _in_arrow(["doc_id", "start", "end"], chunk)
             else:
-                yield _in_arrow(["doc_id", "start", "end"], runs(earlier_strings([(r[0], r[1], r[4]) for r in own], length), length))
+                yield _in_arrow(["doc_id", "start", "end"], runs([(d, i, i) for d, i in earlier_strings([(r[0], r[1], r[4]) for r in own], length)], length))
 
     spread = F.coalesce("anchor", F.xxhash64("doc_id", "start"))  # runs that are settled go anywhere
     covered = pieces.repartition(spread).sortWithinPartitions("anchor").mapInArrow(settle, "doc_id long, start long, end long")
