@@ -3,7 +3,8 @@
 A byte goes if a string of LENGTH bytes that covers it also starts earlier.  Every
 such string picks an anchor by its content alone, the least of the hashes of its
 short substrings, so equal strings pick equal anchors.  Strings in a row that share
-an anchor form a context.  Equal contexts are settled by comparing hashes.  Contexts
+an anchor form a context.  Equal contexts are settled by comparing hashes, first
+within a task and then between tasks.  Contexts
 that differ around an equal anchor, where a repeat begins or ends, are settled by a
 suffix array over their bytes.
 """
@@ -25,6 +26,8 @@ from citystream.session import ship_library
 
 #: Bytes of a repeated string, and of the substrings that are hashed for anchors.
 LENGTH, ANCHOR = 100, 40
+#: Contexts that a task compares with each other before they are sent on, which bounds its memory.
+CONTEXTS_AT_ONCE = 300_000
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -73,6 +76,29 @@ def contexts(text: bytes, length: int = LENGTH, anchor: int = ANCHOR) -> tuple[l
     return starts, ends, hashes[at[first]].view(np.int64).tolist(), np.array(whole, np.uint64).view(np.int64).tolist()
 
 
+def settle_copies(found: np.ndarray) -> list[np.ndarray]:
+    """``found`` (rows doc, first, last, anchor, whole) plus whether a context is a copy of an earlier one in it.
+
+    Neighbouring copies become one row.  Its anchor is replaced by a value of its own,
+    so however often a passage occurs, only its first context here meets those of
+    other tasks.
+    """
+    doc, first, last, anchor, whole = found
+    order = np.lexsort((first, doc, whole))
+    new = np.ones(len(doc), bool)
+    new[1:] = (np.diff(whole[order]) != 0) | (np.diff(anchor[order]) != 0)
+    leader = order[np.maximum.accumulate(np.where(new, np.arange(len(doc)), 0))]
+    copy = np.empty(len(doc), bool)
+    copy[order] = (doc[order] != doc[leader]) | (first[order] != first[leader])
+    follows = np.zeros(len(doc), bool)
+    follows[1:] = copy[1:] & copy[:-1] & (doc[1:] == doc[:-1]) & (first[1:] == last[:-1] + 1)
+    begins = np.flatnonzero(~follows)
+    last = last[np.r_[begins[1:], len(doc)] - 1]
+    doc, first, anchor, whole, copy = (x[begins] for x in (doc, first, anchor, whole, copy))
+    own = (doc.view(np.uint64) * np.uint64(_STEP) + first.view(np.uint64)) * np.uint64(_STEP)
+    return [doc, first, last, np.where(copy, own.view(np.int64), anchor), np.where(copy, 0, whole), copy]
+
+
 def earlier_strings(parts: list[tuple[int, int, bytes]], length: int = LENGTH) -> list[tuple[int, int]]:
     """(doc, start) of the strings in ``parts`` (doc, start, bytes) that also occur at a smaller (doc, start)."""
     text = b"".join(p[2] for p in parts)
@@ -126,20 +152,25 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     texts = docs.select(row_key(id_col, text_col).alias("doc_id"), text.alias("text"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "first", "last", "anchor", "whole"]
+        names = ["doc_id", "first", "last", "anchor", "whole", "copy"]
+        held, n = [], 0
         for batch in batches:
-            for i in range(0, len(batch), 32):
-                ids, own = (c.to_pylist() for c in batch.slice(i, 32).columns)
-                found = [contexts(t, length, anchor) for t in own]
-                columns = [[d for d, f in zip(ids, found, strict=True) for _ in f[0]], *[[x for f in found for x in f[k]] for k in range(4)]]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
-
-    found = texts.mapInArrow(find, "doc_id long, first long, last long, anchor long, whole long")
+            for doc, own in zip(*batch.columns, strict=True):
+                found = contexts(own.as_py(), length, anchor)
+                held.append(np.array([[doc.as_py()] * len(found[0]), *found], np.int64))
+                n += len(found[0])
+                if n >= CONTEXTS_AT_ONCE:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in settle_copies(np.concatenate(held, axis=1))], names)
+                    held, n = [], 0
+        if n:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in settle_copies(np.concatenate(held, axis=1))], names)
+
+    found = texts.mapInArrow(find, "doc_id long, first long, last long, anchor long, whole long, copy boolean")
     same = Window.partitionBy("anchor", "whole").orderBy("doc_id", "first")
     every = Window.partitionBy("anchor").orderBy("whole", "doc_id", "first").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     judged = found.select(
         "doc_id", "first", "last", "anchor",
-        (F.first(F.struct("doc_id", "first")).over(same) != F.struct("doc_id", "first")).alias("copy"),
+        (F.col("copy") | (F.first(F.struct("doc_id", "first")).over(same) != F.struct("doc_id", "first"))).alias("copy"),
         (F.first("whole").over(every) != F.last("whole").over(every)).alias("several"),
     ).filter("copy OR several")
     marks = judged.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", F.when(~F.col("copy"), F.col("anchor")).alias("anchor"))).alias("marks"))

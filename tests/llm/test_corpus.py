@@ -89,6 +89,14 @@ def test_suffix_array():
         assert suffixes.suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_copies_within_a_task_leave_the_first_context():
+    """Documents 2, 1 and a repeated row of 1 hold the contexts 70 and 80 in a row; document 3 also has one of its own."""
+    found = np.array([(2, 0, 4, 7, 70), (2, 5, 9, 8, 80), (1, 0, 4, 7, 70), (1, 5, 9, 8, 80), (1, 0, 4, 7, 70), (3, 0, 4, 7, 70), (3, 5, 9, 7, 71)]).T
+    doc, first, last, anchor, whole, copy = repeats.settle_copies(found)
+    assert [*zip(doc, first, last, copy)] == [(2, 0, 9, True), (1, 0, 4, False), (1, 5, 9, False), (1, 0, 4, False), (3, 0, 4, True), (3, 5, 9, False)]
+    assert anchor[~copy].tolist() == [7, 8, 7, 7] and len({*anchor[copy].tolist()}) == 2 and whole[~copy].tolist() == [70, 80, 70, 71]
+
+
 def test_repeats_equal_a_scan_of_all_strings(spark):
     pick = random.Random(4)
     parts = [prose(i, 60)[:250] for i in range(5)]
