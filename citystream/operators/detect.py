@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citystream.functions.columns import EARTH_RADIUS_M, decimal_text, epoch_seconds, haversine_m
@@ -25,6 +25,8 @@ GRIDLOCK_FORMAT = "Gridlock detected: Wait time > 180s for %d consecutive cycles
 BUNCHING_FORMAT = "Buses %s and %s bunched under 200m for > 5 min."
 
 ORDER = ["event_time", "partition", "offset"]
+#: Beyond this latitude a short distance spans very many longitude cells; faulty units also report values over 90.
+POLAR_LAT = 89.9
 
 
 def wait_streaks(signals: DataFrame, wait_s: int = 180, chunk_seconds: int = 300) -> DataFrame:
@@ -149,6 +151,35 @@ def _lat_reach_deg(radius_m: float) -> float:
     return math.degrees(radius_m / EARTH_RADIUS_M) * 1.000001 + 1e-9
 
 
+def _lon_cell_count(cell_deg: float) -> int:
+    return int(math.ceil(360.0 / cell_deg))
+
+
+def lon_cell(cell_deg: float) -> Column:
+    """The longitude cell of (lat, lon); latitudes beyond ``POLAR_LAT`` share one cell."""
+    n_cells = _lon_cell_count(cell_deg)
+    cell = F.pmod(F.floor((F.col("lon") + F.lit(180.0)) / F.lit(cell_deg)).cast("long"), F.lit(n_cells))
+    return F.when(F.abs("lat") > F.lit(POLAR_LAT), F.lit(n_cells).cast("long")).otherwise(cell)
+
+
+def reached_lon_cells(radius_m: float, cell_deg: float) -> Column:
+    """All cells of :func:`lon_cell` that hold positions within ``radius_m`` of (lat, lon)."""
+    n_cells, dlat, lat = _lon_cell_count(cell_deg), _lat_reach_deg(radius_m), F.abs("lat")
+    cos_edge = F.cos(F.radians(F.least(lat + F.lit(dlat), F.lit(90.0))))
+    ratio = F.lit(math.sin(radius_m / (2 * EARTH_RADIUS_M))) / cos_edge
+    dlon = F.when(cos_edge <= F.lit(1e-12), F.lit(360.0)).otherwise(
+        F.degrees(F.lit(2.0) * F.asin(F.least(ratio, F.lit(1.0)))) * F.lit(1.000001) + F.lit(1e-9)
+    )
+    lo, hi = (F.floor((F.col("lon") + F.lit(180.0) + d) / F.lit(cell_deg)).cast("long") for d in (-dlon, dlon))
+    around = F.transform(F.sequence(lo, F.least(hi, lo + F.lit(n_cells - 1))), lambda c: F.pmod(c, F.lit(n_cells)))
+    polar = F.array(F.lit(n_cells).cast("long"))
+    return (
+        F.when(lat - F.lit(dlat) > F.lit(POLAR_LAT), polar)
+        .when(lat + F.lit(dlat) >= F.lit(POLAR_LAT), F.concat(around, polar))
+        .otherwise(around)
+    )
+
+
 def nearby_bus_matches(
     bus: DataFrame,
     radius_m: float = 200.0,
@@ -192,18 +223,8 @@ def nearby_bus_matches(
         .withColumn("__first_key", F.min("__key").over(per_bus_all))
         .where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     )
-    n_lon_cells = int(math.ceil(360.0 / cell_deg))
     dlat = _lat_reach_deg(radius_m)
-    half_angle = radius_m / (2 * EARTH_RADIUS_M)
-    cos_edge = F.cos(F.radians(F.least(F.abs(F.col("lat")) + F.lit(dlat), F.lit(90.0))))
-    ratio = F.lit(math.sin(half_angle)) / cos_edge
-    dlon = F.when(cos_edge <= F.lit(1e-12), F.lit(360.0)).otherwise(
-        F.degrees(F.lit(2.0) * F.asin(F.least(ratio, F.lit(1.0)))) * F.lit(1.000001) + F.lit(1e-9)
-    )
     last_t = F.least(F.col("__t") + F.lit(float(fresh_s)), F.coalesce(F.col("__next_t"), F.lit(float("inf"))))
-    lon_lo = F.floor((F.col("lon") + F.lit(180.0) - dlon) / F.lit(cell_deg)).cast("long")
-    lon_hi = F.floor((F.col("lon") + F.lit(180.0) + dlon) / F.lit(cell_deg)).cast("long")
-    lon_hi = F.least(lon_hi, lon_lo + F.lit(n_lon_cells - 1))
     replicas = (
         states.select(
             "__rk",
@@ -223,13 +244,12 @@ def nearby_bus_matches(
                 F.floor((F.col("lat") - F.lit(dlat)) / F.lit(cell_deg)).cast("long"),
                 F.floor((F.col("lat") + F.lit(dlat)) / F.lit(cell_deg)).cast("long"),
             ).alias("__cis"),
-            F.sequence(lon_lo, lon_hi).alias("__cjs"),
+            reached_lon_cells(radius_m, cell_deg).alias("__cjs"),
         )
         .select("*", F.explode("__tbs").alias("__tb"))
         .select("*", F.explode("__cis").alias("__ci"))
-        .select("*", F.explode("__cjs").alias("__cj_raw"))
-        .withColumn("__cj", F.pmod(F.col("__cj_raw"), F.lit(n_lon_cells)))
-        .drop("__tbs", "__cis", "__cjs", "__cj_raw")
+        .select("*", F.explode("__cjs").alias("__cj"))
+        .drop("__tbs", "__cis", "__cjs")
         .withColumnRenamed("__rk", "__s_rk")
         .withColumnRenamed("__bk", "__s_bk")
     )
@@ -238,9 +258,7 @@ def nearby_bus_matches(
         "*",
         F.when(has_pos, F.floor(F.col("__t") / F.lit(float(bucket_s))).cast("long")).alias("__tb_r"),
         F.when(has_pos, F.floor(F.col("lat") / F.lit(cell_deg)).cast("long")).alias("__ci_r"),
-        F.when(has_pos, F.pmod(F.floor((F.col("lon") + F.lit(180.0)) / F.lit(cell_deg)).cast("long"), F.lit(n_lon_cells))).alias(
-            "__cj_r"
-        ),
+        F.when(has_pos, lon_cell(cell_deg)).alias("__cj_r"),
     )
     dist = haversine_m("lat", "lon", "__s_lat", "__s_lon")
     cond = (

@@ -159,3 +159,15 @@ def test_freshness_boundary_with_fractional_microseconds(spark):
     rows = {r["bus_id"]: r["partner_bus_id"] for r in detect.nearby_bus_matches(bus_reports(spark, reports)).collect()}
     assert rows["A"] is None
     assert rows["B"] == "A"
+
+
+def test_positions_at_and_beyond_the_pole_stay_in_few_cells(spark):
+    lats = spark.createDataFrame([(x, 73.8) for x in (18.5, 89.897, 89.9, 89.9999, -90.0, 900.0)], "lat double, lon double")
+    copies = [r[0] for r in lats.select(F.size(detect.reached_lon_cells(200.0, 0.01))).collect()]
+    assert copies[0] <= 2 and max(copies) < 400 and copies[3:] == [1, 1, 1]
+
+
+def test_partners_across_the_pole_and_the_polar_edge(spark):
+    reports = [(0, "A", 89.9995, 10.0), (10, "B", 89.9995, -170.0), (20, "C", 89.8995, 50.0), (30, "D", 89.9005, 50.0), (40, "E", 89.8996, 50.0)]
+    got = {r["bus_id"]: r["partner_bus_id"] for r in detect.nearby_bus_matches(bus_reports(spark, reports)).collect()}
+    assert got == {"A": None, "B": "A", "C": None, "D": "C", "E": "C"}
