@@ -36,6 +36,10 @@ def _thresholds(items: list[str]) -> dict[str, float]:
     return out
 
 
+def _names(items: list[str]) -> dict[str, str]:
+    return dict(item.split("=", 1) for item in items)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="citystream", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = parser.add_subparsers(dest="mode", required=True)
@@ -54,6 +58,8 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--checkpoints", required=True, help="shared folder for checkpoints")
     s.add_argument("--zone-profile-csv", help="zone profile CSV (health_advisories)")
     s.add_argument("--route-schedule", help="route schedule Parquet (enriched_gps)")
+    s.add_argument("--topic", action="append", default=[], help="feed=topic to read it from, repeatable")
+    s.add_argument("--output-topic", action="append", default=[], help="built-in name=topic to write, repeatable")
     s.add_argument("--starting-offsets", default=None, help="Kafka start; each job has its own default")
     s.add_argument("--trigger", default=None, help="processing-time trigger, e.g. '10 seconds'")
     s.add_argument("--available-now", action="store_true", help="process what is there, then stop")
@@ -72,6 +78,8 @@ def main(argv: list[str] | None = None) -> None:
         kafka_servers=args.kafka,
         output=args.output,
         checkpoints=args.checkpoints,
+        topics=_names(args.topic),
+        output_topics=_names(args.output_topic),
         starting_offsets=args.starting_offsets,
         trigger=args.trigger,
         available_now=args.available_now,

@@ -47,8 +47,12 @@ def _ordered(pending: list) -> list:
 
 
 def _settled(pending: list, state: GroupState) -> tuple[list, list]:
-    """Buffered rows the watermark has passed, in order, and those that still wait."""
-    rows = _ordered(pending)
+    """Buffered rows the watermark has passed, in order, and those that still wait.
+
+    Copies of a record (same partition and offset) have its event time, so they meet
+    it in this buffer or come after the watermark, behind which Spark drops them.
+    """
+    rows = _ordered([*{(r[1], r[2]): r for r in pending}.values()])
     limit = state.getCurrentWatermarkMs() * 1000
     return [r for r in rows if r[0] <= limit], [r for r in rows if r[0] > limit]
 
@@ -82,14 +86,13 @@ def _gridlock_step(wait_s: int):
 def wait_streaks_stream(signals: DataFrame, delay: str = "15 seconds", wait_s: int = 180) -> DataFrame:
     """Streak per junction reading on a stream of decoded signal records.
 
-    Readings need an event time; replayed copies (same partition and offset) are
-    dropped first, within the watermark.
+    Readings need an event time; replayed copies (same partition and offset) count
+    once.  Readings more than ``delay`` behind the newest one are not seen.
     """
     ship_library(signals.sparkSession)
     rows = (
         signals.where(F.col("event_time").isNotNull())
         .withWatermark("event_time", delay)
-        .dropDuplicatesWithinWatermark(["partition", "offset"])
         .select("partition", "offset", "junction_id", "zone", "event_time", "event_text", "avg_wait_sec")
     )
     return rows.groupBy("junction_id").applyInPandasWithState(
@@ -164,13 +167,13 @@ def bunching_stream(
 ) -> DataFrame:
     """Bunching incidents per route on a stream of decoded bus records.
 
-    Reports need an event time; replayed copies are dropped within the watermark.
+    Reports need an event time; replayed copies count once.  Reports more than
+    ``delay`` behind the newest one are not seen.
     """
     ship_library(bus.sparkSession)
     rows = (
         bus.where(F.col("event_time").isNotNull())
         .withWatermark("event_time", delay)
-        .dropDuplicatesWithinWatermark(["partition", "offset"])
         .select("partition", "offset", "route_id", "bus_id", "lat", "lon", "event_time", "event_text")
     )
     return rows.groupBy("route_id").applyInPandasWithState(

@@ -15,7 +15,6 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,18 +24,24 @@ from citystream.schemas import AIR_QUALITY, BUS_GPS, FEEDS, SMART_METERS, TRAFFI
 from citystream.session import configure_streaming as configure
 from citystream.sources.decode import decode_feed, parse_records
 from citystream.sources.raw import kafka_stream, raw_stream
+from citystream.streaming.copies import once_within
 from citystream.streaming.detectors import bunching_stream, wait_streaks_stream
 
 
 @dataclass
 class Settings:
-    """Where a job reads and writes, and its thresholds."""
+    """Where a job reads and writes, and its thresholds.
+
+    ``topics`` names the input topic of each feed; ``output_topics`` renames the
+    topics that a job writes, by their built-in names.
+    """
 
     output: str
     checkpoints: str
     input: str | None = None
     kafka_servers: str | None = None
     topics: dict[str, str] = field(default_factory=lambda: {name: name for name in FEEDS})
+    output_topics: dict[str, str] = field(default_factory=dict)
     starting_offsets: str | None = None
     trigger: str | None = None
     available_now: bool = False
@@ -59,15 +64,16 @@ def subscribe(spark: SparkSession, settings: Settings, feeds: list[Feed], start:
     override it.  Capture folders are always read from their first file.
     """
     if settings.kafka_servers:
-        topics = [settings.topics[f.name] for f in feeds]
+        topics = [settings.topics.get(f.name, f.name) for f in feeds]
         records = kafka_stream(spark, settings.kafka_servers, topics, settings.starting_offsets or start)
         rename = F.col("topic")
         for f in feeds:
-            rename = F.when(F.col("topic") == settings.topics[f.name], F.lit(f.name)).otherwise(rename)
+            rename = F.when(F.col("topic") == settings.topics.get(f.name, f.name), F.lit(f.name)).otherwise(rename)
         return records.withColumn("topic", rename)
     out = None
     for f in feeds:
-        df = raw_stream(spark, _path(settings.input, f.table), settings.max_files_per_trigger)
+        # A capture folder is one topic, whatever name the broker gave it.
+        df = raw_stream(spark, _path(settings.input, f.table), settings.max_files_per_trigger).withColumn("topic", F.lit(f.name))
         out = df if out is None else out.unionByName(df)
     return out
 
@@ -130,12 +136,13 @@ def publish(
     share one Kafka ``topic`` (by default the name, with ``/`` read as ``.``).
     """
     records = to_records(df, key)
+    topic = topic or name.replace("/", ".")
     if settings.kafka_servers:
         writer = (
             _writer(records, settings, name, mode)
             .format("kafka")
             .option("kafka.bootstrap.servers", settings.kafka_servers)
-            .option("topic", topic or name.replace("/", "."))
+            .option("topic", settings.output_topics.get(topic, topic))
         )
         for key, value in SINK_PROFILES[settings.sink_profile].items():
             writer = writer.option(key, value)
@@ -153,28 +160,44 @@ def publish(
     return _writer(records, settings, name, mode).foreachBatch(write_batch).start()
 
 
-def without_copies(df: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Drop replayed copies of a record (same partition and offset).
+def without_copies(df: DataFrame, settings: Settings, keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Drop replayed copies of a record (same partition and offset), and nothing else.
 
-    Copies carry the record's own arrival time, so a watermark on arrival time
-    bounds the de-duplication state without touching event-time processing.
+    A subscription never reads an offset twice, so only capture folders can hold
+    copies.  No watermark bounds this: one would also drop every record behind it.
+    The state is one small key per captured record, kept on disk.  Set a job's
+    watermark after this step, not before.
     """
-    return df.withWatermark("arrival_time", delay).dropDuplicatesWithinWatermark(["partition", "offset"])
+    return df if settings.kafka_servers else df.dropDuplicates([*keys])
 
 
 # ---------------------------------------------------------------- jobs
 
 
 def incident_engine(spark: SparkSession, settings: Settings) -> list[StreamingQuery]:
-    """AQI emergencies, gridlock and bus bunching as three queries into one incident feed."""
+    """AQI emergencies, gridlock and bus bunching as three queries into one incident feed.
+
+    The two detectors wait ``signal_delay_s`` and ``bus_delay_s`` seconds of event
+    time for records that arrive out of order.  With delays above the feeds'
+    lateness the incidents equal those of the batch job; records that come later
+    still go to ``late_signals`` and ``late_buses``.
+    """
     configure(spark)
     air = branch(subscribe(spark, settings, [AIR_QUALITY]), AIR_QUALITY)
     sig = branch(subscribe(spark, settings, [TRAFFIC_SIGNALS]), TRAFFIC_SIGNALS)
     bus = branch(subscribe(spark, settings, [BUS_GPS]), BUS_GPS)
-    aqi = detect.aqi_emergency_incidents(without_copies(air), settings.threshold("aqi_limit", 300))
-    streaks = wait_streaks_stream(sig, wait_s=int(settings.threshold("wait_s", 180)))
+    aqi = detect.aqi_emergency_incidents(without_copies(air, settings), settings.threshold("aqi_limit", 300))
+    signal_delay = int(settings.threshold("signal_delay_s", 15))
+    bus_delay = int(settings.threshold("bus_delay_s", 5))
+    streaks = wait_streaks_stream(sig, f"{signal_delay} seconds", int(settings.threshold("wait_s", 180)))
     grid = detect.gridlock_incidents(streaks, int(settings.threshold("cycles", 3)))
-    bunch = bunching_stream(bus, hold_s=settings.threshold("hold_s", 300)).select(
+    bunch = bunching_stream(
+        bus,
+        f"{bus_delay} seconds",
+        settings.threshold("radius_m", 200),
+        settings.threshold("fresh_s", 120),
+        settings.threshold("hold_s", 300),
+    ).select(
         F.col("event_text").alias("timestamp"),
         F.lit("BUS_BUNCHING").alias("incident_type"),
         F.col("route_id").alias("entity_id"),
@@ -185,6 +208,8 @@ def incident_engine(spark: SparkSession, settings: Settings) -> list[StreamingQu
         publish(aqi, settings, "incidents/aqi_emergency", topic="incidents"),
         publish(grid, settings, "incidents/gridlock", topic="incidents"),
         publish(bunch, settings, "incidents/bus_bunching", topic="incidents"),
+        late_side_table(spark, sig, settings, "late_signals", ["junction_id", "zone", "avg_wait_sec"], signal_delay),
+        late_side_table(spark, bus, settings, "late_buses", ["route_id", "bus_id", "lat", "lon"], bus_delay),
     ]
 
 
@@ -197,66 +222,54 @@ def ward_energy(spark: SparkSession, settings: Settings, zone_size: str = "15 mi
     """
     configure(spark)
     meters = branch(subscribe(spark, settings, [SMART_METERS]), SMART_METERS)
-    # Dropping copies also drops every record behind the watermark.  The window's length on top
-    # makes sure that all windows of such a record were closed for watermark_minutes.
-    delay_minutes = int(settings.threshold("watermark_minutes", 10)) + 15
-    delay = f"{delay_minutes} minutes"
-    rows = meters.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["partition", "offset"])
+    delay = int(settings.threshold("watermark_minutes", 10)) * 60
+    rows = without_copies(meters, settings).withWatermark("event_time", f"{delay} seconds")
     summary = windows.ward_energy_summary(rows, zone_size)
     live = publish(summary, settings, "ward_energy_summary", key="ward_id", mode="update")
-    history_rows = windows.ward_energy_summary(
-        meters.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["partition", "offset"]), zone_size
-    )
     history = (
-        _writer(history_rows, settings, "ward_energy_history")
+        _writer(summary, settings, "ward_energy_history")
         .format("parquet")
         .partitionBy("date", "ward_id")
         .start(_path(settings.output, "ward_energy_history"))
     )
-    late = late_readings_side_table(spark, meters, settings, delay_minutes * 60)
+    late = late_side_table(spark, meters, settings, "late_meter_readings", ["meter_id", "ward_id"], delay, zone_size)
     return [live, history, late]
 
 
-def late_readings_side_table(
-    spark: SparkSession, meters: DataFrame, settings: Settings, delay_seconds: int
+def late_side_table(
+    spark: SparkSession, rows: DataFrame, settings: Settings, name: str, columns: list[str], delay_seconds: int, window: str | None = None
 ) -> StreamingQuery:
-    """Write the readings that the totals no longer take to ``<output>/late_meter_readings``.
+    """Write the records that a job's watermark no longer lets in to ``<output>/<name>``.
 
     The watermark for a micro-batch is the largest event time of the earlier
-    micro-batches minus the delay; a reading is late when its time is at or before
-    it, so each reading is either in a total or here.  Each batch computes its own largest event time (one
-    distributed aggregate) and stores the running value under the checkpoint
-    folder by batch id, so a retried or resumed batch sees the same watermark.
+    micro-batches minus the delay.  A record is late when the end of its
+    ``window``, or without one its own time, is at or before the watermark.  One
+    that arrives in the very micro-batch that closes its window may be both in a
+    total and here, but none is in neither.  Each batch stores the largest event
+    time so far under the checkpoint folder by batch id, so a retried or resumed
+    batch sees the same watermark and reads one mark only.
     """
-    target = _path(settings.output, "late_meter_readings")
-    marks = _path(settings.checkpoints, "late_meter_readings_marks")
-
-    def previous_max(batch_id: int):
-        try:
-            done = spark.read.schema("batch_id long, max_event_time timestamp").json(marks)
-        except AnalysisException:
-            # No batch has finished yet, so no watermark exists.
-            return None
-        row = done.where(F.col("batch_id") < batch_id).agg(F.max("max_event_time")).first()
-        return row[0] if row else None
+    target = _path(settings.output, name)
+    marks = _path(settings.checkpoints, f"{name}_marks")
+    schema = "max_event_time timestamp"
+    due = F.window("event_time", window)["end"] if window else F.col("event_time")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("event_time").isNotNull())
-        seen = previous_max(batch_id)
+        session = batch.sparkSession
+        timed = batch.where(F.col("event_time").isNotNull())
+        seen = session.read.schema(schema).json(_path(marks, f"batch={batch_id - 1}")).first()[0] if batch_id else None
         if seen is not None:
             watermark = F.lit(seen).cast("timestamp") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
-            late = rows.withColumn("watermark", watermark).where(F.col("event_time") <= F.col("watermark")).select(
-                "partition", "offset", "meter_id", "ward_id", "event_time", "arrival_time", "watermark"
-            )
+            late = timed.withColumn("due", due).withColumn("watermark", watermark).where("due <= watermark")
+            late = late.select("partition", "offset", *columns, "event_time", "arrival_time", "watermark")
             late.write.mode("overwrite").parquet(_path(target, f"batch={batch_id}"))
-        current = rows.agg(F.max("event_time").alias("m")).first()["m"]
-        mark = max([t for t in (seen, current) if t is not None], default=None)
-        if mark is not None:
-            spark.createDataFrame([(batch_id, mark)], "batch_id long, max_event_time timestamp").write.mode(
-                "overwrite"
-            ).json(_path(marks, f"batch={batch_id}"))
+        newest = timed.agg(F.max("event_time")).first()[0]
+        mark = max([t for t in (seen, newest) if t is not None], default=None)
+        session.createDataFrame([(mark,)], schema).write.mode("overwrite").option("ignoreNullFields", "false").json(
+            _path(marks, f"batch={batch_id}")
+        )
 
-    return _writer(meters, settings, "late_meter_readings").foreachBatch(write_batch).start()
+    return _writer(rows, settings, name).foreachBatch(write_batch).start()
 
 
 def health_advisories(spark: SparkSession, settings: Settings, zone_profile_csv: str) -> list[StreamingQuery]:
@@ -268,8 +281,9 @@ def health_advisories(spark: SparkSession, settings: Settings, zone_profile_csv:
         AIR_QUALITY,
         (("aqi_integer", "aqi", "int"),),
     )
-    # five minutes, and the window's ten: see ward_energy
-    rows = air.withWatermark("event_time", "15 minutes").dropDuplicatesWithinWatermark(["partition", "offset"])
+    rows = without_copies(air, settings).withWatermark(
+        "event_time", f"{int(settings.threshold('watermark_minutes', 5))} minutes"
+    )
     rolling = windows.zone_rolling_aqi(rows, aqi="aqi_integer")
     out = windows.health_advisories(
         rolling, zones, settings.threshold("warn", 150), settings.threshold("critical", 200)
@@ -289,14 +303,12 @@ def dead_letter_router(spark: SparkSession, settings: Settings) -> list[Streamin
             *[F.col(c) if c in feed.columns else F.lit(None).cast("double").alias(c) for c in ("aqi", "pm25", "lat", "lon")],
         )
         parsed = p if parsed is None else parsed.unionByName(p)
-    parsed = parsed.withWatermark("arrival_time", "10 minutes").dropDuplicatesWithinWatermark(
-        ["topic", "partition", "offset"]
-    )
+    parsed = without_copies(parsed, settings, ("topic", "partition", "offset"))
     letters = quality.dead_letters(parsed).select(
         "failed_at", "original_topic", "partition", "offset", "error_reason", "raw_payload"
     )
-    air = quality.valid_air_quality(without_copies(branch(records, AIR_QUALITY)))
-    bus = quality.valid_bus_gps(without_copies(branch(records, BUS_GPS)))
+    air = quality.valid_air_quality(without_copies(branch(records, AIR_QUALITY), settings))
+    bus = quality.valid_bus_gps(without_copies(branch(records, BUS_GPS), settings))
     return [
         publish(letters, settings, "dlq"),
         publish(air, settings, "valid/air_quality"),
@@ -308,11 +320,11 @@ def sla_processor(spark: SparkSession, settings: Settings) -> list[StreamingQuer
     """Smog alerts, signal overrides and bus status from one subscription to three feeds."""
     configure(spark)
     records = subscribe(spark, settings, [AIR_QUALITY, TRAFFIC_SIGNALS, BUS_GPS])
-    smog = alerts.severe_smog_alerts(without_copies(branch(records, AIR_QUALITY)), settings.threshold("aqi_limit", 300))
+    smog = alerts.severe_smog_alerts(without_copies(branch(records, AIR_QUALITY), settings), settings.threshold("aqi_limit", 300))
     green = alerts.force_green_actions(
-        without_copies(branch(records, TRAFFIC_SIGNALS)), int(settings.threshold("wait_s", 90))
+        without_copies(branch(records, TRAFFIC_SIGNALS), settings), int(settings.threshold("wait_s", 90))
     )
-    status = alerts.bus_status_feed(without_copies(branch(records, BUS_GPS)))
+    status = alerts.bus_status_feed(without_copies(branch(records, BUS_GPS), settings))
     return [
         publish(smog, settings, "alerts.incidents"),
         publish(green, settings, "traffic_signals.control"),
@@ -324,12 +336,11 @@ def adaptive_signal_processor(spark: SparkSession, settings: Settings) -> list[S
     """PM2.5 alerts, bus positions and congestion-driven green extensions."""
     configure(spark)
     records = subscribe(spark, settings, [BUS_GPS, AIR_QUALITY])
-    pm = alerts.pm25_alerts(without_copies(branch(records, AIR_QUALITY)), settings.threshold("pm25_limit", 150.0))
+    pm = alerts.pm25_alerts(without_copies(branch(records, AIR_QUALITY), settings), settings.threshold("pm25_limit", 150.0))
     bus = branch(records, BUS_GPS)
-    positions = alerts.bus_position_feed(without_copies(bus))
-    speeds = windows.cell_avg_speed(
-        bus.withWatermark("event_time", "120 seconds").dropDuplicatesWithinWatermark(["partition", "offset"])
-    )
+    positions = alerts.bus_position_feed(without_copies(bus, settings))
+    delay = f"{int(settings.threshold('watermark_s', 60))} seconds"
+    speeds = windows.cell_avg_speed(without_copies(bus, settings).withWatermark("event_time", delay))
     overrides = windows.congestion_overrides(speeds, settings.threshold("below_kmh", 10.0))
     return [
         publish(pm, settings, "alerts.incidents.pm25", topic="alerts.incidents"),
@@ -348,7 +359,7 @@ def priority_signal_monitor(spark: SparkSession, settings: Settings) -> list[Str
     configure(spark)
     records = subscribe(spark, settings, [TRAFFIC_SIGNALS], start="latest")
     signals = branch(records, TRAFFIC_SIGNALS)
-    priority = alerts.priority_force_green(without_copies(signals), int(settings.threshold("wait_s", 75)))
+    priority = alerts.priority_force_green(without_copies(signals, settings), int(settings.threshold("wait_s", 75)))
     analytics = signals.select("junction_id", "zone", "vehicle_count", "avg_wait_sec", "signal_phase", "event_time")
     return [
         publish(priority, settings, "signals.priority"),
@@ -356,27 +367,30 @@ def priority_signal_monitor(spark: SparkSession, settings: Settings) -> list[Str
     ]
 
 
+def readings_once(rows: DataFrame, feed: Feed, settings: Settings) -> DataFrame:
+    """Each (entity, event time) once; records without one of them are kept, one row per record."""
+    keyed = F.col(feed.entity).isNotNull() & F.col("event_time").isNotNull()
+    once = once_within(rows.where(keyed), feed.entity, 60 * int(settings.threshold("dedup_minutes", 60)))
+    return once.unionByName(without_copies(rows.where(~keyed), settings))
+
+
 def durable_air_ingest(spark: SparkSession, settings: Settings) -> list[StreamingQuery]:
     """Air readings counted once per (sensor, event time), faults kept, flagged and logged.
 
-    A reading seen again (a redelivery or a replayed copy) within the
-    de-duplication horizon is dropped.  Records without a sensor or an event time
+    A reading seen again (a redelivery or a replayed copy) within ``dedup_minutes``
+    of its sensor's newest reading is dropped; no other reading is.  Records without a sensor or an event time
     cannot be matched to a reading; they are kept, one row per record.
     """
     configure(spark)
     air = branch(subscribe(spark, settings, [AIR_QUALITY]), AIR_QUALITY)
-    delay = f"{int(settings.threshold('dedup_minutes', 60))} minutes"
-    keyed = F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()
-    readings = air.where(keyed).withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["sensor_id", "event_time"])
-    unmatched = without_copies(air.where(~keyed), delay)
-    rows = readings.unionByName(unmatched).select(
+    rows = readings_once(air, AIR_QUALITY, settings).select(
         "partition", "offset", "arrival_time", "sensor_id", "zone", "pm25", "pm10", "no2", "aqi", "event_time",
         F.col("aqi").isNull().alias("is_fault"),
     )
     table = _writer(rows, settings, "air_quality_readings").format("parquet").start(
         _path(settings.output, "air_quality_readings")
     )
-    faults = quality.sensor_faults(without_copies(air))
+    faults = quality.sensor_faults(without_copies(air, settings))
     return [table, publish(faults, settings, "sensor_faults")]
 
 
@@ -384,7 +398,7 @@ def enriched_gps(spark: SparkSession, settings: Settings, schedule: DataFrame) -
     """Bus positions joined to the current route schedule, keyed by route; unmapped routes aside."""
     configure(spark)
     current = enrich.current_route_schedule(schedule)
-    bus = without_copies(branch(subscribe(spark, settings, [BUS_GPS]), BUS_GPS))
+    bus = without_copies(branch(subscribe(spark, settings, [BUS_GPS]), BUS_GPS), settings)
     return [
         publish(enrich.enriched_gps(bus, current), settings, "transit.enriched_gps", key="route_id"),
         publish(enrich.unmapped_routes(bus, current), settings, "transit.unmapped_routes"),
@@ -399,7 +413,7 @@ def latest_bus_positions(spark: SparkSession, settings: Settings) -> list[Stream
     A late report replaces the row only if it is later in event time.
     """
     configure(spark)
-    bus = without_copies(branch(subscribe(spark, settings, [BUS_GPS]), BUS_GPS))
+    bus = without_copies(branch(subscribe(spark, settings, [BUS_GPS]), BUS_GPS), settings)
     latest = detect.latest_bus_positions(bus).withColumn(
         "position_key", F.concat_ws("|", F.coalesce("route_id", F.lit("")), F.coalesce("bus_id", F.lit("")))
     )
@@ -409,22 +423,16 @@ def latest_bus_positions(spark: SparkSession, settings: Settings) -> list[Stream
 def dedup_readings(spark: SparkSession, settings: Settings) -> list[StreamingQuery]:
     """Bus reports and meter readings counted once per (entity, event time), into Parquet tables.
 
-    A redelivery or copy seen again within the de-duplication horizon is dropped,
-    so the state kept for this is bounded by the watermark.  Records without an
+    A redelivery or copy seen again within ``dedup_minutes`` of its entity's newest
+    reading is dropped, which bounds the state kept for this; no other reading is.  Records without an
     entity or event time are kept, one row per record.
     """
     configure(spark)
-    delay = f"{int(settings.threshold('dedup_minutes', 60))} minutes"
     queries = []
     for feed in (BUS_GPS, SMART_METERS):
-        rows = branch(subscribe(spark, settings, [feed]), feed)
-        keyed = F.col(feed.entity).isNotNull() & F.col("event_time").isNotNull()
-        once = rows.where(keyed).withWatermark("event_time", delay).dropDuplicatesWithinWatermark([feed.entity, "event_time"])
-        rest = without_copies(rows.where(~keyed), delay)
+        rows = readings_once(branch(subscribe(spark, settings, [feed]), feed), feed, settings)
         name = f"{feed.name}_readings"
-        queries.append(
-            _writer(once.unionByName(rest), settings, name).format("parquet").start(_path(settings.output, name))
-        )
+        queries.append(_writer(rows, settings, name).format("parquet").start(_path(settings.output, name)))
     return queries
 
 

@@ -226,3 +226,53 @@ def test_latest_positions_upsert_feed_matches_batch(spark, data_root):
     current = sorted(map(tuple, last.where("rn = 1").select("v.*").collect()), key=repr)
     expected = sorted(map(tuple, batch.latest_bus_positions(spark, data_dir).collect()), key=repr)
     assert current == expected
+
+
+def test_incident_engine_over_many_small_batches_matches_batch(spark, data_root, tmp_path):
+    # Captures have records that arrive hours late, so the delays are set above that.
+    data_dir = f"{data_root}/sf0.001"
+    source = tmp_path / "in"
+    for feed, payload in {
+        BUS_GPS: {"bus_id": "FLUSH", "route_id": "FLUSH", "timestamp": "2026-03-09T00:00:00Z"},
+        TRAFFIC_SIGNALS: {"junction_id": "FLUSH", "avg_wait_sec": 0, "timestamp": "2026-03-09T00:00:00Z"},
+        AIR_QUALITY: {"sensor_id": "FLUSH", "aqi": 1, "timestamp": "2026-03-09T00:00:00Z"},
+    }.items():
+        raw = spark.read.parquet(f"{data_dir}/{feed.table}.parquet")
+        bounds = raw.approxQuantile("offset", [0.2, 0.4, 0.6, 0.8], 0.0)
+        part = sum((F.col("offset") > b).cast("int") for b in bounds)
+        for i in range(5):
+            raw.where(part == i).coalesce(1).write.mode("append").parquet(str(source / feed.table))
+        last = spark.createDataFrame([_flush_record(feed.name, payload)], RAW_SCHEMA)
+        last.coalesce(1).write.mode("append").parquet(str(source / feed.table))
+    day = 86_400.0
+    settings = Settings(
+        input=str(source), output=str(tmp_path / "out"), checkpoints=str(tmp_path / "ckpt"), available_now=True,
+        max_files_per_trigger=1, thresholds={"signal_delay_s": day, "bus_delay_s": day},
+    )
+    _run(spark, settings)
+    expected = sorted(tuple(r) for r in batch.incident_engine(spark, data_dir).collect())
+    assert _incidents(spark, settings.output) == expected
+
+
+def test_late_records_keep_their_alerts_and_readings(spark, tmp_path):
+    # Made-up readings, one micro-batch each: the third is a day late, the last a copy of the first.
+    from citystream.streaming.jobs import durable_air_ingest, sla_processor
+    from tests.conftest import iso, raw_rows
+
+    times = [86_400, 90_000, 60, 86_400]
+    for i, t in enumerate(times):
+        payload = {"sensor_id": "S", "zone": "Z", "aqi": 400, "pm25": 1.0, "timestamp": iso(t)}
+        one = raw_rows(spark, "air_quality", [(t, payload)], partition=i)
+        one.coalesce(1).write.mode("append").parquet(str(tmp_path / "in" / AIR_QUALITY.table))
+    for table in (BUS_GPS.table, TRAFFIC_SIGNALS.table):
+        raw_rows(spark, "other", [b"{}"]).write.parquet(str(tmp_path / "in" / table))
+    for job in (sla_processor, durable_air_ingest):
+        settings = Settings(
+            input=str(tmp_path / "in"), output=str(tmp_path / job.__name__), checkpoints=str(tmp_path / "ckpt" / job.__name__),
+            available_now=True, max_files_per_trigger=1, thresholds={"dedup_minutes": 120},
+        )
+        for query in job(spark, settings):
+            query.awaitTermination()
+    assert spark.read.schema("value string").json(str(tmp_path / "sla_processor" / "alerts.incidents")).count() == 4
+    kept = spark.read.parquet(str(tmp_path / "durable_air_ingest" / "air_quality_readings"))
+    assert sorted(r["partition"] for r in kept.collect()) == [0, 1, 2]
