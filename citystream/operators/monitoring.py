@@ -56,8 +56,9 @@ def late_window_records(
 
     The running maximum is a prefix scan over the whole feed.  It is computed per
     arrival chunk (a window per chunk) plus the maximum of all earlier chunks
-    (a one-row-per-chunk table), so no task holds more than one chunk; one-second
-    chunks keep a task to one second of the whole feed.
+    (a one-row-per-chunk table, itself scanned in groups of 3600 chunks), so no task
+    holds more than one chunk; one-second chunks keep a task to one second of the
+    whole feed.
     """
     rows = readings.where(F.col("event_time").isNotNull())
     rows = rows.withColumn("__chunk", F.floor(epoch_seconds("arrival_time") / F.lit(float(chunk_seconds))).cast("long"))
@@ -65,8 +66,13 @@ def late_window_records(
     w = Window.partitionBy("__chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = rows.withColumn("__local_max", F.max("event_time").over(w))
     chunks = rows.groupBy("__chunk").agg(F.max("event_time").alias("__chunk_max"))
-    wc = Window.orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = chunks.select("__chunk", F.max("__chunk_max").over(wc).alias("__before"))
+    chunks = chunks.withColumn("__group", F.floor(F.col("__chunk") / F.lit(3600)))
+    groups = chunks.groupBy("__group").agg(F.max("__chunk_max").alias("__group_max"))
+    wg = Window.orderBy("__group").rowsBetween(Window.unboundedPreceding, -1)
+    groups = groups.select("__group", F.max("__group_max").over(wg).alias("__earlier_groups"))
+    wc = Window.partitionBy("__group").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunks.withColumn("__in_group", F.max("__chunk_max").over(wc)).join(groups, "__group", "left")
+    carried = carried.select("__chunk", F.greatest("__in_group", "__earlier_groups").alias("__before"))
     seen = local.join(carried, "__chunk", "left").withColumn("__seen", F.greatest("__local_max", "__before"))
     watermark = F.col("__seen") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
     window_end = F.timestamp_seconds(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citystream.operators.quality import aqi_outside, missing_metric
+from citystream.operators.sequence import last_before, time_chunk
 
 # Relative standard deviation of the distinct-count sketches, and the accuracy
 # of the percentile sketches (1 / relative rank error).
@@ -186,3 +187,27 @@ def voltage_surges(readings: DataFrame, nominal_max: float = 240.0) -> DataFrame
         F.count_distinct("meter_id").alias("meters"),
         F.max("voltage").alias("max_voltage"),
     )
+
+
+def junction_phase_durations(signals: DataFrame) -> DataFrame:
+    """Full phases per junction and signal phase, with their shortest, mean and longest duration.
+
+    A phase runs from the reading that first shows it to the next one that shows
+    another; the first and last phase of a junction are cut off and don't count.
+    Case and surrounding spaces of the phase don't matter.  Of several readings of a
+    junction at one time the first delivery counts.
+    """
+    known = signals.where("junction_id IS NOT NULL AND signal_phase IS NOT NULL AND event_time IS NOT NULL")
+    first = F.min(F.struct("arrival_time", "partition", "offset", F.upper(F.trim("signal_phase")).alias("phase")))
+    readings = known.groupBy("junction_id", "event_time").agg(first["phase"].alias("signal_phase"))
+    scan = (["junction_id"], "__chunk", ["event_time"])
+    readings = readings.withColumn("__chunk", time_chunk("event_time", 3600))
+    changes = last_before(readings, *scan, F.col("signal_phase"), "before").where("signal_phase != before")
+    ended = last_before(changes, *scan, F.struct("event_time", "signal_phase"), "phase").where("phase IS NOT NULL")
+    seconds = (F.unix_micros("event_time") - F.unix_micros("phase.event_time")) / F.lit(1e6)
+    return ended.groupBy("junction_id", F.col("phase.signal_phase").alias("signal_phase")).agg(
+        F.count(F.lit(1)).alias("phases"),
+        F.min(seconds).alias("min_seconds"),
+        F.avg(seconds).alias("avg_seconds"),
+        F.max(seconds).alias("max_seconds"),
+    )

@@ -103,6 +103,21 @@ def run_scan(
     return out.drop(*[c for c in out.columns if c.startswith("__")])
 
 
+def last_before(df: DataFrame, keys: list[str], chunk: str, order: list[str], value: Column, out: str) -> DataFrame:
+    """Adds ``out``: the latest non-null ``value`` among the earlier rows of the key.
+
+    ``order`` and ``chunk`` are those of :func:`run_scan`; only one row per key and
+    chunk is looked at across chunks.
+    """
+    part = [*keys, chunk]
+    earlier = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = df.withColumn("__value", value).withColumn(out, F.last("__value", ignorenulls=True).over(earlier))
+    ends = local.groupBy(*part).agg(F.max_by("__value", F.when(F.col("__value").isNotNull(), F.struct(*order))).alias("__end"))
+    earlier_chunks = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*part, F.last("__end", ignorenulls=True).over(earlier_chunks).alias("__carried"))
+    return local.join(carried, part, "left").withColumn(out, F.coalesce(out, "__carried")).drop("__value", "__carried")
+
+
 def running_total(
     df: DataFrame, order: str, value: str, chunk: str, out: str, first_out: str | None = None
 ) -> DataFrame:

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citystream.operators import alerts, detect, enrich, models, monitoring, quality, reports, windows
+from citystream.operators import alerts, detect, enrich, models, monitoring, quality, reports, trips, windows
 from citystream.operators.archive import read_partitioned, write_partitioned
 from citystream.plans.feeds import (
     AIR_QUALITY,
@@ -522,6 +522,26 @@ def route_hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.route_hourly_occupancy(clean)
 
 
+def _trip_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.trip_reports(quality.valid_bus_gps(dedup_bus_reports(spark, data_dir)))
+
+
+def bus_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of every bus with duration, distance and idle time, for fleet and timetable planning."""
+    return trips.bus_trips(_trip_reports(spark, data_dir))
+
+
+def route_headway_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time between consecutive buses at the same place, per route and hour, to find service gaps."""
+    return trips.route_headway_gaps(_trip_reports(spark, data_dir))
+
+
+def junction_phase_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each signal phase lasts between changes at each junction."""
+    signals = decoded(spark, data_dir, TRAFFIC_SIGNALS)
+    return reports.junction_phase_durations(signals)
+
+
 def zone_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per hour, zone and type for the operations dashboard."""
     return reports.zone_incident_counts(incident_feed(spark, data_dir))
