@@ -6,7 +6,9 @@ short substrings, so equal strings pick equal anchors.  Strings in a row that sh
 an anchor form a context.  Equal contexts are settled by comparing hashes, first
 within a task and then between tasks.  Contexts
 that differ around an equal anchor, where a repeat begins or ends, are settled by a
-suffix array over their bytes.
+suffix array over their bytes.  An anchor with very many contexts, such as a phrase
+that documents use in different sentences, is settled in blocks, and what is the
+earliest string of its block is then compared between blocks.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from citystream.session import ship_library
 LENGTH, ANCHOR = 100, 40
 #: Contexts that a task compares with each other before they are sent on, which bounds its memory.
 CONTEXTS_AT_ONCE = 300_000
+#: Different contexts of one anchor that are settled together, on average.
+BLOCK_CONTEXTS = 1_000
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -99,6 +103,49 @@ def settle_copies(found: np.ndarray) -> list[np.ndarray]:
     return [doc, first, last, np.where(copy, own.view(np.int64), anchor), np.where(copy, 0, whole), copy]
 
 
+def gathered(batches: Iterator[pa.RecordBatch], length: int, anchor: int) -> Iterator[np.ndarray]:
+    """The contexts of many documents at a time (rows doc, first, last, anchor, whole), from batches of (doc, text)."""
+    held, n = [], 0
+    for batch in batches:
+        for doc, own in zip(*batch.columns, strict=True):
+            found = contexts(own.as_py(), length, anchor)
+            held.append(np.array([[doc.as_py()] * len(found[0]), *found], np.int64))
+            n += len(found[0])
+            if n >= CONTEXTS_AT_ONCE:
+                yield np.concatenate(held, axis=1)
+                held, n = [], 0
+    if n:
+        yield np.concatenate(held, axis=1)
+
+
+def crowded_anchors(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, block: int = BLOCK_CONTEXTS) -> dict[int, int]:
+    """Anchors with more than ``block`` different contexts, and the number of blocks for each.
+
+    Anchors that a task meets once are left out of its counts, so a group that isn't
+    split has at most one context a task more than ``block``.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in gathered(batches, length, anchor):
+            different = np.unique(found[4], return_index=True)[1]
+            anchors, n = np.unique(found[3][different], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(anchors[n > 1]), pa.array(n[n > 1])], ["anchor", "n"])
+
+    counts = texts.mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    return {r["anchor"]: -(-r["n"] // block) for r in counts.filter(F.col("n") > block).collect()}
+
+
+def sharing(parts: list[tuple[int, int, bytes]], length: int = LENGTH) -> list[tuple[int, int, bytes]]:
+    """Those of ``parts`` (doc, start, bytes) with a string that occurs more than once in all of them."""
+    seen: set[bytes] = set()
+    again: set[bytes] = set()
+    for _, _, own in parts:
+        for i in range(len(own) - length + 1):
+            string = own[i : i + length]
+            (again if string in seen else seen).add(string)
+    return [p for p in parts if any(p[2][i : i + length] in again for i in range(len(p[2]) - length + 1))] if again else []
+
+
 def earlier_strings(parts: list[tuple[int, int, bytes]], length: int = LENGTH) -> list[tuple[int, int]]:
     """(doc, start) of the strings in ``parts`` (doc, start, bytes) that also occur at a smaller (doc, start)."""
     text = b"".join(p[2] for p in parts)
@@ -138,7 +185,9 @@ def _in_arrow(names: list[str], rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(len(names))], names)
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, id_col: str = "doc_id", text_col: str = "text", block: int = BLOCK_CONTEXTS
+) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans and the remaining bytes as ``kept``.
 
     Strings never cross documents and are judged on the input.  Earlier means a
@@ -151,56 +200,64 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     text = F.coalesce(F.col(text_col).cast("string").cast("binary"), F.lit(b""))
     texts = docs.select(row_key(id_col, text_col).alias("doc_id"), text.alias("text"))
 
+    crowded = crowded_anchors(texts, length, anchor, block)
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "first", "last", "anchor", "whole", "copy"]
-        held, n = [], 0
-        for batch in batches:
-            for doc, own in zip(*batch.columns, strict=True):
-                found = contexts(own.as_py(), length, anchor)
-                held.append(np.array([[doc.as_py()] * len(found[0]), *found], np.int64))
-                n += len(found[0])
-                if n >= CONTEXTS_AT_ONCE:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in settle_copies(np.concatenate(held, axis=1))], names)
-                    held, n = [], 0
-        if n:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in settle_copies(np.concatenate(held, axis=1))], names)
-
-    found = texts.mapInArrow(find, "doc_id long, first long, last long, anchor long, whole long, copy boolean")
-    same = Window.partitionBy("anchor", "whole").orderBy("doc_id", "first")
-    every = Window.partitionBy("anchor").orderBy("whole", "doc_id", "first").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        for found in gathered(batches, length, anchor):
+            settled = settle_copies(found)
+            # equal contexts share a block; block 0 has all contexts of its anchor
+            blocks = [w % crowded[a] + 1 if a in crowded else 0 for a, w in zip(settled[3].tolist(), settled[4].tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, settled), pa.array(blocks, pa.int64())], ["doc_id", "first", "last", "anchor", "whole", "copy", "block"])
+
+    found = texts.mapInArrow(find, "doc_id long, first long, last long, anchor long, whole long, copy boolean, block long")
+    same = Window.partitionBy("anchor", "block", "whole").orderBy("doc_id", "first")
+    every = Window.partitionBy("anchor", "block").orderBy("whole", "doc_id", "first").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     judged = found.select(
-        "doc_id", "first", "last", "anchor",
+        "doc_id", "first", "last", "anchor", "block",
         (F.col("copy") | (F.first(F.struct("doc_id", "first")).over(same) != F.struct("doc_id", "first"))).alias("copy"),
-        (F.first("whole").over(every) != F.last("whole").over(every)).alias("several"),
+        ((F.col("block") > 0) | (F.first("whole").over(every) != F.last("whole").over(every))).alias("several"),
     ).filter("copy OR several")
-    marks = judged.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", F.when(~F.col("copy"), F.col("anchor")).alias("anchor"))).alias("marks"))
+    marks = judged.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", F.when(~F.col("copy"), F.col("anchor")).alias("anchor"), "block")).alias("marks"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Runs that equal contexts cover, and the bytes of those that are still open."""
         for batch in batches:
             rows = []
             for doc, own, around in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                rows += [(*run, None, None) for run in runs([(doc, m["first"], m["last"]) for m in around if m["anchor"] is None], length)]
+                rows += [(*run, None, None, None) for run in runs([(doc, m["first"], m["last"]) for m in around if m["anchor"] is None], length)]
                 for m in around:
                     if m["anchor"] is not None:
                         a, b = m["first"], m["last"] + length
-                        rows.append((doc, a, b, m["anchor"], own[a:b]))
-            types = [pa.int64()] * 4 + [pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], ["doc_id", "start", "end", "anchor", "bytes"])
+                        rows.append((doc, a, b, m["anchor"], m["block"], own[a:b]))
+            types = [pa.int64()] * 5 + [pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], ["doc_id", "start", "end", "anchor", "block", "bytes"])
 
-    pieces = texts.join(marks, "doc_id").select("doc_id", "text", "marks").mapInArrow(cut, "doc_id long, start long, end long, anchor long, bytes binary")
+    pieces = texts.join(marks, "doc_id").select("doc_id", "text", "marks").mapInArrow(cut, "doc_id long, start long, end long, anchor long, block long, bytes binary")
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Runs that go, and the strings that only other blocks of their anchor can settle, by their hash."""
+        names = ["doc_id", "start", "end", "anchor", "string"]
         rows = (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns), strict=True))
-        for key, own in groupby(rows, key=lambda r: r[3]):
+        for (key, part), own in groupby(rows, key=lambda r: r[3:5]):
             if key is None:
-                while chunk := [r[:3] for _, r in zip(range(10_000), own, strict=False)]:
-                    yield _in_arrow(["doc_id", "start", "end"], chunk)
-            else:
-                yield _in_arrow(["doc_id", "start", "end"], runs([(d, i, i) for d, i in earlier_strings([(r[0], r[1], r[4]) for r in own], length)], length))
+                while chunk := [(*r[:3], None, None) for _, r in zip(range(10_000), own, strict=False)]:
+                    yield _in_arrow(names, chunk)
+                continue
+            parts = [(r[0], r[1], r[5]) for r in own]
+            repeated = earlier_strings(sharing(parts, length), length)
+            if repeated:
+                yield _in_arrow(names, [(*run, None, None) for run in runs([(d, i, i) for d, i in repeated], length)])
+            if part:
+                settled = set(repeated)
+                for doc, start, text in parts:
+                    left = [i for i in range(len(text) - length + 1) if (doc, start + i) not in settled]
+                    strings = np.array([xxh64_intdigest(text[i : i + length]) for i in left], np.uint64).view(np.int64).tolist()
+                    yield _in_arrow(names, [(doc, start + i, start + i + length, key, h) for i, h in zip(left, strings, strict=True)])
 
     spread = F.coalesce("anchor", F.xxhash64("doc_id", "start"))  # runs that are settled go anywhere
-    covered = pieces.repartition(spread).sortWithinPartitions("anchor").mapInArrow(settle, "doc_id long, start long, end long")
+    settled = pieces.repartition(spread, "block").sortWithinPartitions("anchor", "block").mapInArrow(settle, "doc_id long, start long, end long, anchor long, string long")
+    equal = Window.partitionBy("anchor", F.coalesce("string", F.xxhash64("doc_id", "start"))).orderBy("doc_id", "start")
+    covered = settled.withColumn("earliest", F.first(F.struct("doc_id", "start")).over(equal)).filter(F.col("string").isNull() | (F.col("earliest") != F.struct("doc_id", "start")))
     gone = covered.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("gone"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -97,10 +97,8 @@ def test_copies_within_a_task_leave_the_first_context():
     assert anchor[~copy].tolist() == [7, 8, 7, 7] and len({*anchor[copy].tolist()}) == 2 and whole[~copy].tolist() == [70, 80, 70, 71]
 
 
-def test_repeats_equal_a_scan_of_all_strings(spark):
-    pick = random.Random(4)
-    parts = [prose(i, 60)[:250] for i in range(5)]
-    texts = [*ODD, *("".join(pick.choice(parts)[pick.randrange(30) : pick.randrange(90, 250)] for _ in range(pick.randrange(5))) for _ in range(60))]
+def scanned(texts) -> dict:
+    """What remains of each text without strings of 100 bytes seen before, found by going through all of them."""
     seen, expected = set(), {}
     for i, text in enumerate(texts):
         own = (text or "").encode()
@@ -110,8 +108,26 @@ def test_repeats_equal_a_scan_of_all_strings(spark):
                 gone[p : p + 100] = b"\1" * 100
             seen.add(own[p : p + 100])
         expected[i] = (len(own), sum(gone), len(re.findall(b"\1+", gone)), bytes(b for b, g in zip(own, gone, strict=True) if not g))
+    return expected
+
+
+def test_repeats_equal_a_scan_of_all_strings(spark):
+    pick = random.Random(4)
+    parts = [prose(i, 60)[:250] for i in range(5)]
+    texts = [*ODD, *("".join(pick.choice(parts)[pick.randrange(30) : pick.randrange(90, 250)] for _ in range(pick.randrange(5))) for _ in range(60))]
     got = repeats.remove_repeats(corpus(spark, texts)).collect()
-    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got} == expected
+    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got} == scanned(texts)
+
+
+def test_a_phrase_in_many_sentences_is_settled_in_blocks(spark):
+    phrase, pick = prose(30, 60)[:70], random.Random(5)
+    before, after = ([prose(i, 30)[:60] for i in range(n, n + 12)] for n in (40, 60))
+    texts = [pick.choice(before)[pick.randrange(9) :] + phrase + pick.choice(after)[: pick.randrange(40, 60)] for _ in range(200)]
+    docs = corpus(spark, texts)
+    crowded = repeats.crowded_anchors(docs.selectExpr("doc_id", "CAST(text AS binary) AS text"), block=5)
+    assert max(crowded.values()) > 5
+    got = repeats.remove_repeats(docs, block=5).collect()
+    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got} == scanned(texts)
 
 
 def test_repeated_rows_and_missing_ids_lose_nothing(spark):
