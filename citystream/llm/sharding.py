@@ -9,11 +9,15 @@ other documents.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
 from citystream.llm.common import corpus_table
+from citystream.session import scratch_path
 
 #: Slots of the table, a prime; this is also the bound on what is broadcast.
 TABLE_SIZE = 65_537
@@ -52,13 +56,30 @@ def assign_shards(docs: DataFrame, shards: list[str], key_col: str = "doc_id", s
 
 
 def write_shards(docs: DataFrame, path: str, shards: list[str], files_per_shard: int = 8, key_col: str = "doc_id") -> None:
-    """Write one folder per shard under ``path``, each in up to ``files_per_shard`` files of even size."""
-    placed = assign_shards(docs, shards, key_col).drop("slot")
-    file = F.pmod(F.xxhash64(key_col, F.lit("file")), F.lit(files_per_shard))
-    placed.repartition(F.col("shard"), file).write.partitionBy("shard").parquet(path)
+    """Write one folder per shard under ``path``, each in up to ``files_per_shard`` files of about even size.
+
+    Spark may join small files.  The files hold all columns and the slot.  A row's file depends on the whole row
+    and its position, so rows with equal keys, repeated rows included, spread over
+    all files of their shard.
+    """
+    placed = assign_shards(docs, shards, key_col)
+    hashed = [c for c, kind in placed.dtypes if "map<" not in kind and "variant" not in kind]
+    # positions in sorted order, so that a task that runs again deals its rows out as before
+    placed = placed.withColumn("__row", F.xxhash64(*hashed)).sortWithinPartitions("__row").withColumn("__at", F.monotonically_increasing_id())
+    file = F.pmod(F.xxhash64("__row", "__at"), F.lit(files_per_shard))
+    dealt = placed.withColumn("__file", file).drop("__row", "__at").repartition("shard", "__file")
+    dealt.drop("__file").write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that :func:`write_shards` wrote from rows of ``schema``, with ``slot`` and ``shard``."""
+    own = [f for f in schema.fields if f.name not in ("slot", "shard")]
+    return spark.read.schema(StructType(own).add("slot", "integer").add("shard", "string")).parquet(path)
 
 
 def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 64) -> DataFrame:
-    """The shard of every document: doc_id, slot, shard."""
-    docs = corpus_table(spark, data_dir, "documents").select("doc_id")
-    return assign_shards(docs, [f"shard-{i:05d}" for i in range(n_shards)])
+    """All documents with their slot and shard, read from the shards written to the shared checkpoint folder."""
+    docs = corpus_table(spark, data_dir, "documents")
+    path = scratch_path(spark, f"shards-{uuid4()}")
+    write_shards(docs, path, [f"shard-{i:05d}" for i in range(n_shards)])
+    return read_shards(spark, path, docs.schema)

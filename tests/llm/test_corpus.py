@@ -240,3 +240,34 @@ def test_shards_share_the_table_and_move_little():
 def test_every_row_gets_a_shard(spark):
     rows = sharding.assign_shards(corpus(spark, [*ODD, *ODD]).union(corpus(spark, ODD)), ["a", "b"]).collect()
     assert len(rows) == 3 * len(ODD) and len({(r["doc_id"], r["shard"]) for r in rows}) == 2 * len(ODD)
+
+
+def test_shards_hold_whole_rows_in_even_files(spark, tmp_path):
+    """Rows without a key, half of them copies of one row, all belong to one shard."""
+    keyless = [*(f"text {i}" for i in range(1000)), *["copy"] * 1000]
+    docs = corpus(spark, keyless).selectExpr("CAST(NULL AS long) AS doc_id", "text", "item").union(corpus(spark, ODD).select("doc_id", "text", "item"))
+    many = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "64"}  # small files aren't joined
+    usual = {k: spark.conf.get(k) for k in many}
+    try:
+        for k, v in many.items():
+            spark.conf.set(k, v)
+        sharding.write_shards(docs, f"{tmp_path}/out", ["1", "2"], files_per_shard=4)
+    finally:
+        for k, v in usual.items():
+            spark.conf.set(k, v)
+    rows = sharding.read_shards(spark, f"{tmp_path}/out", docs.schema)
+    assert sorted(map(repr, rows.select(docs.columns).collect())) == sorted(map(repr, docs.collect()))
+    placed = sharding.assign_shards(docs, ["1", "2"]).select(rows.columns)
+    assert sorted(map(repr, rows.collect())) == sorted(map(repr, placed.collect()))
+    sizes = [r["count"] for r in rows.filter("doc_id IS NULL").groupBy("_metadata.file_path").count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 1.5 * min(sizes)
+    sharding.write_shards(docs.limit(0), f"{tmp_path}/none", ["1"])
+    assert sharding.read_shards(spark, f"{tmp_path}/none", docs.schema).count() == 0
+
+
+def test_the_document_job_returns_whole_documents(spark, tmp_path):
+    docs = corpus(spark, ODD)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sharding.document_shards(spark, str(tmp_path))
+    assert rows.columns == [*docs.columns, "slot", "shard"]
+    assert sorted(map(repr, rows.select(docs.columns).collect())) == sorted(map(repr, docs.collect()))
