@@ -5,7 +5,8 @@ length.  A window that is similar to an item shares most of its shingles, so win
 are laid where a document has a shingle of some item, aligned with it.  Each window
 and each item gets a SimHash fingerprint.  With at most r differing bits, two
 fingerprints agree in one of r + 1 blocks, so an equi-join on the blocks meets every
-pair within that radius; the exact similarity of their shingles then decides.
+pair within that radius; the exact similarity of their shingles then decides.  Items
+shorter than a shingle are looked up as they are among all runs of as many words.
 """
 
 from __future__ import annotations
@@ -35,10 +36,10 @@ def shingles(hashes: str, size: int = SHINGLE_WORDS) -> Column:
     return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(size)]))
 
 
-def with_shingles(rows: DataFrame, text: str) -> DataFrame:
+def with_shingles(rows: DataFrame, text: str, size: int = SHINGLE_WORDS) -> DataFrame:
     """``rows`` plus ``words`` and ``shingles`` of the column ``text``."""
     hashed = rows.withColumn("words", words(text)).withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-    return hashed.withColumn("shingles", shingles("hashes")).drop("hashes")
+    return hashed.withColumn("shingles", shingles("hashes", size)).drop("hashes")
 
 
 def simhash(values: str) -> Column:
@@ -73,15 +74,19 @@ def find_leaks(
     """(doc_id, item_id, similarity, start_word, n_words) for each item that a document holds.
 
     Similarity is that of 5-word shingles, weighted by how often each occurs: shared
-    over all.  The row tells of the best window, the first of equals.  Items without
+    over all.  The row tells of the best window, the first of equals.  Items of fewer
+    words are found where all their words stand in a row.  Items without
     words are passed over, as are null texts.  Documents without an id appear under
     the negative key of :func:`citystream.llm.common.row_key`; repeated rows count once.
     """
     items = with_shingles(benchmark.select("item_id", F.col("text").alias("item")).filter(F.col("item").rlike(r"[^\x20\x09-\x0D]")), "item")
     items = items.select("item_id", F.size("words").alias("n_words"), "shingles")
+    short = items.filter(F.col("n_words") < SHINGLE_WORDS).select("item_id", "n_words", F.get("shingles", F.lit(0)).alias("shingle"))
+    items = items.filter(F.col("n_words") >= SHINGLE_WORDS)
     marks = items.select(F.posexplode("shingles").alias("at", "shingle"), "n_words").distinct()
     parts = max(1, -(-marks.count() // broadcast_rows))
-    texts = with_shingles(docs.select(row_key().alias("doc_id"), "text"), "text").select("doc_id", "words", F.posexplode_outer("shingles").alias("place", "shingle"))
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    texts = with_shingles(keyed, "text").select("doc_id", "words", F.posexplode_outer("shingles").alias("place", "shingle"))
 
     def windows(part: int) -> DataFrame:
         own = marks.filter(F.pmod(F.xxhash64("shingle"), F.lit(parts)) == part)
@@ -100,6 +105,18 @@ def find_leaks(
     )
     shared = F.size(F.array_intersect("shingles", "item_shingles"))
     exact = near.withColumn("similarity", shared / (F.size("shingles") + F.size("item_shingles") - shared)).filter(F.col("similarity") >= similarity)
+    exact = exact.select("doc_id", "item_id", "similarity", "start_word", "n_words")
+
+    def lookup(size: int, part: int, parts: int) -> DataFrame:
+        """Where the items of ``size`` words stand, of those in one of ``parts`` parts."""
+        own = short.filter((F.col("n_words") == size) & (F.pmod(F.xxhash64("shingle"), F.lit(parts)) == part))
+        every = with_shingles(keyed, "text", size).filter(F.size("words") >= size).select("doc_id", F.posexplode_outer("shingles").alias("start_word", "shingle"))
+        first = every.join(F.broadcast(own.select("shingle").distinct()), "shingle").groupBy("doc_id", "shingle").agg(F.min("start_word").alias("start_word"))
+        return first.join(own, "shingle").select("doc_id", "item_id", F.lit(1.0).alias("similarity"), "start_word", "n_words")
+
+    for size, n in short.groupBy("n_words").agg(F.count_distinct("shingle")).collect():
+        parts_of_size = -(-n // broadcast_rows)
+        exact = reduce(DataFrame.union, [lookup(size, i, parts_of_size) for i in range(parts_of_size)], exact)
     best = F.max(F.struct("similarity", (-F.col("start_word")).alias("back"), "n_words")).alias("best")
     return exact.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.similarity", (-F.col("best.back")).alias("start_word"), "best.n_words")
 

@@ -178,6 +178,15 @@ def test_leaks(spark):
         assert got == {(12, 7): (1.0, 30), (13, 7): (1.0, 0), (15, 7): (round(35 / 37, 3), 0)}
 
 
+def test_leaks_of_a_few_words(spark):
+    texts = [*ODD, "one two three four five one six two three", "Six", "five one"]
+    benchmark = spark.createDataFrame([(1, "two THREE"), (2, "six"), (3, "three four five one"), (4, "five one two"), (5, "Two words"), (6, "six")], "item_id long, text string")
+    for at_once in (1_000, 1):
+        rows = leaks.find_leaks(corpus(spark, texts), benchmark, broadcast_rows=at_once).collect()
+        got = sorted((r["doc_id"], r["item_id"], r["similarity"], r["start_word"], r["n_words"]) for r in rows)
+        assert got == [(4, 5, 1.0, 0, 2), (12, 1, 1.0, 1, 2), (12, 2, 1.0, 6, 1), (12, 3, 1.0, 2, 4), (12, 6, 1.0, 6, 1), (13, 2, 1.0, 0, 1), (13, 6, 1.0, 0, 1)]
+
+
 def test_url_rules(spark):
     pages = [
         (1, None, ("", "", None)), (2, "no scheme", ("", "", None)), (3, "HTTP://WWW.Example.com/en/a?b#c", ("www.example.com", "/en/a", "www.example.com/en/")),
