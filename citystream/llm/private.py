@@ -113,17 +113,45 @@ def _format(c: Column) -> list[Column]:
     ]
 
 
+def _blanked() -> Column:
+    """The text with spaces in place of its exact spans."""
+
+    def step(state: Column, s: Column) -> Column:
+        kept = F.substring(F.col("text"), state["at"] + 1, s["start"] - state["at"])
+        blank = F.repeat(F.lit(" "), s["end"] - F.greatest(s["start"], state["at"]))
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], kept, blank).alias("out"))
+
+    spans = F.array_sort(F.concat(*[F.transform(k, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))) for k in PATTERNS]))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    return F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
+
+
 def with_candidates(rows: DataFrame) -> DataFrame:
-    """``rows`` with exact spans plus ``candidates``: (start, end, exact, credential, format)."""
-    found = _find(rows, GENERATORS)
+    """``rows`` with exact spans plus ``candidates``: (start, end, exact, credential, format).
+
+    Where a candidate reaches beyond an exact span, the text is searched again without
+    its exact spans, so that what remains of the candidate is one of its own.
+    """
+    whole = {k: f"{k}_whole" for k in GENERATORS}
+    found = _find(rows, GENERATORS).withColumnsRenamed(whole)
+
+    def beyond(c: Column) -> Column:
+        return reduce(lambda a, b: a | b, [F.exists(k, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]) & ((c["start"] < s["start"]) | (s["end"] < c["end"]))) for k in PATTERNS])
+
+    cut = reduce(lambda a, b: a | b, [F.exists(k, beyond) for k in whole.values()])
+    found = found.select("*", F.col("text").alias("text_whole")).withColumn("text", F.when(cut, _blanked()).otherwise(""))
+    found = _find(found, GENERATORS).withColumn("text", F.col("text_whole"))
 
     def describe(c: Column, generator: int) -> Column:
         covered = reduce(lambda a, b: a | b, [F.exists(k, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])) for k in PATTERNS])
         numbers = F.array(F.lit(generator), *[F.coalesce(x.cast("int"), F.lit(0)) for x in _format(c)])
         return F.struct(c["start"].alias("start"), c["end"].alias("end"), covered.alias("exact"), c["found"].rlike(CREDENTIAL).alias("credential"), numbers.alias("format"))
 
-    every = [F.transform(k, _with(describe, i)) for i, k in enumerate(GENERATORS)]
-    return found.withColumn("candidates", F.concat(*every)).drop(*GENERATORS)
+    def is_new(c: Column, known: str) -> Column:
+        return ~F.exists(known, lambda s: (s["start"] == c["start"]) & (s["end"] == c["end"]))
+
+    every = [F.transform(F.concat(whole[k], F.filter(k, _with(is_new, whole[k]))), _with(describe, i)) for i, k in enumerate(GENERATORS)]
+    return found.withColumn("candidates", F.concat(*every)).drop(*GENERATORS, *whole.values(), "text_whole")
 
 
 @dataclass

@@ -168,6 +168,15 @@ def test_redaction_keeps_the_rest(spark):
     assert [r["text"] for r in rows] == ["to [EMAIL], [PHONE] end", None, "none"] and rows[0]["item"] == "column"
 
 
+def test_a_secret_that_runs_into_an_address_is_redacted_whole(spark):
+    # secrets and addresses made up for the test
+    texts = [f"secret=ab{i}cd34/ef@host.io" if i % 2 else f"in {i} we met 12 people" for i in range(10, 90)]
+    rows = private.with_candidates(private.with_exact_spans(corpus(spark, texts[1:2]))).collect()
+    assert [(c["start"], c["end"], c["exact"], c["credential"]) for c in rows[0]["candidates"]] == [(0, 26, True, True), (0, 16, False, True)]
+    got = {r["text"] for r in private.redact(corpus(spark, texts)).collect()}
+    assert got == {"[PRIVATE][EMAIL]", *texts[::2]}
+
+
 def test_leaks(spark):
     item = prose(11, 40)
     words = item.split()
