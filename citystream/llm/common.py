@@ -27,6 +27,22 @@ def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
     return F.coalesce(F.col(id_col).cast("long"), -F.abs(F.xxhash64(text_col).bitwiseAND(F.lit(2**62 - 1))) - 1)
 
 
+def frequent_part(counted: DataFrame, most: int, n: str = "n") -> tuple[DataFrame, DataFrame]:
+    """Split a table of keys and their counts ``n`` into (frequent, rest), for joins that a hot key would crowd.
+
+    The frequent part has at most ``most`` rows, so it can be broadcast.  Over
+    ``most`` keys occur at least half as often as the most frequent of the rest,
+    so no key of the rest has more than 2 / ``most`` of all occurrences.
+    """
+    level = F.length(F.bin(n)).alias("level")  # counts of up to 1, 3, 7, ...
+    levels = dict(counted.groupBy(level).count().collect())
+    lowest, rows = 65, 0
+    while levels and rows + levels.get(lowest - 1, 0) <= most and lowest > 1:
+        lowest -= 1
+        rows += levels.get(lowest, 0)
+    return counted.filter(F.length(F.bin(n)) >= lowest), counted.filter(F.length(F.bin(n)) < lowest)
+
+
 def map_texts(
     docs: DataFrame, function: Callable[[list, list], dict[str, list]], schema: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -48,4 +64,4 @@ def map_texts(
     return texts.mapInArrow(run, target)
 
 
-_ARROW = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(), "array<double>": pa.list_(pa.float64())}
+_ARROW = {"array<bigint>": pa.list_(pa.int64()), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(), "array<double>": pa.list_(pa.float64())}

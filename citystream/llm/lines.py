@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citystream.llm.common import corpus_table, row_key
+from citystream.llm.common import corpus_table, frequent_part, row_key
 from citystream.llm.urls import LOWER, UPPER
 from citystream.session import materialize
 
 MIN_CHARS, MIN_DOCUMENTS = 40, 5
-#: The most frequent lines are broadcast, fewer than this many; each of the others is in too few documents to crowd a task.
+#: The most frequent lines are broadcast, at most this many.
 FREQUENT_LINES = 50_000
 
 #: What :func:`document_lines` returns, for DuckDB over a view ``documents`` (unique ids).
@@ -77,9 +77,8 @@ def drop_common_lines(
 
     counted = lines.groupBy("h1", "h2").agg(F.count_distinct("document").alias("n"), F.max("document").alias("keeper"))
     common = materialize(counted.filter(F.col("n") >= min_documents))
-    total = common.agg(F.sum("n")).first()[0] or 0
-    frequent = F.col("n") * frequent_lines > total  # true of fewer than frequent_lines lines, as their n add up to total
-    found = lines.join(F.broadcast(common.filter(frequent)), ["h1", "h2"]).unionByName(lines.join(common.filter(~frequent), ["h1", "h2"]))
+    frequent, rest = frequent_part(common, frequent_lines)
+    found = lines.join(F.broadcast(frequent), ["h1", "h2"]).unionByName(lines.join(rest, ["h1", "h2"]))
     gone = found.filter("document <> keeper").groupBy("document", "version").agg(F.collect_set("place").alias("gone"))
 
     marked = rows.join(gone, ["document", "version"], "left")
