@@ -30,7 +30,7 @@ from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from citystream.llm.common import corpus_table, frequent_part, map_texts
-from citystream.llm.tokens import REMEMBERED_LENGTH, tokenizer_file
+from citystream.llm.tokens import REMEMBERED_LENGTH, byte_values, tokenizer_file
 from citystream.session import scratch_path
 
 #: The split pattern of byte-level vocabularies.
@@ -45,13 +45,6 @@ SPACE = re.compile(r" (?<=\S )(?=\S)")
 COLUMNS = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<bigint>, links array<bigint>"
 
 
-def byte_values() -> dict[str, int]:
-    """Byte of each character that byte-level vocabularies write: printable ones stand for themselves, others follow from U+0100."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = sorted({*range(256)} - {*shown})
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 def shared_end(a: list[int], b: list[int], a0: int, a1: int, b0: int, b1: int) -> tuple[int, int] | None:
     """Where to cut the tokens a0 to a1 and b0 to b1 (by their ends ``a`` and ``b``), as near the middle of the first as can be."""
     middle = (a0 + a1 - 1) // 2

@@ -9,18 +9,21 @@ round, until one group is left or a round saves nothing.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from citystream.llm.common import corpus_table, map_texts
-from citystream.llm.tokens import REMEMBERED, REMEMBERED_LENGTH, tokenizer_file
+from citystream.llm.tokens import REMEMBERED, REMEMBERED_LENGTH, byte_values, tokenizer_file
 from citystream.session import materialize
 
 #: Items per packing task, which bounds its memory; groups that meet in one later group.
@@ -30,13 +33,33 @@ NEARLY_FULL = 0.004
 
 
 class Encoder:
-    """Token ids as little-endian 32-bit bytes, remembered per piece between white space."""
+    """Token ids as little-endian 32-bit bytes, remembered per piece between white space.
+
+    ``library`` defines them.  Pieces of Latin letters, ASCII digits and signs, nearly
+    all of most corpora, go through a faster library with the same merges, all new
+    ones of a batch at once: a NUL stands for the end of a word, a line break for that
+    of a piece.
+    """
+
+    #: ASCII without space and control characters, and the Latin-1 letters: equal under all normal forms.
+    PLAIN = re.compile(r"[!-~À-ÿ]+")
+    #: The words of such pieces, in lower case.
+    WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|[0-9]|(?:[^\w\n]|_)+")
 
     def __init__(self, definition: str):
         self.library = Tokenizer.from_str(definition)
         added = [t.content.encode() for t in self.library.get_added_tokens_decoder().values()]
         self.special = re.compile(b"(" + b"|".join(map(re.escape, added)) + b")") if added else None
         self.known: dict[bytes, bytes] = {}
+        model, byte = json.loads(definition)["model"], byte_values()
+        end, vocab = model["end_of_word_suffix"], model["vocab"]
+        made = [vocab["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+        first = min(made)  # all single symbols come before, those at word ends included, so these join first
+        if not end or made != [*range(first, first + len(made))] or any(i >= first for t, i in vocab.items() if len(t.removesuffix(end)) == 1):
+            raise ValueError("not a BPE with word ends whose ids follow its merges")
+        ranks = {bytes(map(byte.__getitem__, t.removesuffix(end))) + b"\0" * t.endswith(end): i for t, i in vocab.items()}
+        self.fast = Encoding("words", pat_str=r"\n|[^\n\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        self.line = ranks[b"\n"]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of whole texts.  Words never span white space, so each chunk is encoded once."""
@@ -45,14 +68,28 @@ class Encoder:
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {}
             new = [*{c for own in chunks for c in own}]
-        fresh = self.library.encode_batch_fast([c.decode() for c in new], add_special_tokens=False)
-        self.known.update(zip(new, (b"".join(i.to_bytes(4, "little") for i in e.ids) for e in fresh), strict=True))
+        self.known.update(self.encode_chunks(new))
         ids = [b"".join(map(self.known.__getitem__, own)) for own in chunks]
         for c in new:
             if len(c) > REMEMBERED_LENGTH:
                 del self.known[c]
         return ids
 
+    def encode_chunks(self, chunks: list[bytes]) -> dict[bytes, bytes]:
+        plain, other = [], []
+        for c in chunks:
+            text = c.decode()
+            (plain if self.PLAIN.fullmatch(text) and not (self.special and self.special.fullmatch(c)) else other).append((c, text))
+        encoded = self.library.encode_batch_fast([text for _, text in other], add_special_tokens=False)
+        out = {c: np.array(e.ids, "<u4").tobytes() for (c, _), e in zip(other, encoded, strict=True)}
+        if plain:
+            lines = "\n".join([text for _, text in plain]).lower()
+            ids = np.array(self.fast.encode_ordinary(self.WORD.sub("\\g<0>\0", lines)), "<u4")
+            ends = (4 * np.flatnonzero(ids == self.line)).tolist()
+            every = ids.tobytes()
+            out.update((c, every[a:b]) for (c, _), a, b in zip(plain, [0, *(e + 4 for e in ends)], [*ends, len(every)], strict=True))
+        return out
+
     def chunks(self, text: bytes) -> list[bytes]:
         if self.special and b"<" in text:
             return [c for part in self.special.split(text) for c in part.split()]

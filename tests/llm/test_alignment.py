@@ -23,7 +23,7 @@ def files() -> tuple[str, bytes]:
 
 def plain(texts, files) -> dict:
     """Groups by walking along both tokenisations of each text at once, and counts from all links."""
-    library, pieces, byte = Tokenizer.from_str(files[0]), SentencePieceProcessor(model_proto=files[1]), alignment.byte_values()
+    library, pieces, byte = Tokenizer.from_str(files[0]), SentencePieceProcessor(model_proto=files[1]), tokens.byte_values()
     library.encode_special_tokens = True
     own = []
     for text in texts:

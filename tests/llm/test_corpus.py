@@ -43,6 +43,16 @@ def test_token_counts_equal_the_library(spark, vocabulary):
     assert got == {i: (len((t or "").encode()), n, n > 2048) for i, (t, n) in enumerate(zip(texts, sizes, strict=True))}
 
 
+def test_encoder_equals_the_library(vocabulary):
+    """Made-up mixtures of rare signs, special strings and words of the vocabulary."""
+    library, encoder, pick = Tokenizer.from_str(vocabulary), packing.Encoder(vocabulary), random.Random(2)
+    signs = ["a", "B", "é", "É", "×", "'S", "'ll", "_", "1", "½", "²", "İ", "ß", "\x00", "\x85", "\xa0", " ", "\n", "<|endoftext|>", "<", "|", "e\u0301", "漢", "!?", "µ"]
+    words = [w.removesuffix("</w>") for w in library.get_vocab()]
+    texts = [*words, *("".join(pick.choice(signs) for _ in range(pick.randrange(12))) for _ in range(20_000))]
+    expected = [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+    assert encoder.encode([t.encode() for t in texts]) == expected
+
+
 def test_packing_is_an_exact_round_trip(spark, vocabulary):
     library, size = Tokenizer.from_str(vocabulary), 64
     texts = [*ODD, *(prose(i, i % 50) for i in range(300))]
