@@ -8,6 +8,8 @@ form the valid streams.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,18 @@ LON_RANGE = (73.0, 74.0)
 AQI_RANGE = (0.0, 500.0)
 
 
+@dataclass(frozen=True)
+class Limits:
+    """What validation lets through: AQI values and positions within these bounds, themselves included."""
+
+    aqi: tuple[float, float] = AQI_RANGE
+    lat: tuple[float, float] = LAT_RANGE
+    lon: tuple[float, float] = LON_RANGE
+
+
+LIMITS = Limits()
+
+
 def missing_metric() -> Column:
     """AQI or PM2.5 absent, null or non-numeric (PM10 and NO2 are not checked)."""
     return F.col("aqi").isNull() | F.col("pm25").isNull()
@@ -40,14 +54,14 @@ def outside_service_area(lat: tuple[float, float] = LAT_RANGE, lon: tuple[float,
     return ~(la.between(lat[0], lat[1]) & lo.between(lon[0], lon[1]))
 
 
-def air_failure_reason() -> Column:
+def air_failure_reason(limits: Limits = LIMITS) -> Column:
     """First failing rule of a decoded air reading, or null when it passes."""
-    return F.when(missing_metric(), F.lit(NULL_METRIC)).when(aqi_outside(), F.lit(OUT_OF_RANGE_AQI))
+    return F.when(missing_metric(), F.lit(NULL_METRIC)).when(aqi_outside(*limits.aqi), F.lit(OUT_OF_RANGE_AQI))
 
 
-def bus_failure_reason() -> Column:
+def bus_failure_reason(limits: Limits = LIMITS) -> Column:
     """The failing rule of a decoded bus report, or null when it passes."""
-    return F.when(outside_service_area(), F.lit(IMPOSSIBLE_GEO))
+    return F.when(outside_service_area(limits.lat, limits.lon), F.lit(IMPOSSIBLE_GEO))
 
 
 def invalid_json_records(parsed: DataFrame) -> DataFrame:
@@ -83,14 +97,14 @@ def geofence_violations(bus: DataFrame) -> DataFrame:
     )
 
 
-def valid_air_quality(air: DataFrame) -> DataFrame:
+def valid_air_quality(air: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     """Air readings with both metrics present and AQI in range."""
-    return air.where(~missing_metric() & ~aqi_outside())
+    return air.where(~missing_metric() & ~aqi_outside(*limits.aqi))
 
 
-def valid_bus_gps(bus: DataFrame) -> DataFrame:
+def valid_bus_gps(bus: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     """Bus positions inside the service area."""
-    return bus.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~outside_service_area())
+    return bus.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~outside_service_area(limits.lat, limits.lon))
 
 
 def sensor_faults(air: DataFrame) -> DataFrame:
@@ -101,20 +115,20 @@ def sensor_faults(air: DataFrame) -> DataFrame:
     )
 
 
-def dead_letters(parsed: DataFrame, clock: Column | None = None) -> DataFrame:
+def dead_letters(parsed: DataFrame, clock: Column | None = None, limits: Limits = LIMITS) -> DataFrame:
     """Dead-letter envelopes for parsed air and bus records that fail validation.
 
     Input: :func:`citystream.sources.decode.parse_records` rows of the air and bus
     feeds (they may be unioned; the topic selects the rules).  Output: failed_at,
     original_topic, partition, offset, error_reason, raw_payload, plus the
-    record's key and arrival_time for reporting.
+    record's key, value and arrival_time for reporting and repair.
     """
     air_topic = F.col("topic") == F.lit("air_quality")
     bus_topic = F.col("topic") == F.lit("bus_gps")
     reason = (
         F.when(~F.col("well_formed"), F.lit(INVALID_JSON))
-        .when(air_topic, air_failure_reason())
-        .when(bus_topic, bus_failure_reason())
+        .when(air_topic, air_failure_reason(limits))
+        .when(bus_topic, bus_failure_reason(limits))
     )
     return (
         parsed.withColumn("error_reason", reason)
@@ -127,6 +141,7 @@ def dead_letters(parsed: DataFrame, clock: Column | None = None) -> DataFrame:
             "error_reason",
             payload_text().alias("raw_payload"),
             "key",
+            "value",
             "arrival_time",
         )
     )

@@ -211,3 +211,28 @@ def junction_phase_durations(signals: DataFrame) -> DataFrame:
         F.avg(seconds).alias("avg_seconds"),
         F.max(seconds).alias("max_seconds"),
     )
+
+
+def zone_pollutant_correlation(air: DataFrame, agrees_from: float = 0.5) -> DataFrame:
+    """Per zone and day, how PM2.5, PM10 and NO2 move together, and the sensors that disagree with their zone.
+
+    A sensor disagrees when its PM2.5 and the zone's mean of the same hour correlate
+    below ``agrees_from`` over its day.  Undefined correlations (one reading, a constant
+    value) are null and no disagreement.  Input: valid readings.
+    """
+    known = air.where("sensor_id IS NOT NULL AND zone IS NOT NULL AND pm10 IS NOT NULL AND no2 IS NOT NULL AND event_time IS NOT NULL")
+    rows = known.withColumns({"day": F.to_date("event_time"), "hour": F.date_trunc("hour", "event_time")})
+
+    def correlation(a: str, b: str) -> Column:
+        # a constant column leaves rounding errors behind, so its spread is checked on the values
+        varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+        return F.when(varies, F.corr(a, b))
+
+    hourly = rows.groupBy("zone", "day", "hour").agg(F.avg("pm25").alias("zone_pm25"))
+    paired = rows.select("zone", "day", "hour", "sensor_id", "pm25").join(hourly, ["zone", "day", "hour"])
+    by_sensor = paired.groupBy("zone", "day", "sensor_id").agg(correlation("pm25", "zone_pm25").alias("own"))
+    differing = F.sort_array(F.collect_list(F.when(F.col("own") < agrees_from, F.col("sensor_id"))))
+    sensors = by_sensor.groupBy("zone", "day").agg(F.count(F.lit(1)).alias("sensors"), differing.alias("disagreeing_sensors"))
+    pairs = {f"corr_{a}_{b}": correlation(a, b).alias(f"corr_{a}_{b}") for a, b in (("pm25", "pm10"), ("pm25", "no2"), ("pm10", "no2"))}
+    zones = rows.groupBy("zone", "day").agg(F.count(F.lit(1)).alias("readings"), *pairs.values())
+    return zones.join(sensors, ["zone", "day"]).select("zone", "day", "readings", "sensors", *pairs, "disagreeing_sensors")

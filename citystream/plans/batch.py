@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citystream.operators import alerts, detect, enrich, models, monitoring, quality, reports, trips, windows
+from citystream.operators import alerts, detect, enrich, models, monitoring, quality, recovery, reports, trips, windows
 from citystream.operators.archive import read_partitioned, write_partitioned
 from citystream.plans.feeds import (
     AIR_QUALITY,
@@ -28,6 +28,7 @@ from citystream.plans.feeds import (
     records_all,
     subscription,
 )
+from citystream.schemas import AIR_NETWORK, SIGNAL_PHASES
 from citystream.session import configure, materialize, scratch_path
 from citystream.sources.decode import distinct_records
 from citystream.sources.raw import read_route_schedule, read_zone_profile
@@ -143,6 +144,11 @@ def dead_letter_router(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dead_letter_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dead letter, mended where it can be: what goes back to its feed and what stays in quarantine."""
+    return recovery.recover_dead_letters(_dead_letters(spark, data_dir)).drop("key", "arrival_time")
+
+
 def dlq_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead letters per source feed, arrival day and reason, with distinct record keys."""
     return quality.dlq_daily_summary(_dead_letters(spark, data_dir))
@@ -225,6 +231,12 @@ def enriched_gps(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.enriched_gps(bus, sched)
 
 
+def live_schedule_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bus reports with the schedule version that was in force when they arrived."""
+    bus = distinct_decoded(spark, data_dir, BUS_GPS, ["bus_id", "route_id", "arrival_time"])
+    return enrich.with_schedule_in_force(bus, read_route_schedule(spark, data_dir))
+
+
 def unmapped_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bus reports whose route has no schedule entry, the enrichment's fallback."""
     bus = distinct_decoded(spark, data_dir, BUS_GPS, ["bus_id", "route_id", "event_time"])
@@ -538,8 +550,13 @@ def route_headway_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def junction_phase_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each signal phase lasts between changes at each junction."""
-    signals = decoded(spark, data_dir, TRAFFIC_SIGNALS)
-    return reports.junction_phase_durations(signals)
+    return reports.junction_phase_durations(decoded(spark, data_dir, SIGNAL_PHASES))
+
+
+def zone_pollutant_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How pollutants move together per zone and day, and which sensors of the dense network disagree."""
+    air = distinct_decoded(spark, data_dir, AIR_NETWORK, ["sensor_id", "zone", "pm25", "pm10", "no2", "aqi", "event_time"])
+    return reports.zone_pollutant_correlation(quality.valid_air_quality(air))
 
 
 def zone_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:

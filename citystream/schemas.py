@@ -97,6 +97,11 @@ SMART_METERS = Feed(
     ),
 )
 
+# Captures of their own, not part of the live subscription: signal phases every few
+# seconds, and a denser network of air sensors.
+SIGNAL_PHASES = Feed("signal_phases", "signal_phases_raw", "junction_id", (("junction_id", "string"), ("signal_phase", "string")))
+AIR_NETWORK = Feed("air_network", "air_network_raw", "sensor_id", AIR_QUALITY.fields)
+
 FEEDS = {feed.name: feed for feed in (BUS_GPS, TRAFFIC_SIGNALS, AIR_QUALITY, SMART_METERS)}
 
 ZONE_PROFILE_SCHEMA = T.StructType(

@@ -9,6 +9,8 @@ from itertools import pairwise
 import pytest
 
 from citystream.plans import batch
+from citystream.plans.feeds import distinct_decoded
+from citystream.schemas import SIGNAL_PHASES
 
 
 def _trips(reports) -> list[list]:
@@ -79,7 +81,7 @@ def test_route_headway_gaps(spark, trips):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_junction_phase_durations(spark, data_root, scale):
-    rows = batch.traffic_signals_decoded(spark, f"{data_root}/{scale}").collect()
+    rows = distinct_decoded(spark, f"{data_root}/{scale}", SIGNAL_PHASES).collect()
     readings = defaultdict(dict)
     for r in sorted(rows, key=lambda r: (r.arrival_time, r.partition, r.offset)):
         if None not in (r.junction_id, r.signal_phase, r.event_time):
