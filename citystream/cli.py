@@ -16,6 +16,7 @@ import argparse
 import inspect
 
 from citystream.plans import batch
+from citystream.schemas import ROUTE_SCHEDULE_SCHEMA
 from citystream.session import get_session
 from citystream.streaming import jobs
 
@@ -51,17 +52,18 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("--master", default=None)
 
     s = sub.add_parser("stream", help="start a streaming job and wait for it")
-    s.add_argument("job", choices=sorted([*jobs.JOBS, "health_advisories", "enriched_gps"]))
+    s.add_argument("job", choices=sorted([*jobs.JOBS, "health_advisories", "enriched_gps", "live_schedule_enrichment"]))
     s.add_argument("--input", help="folder with one capture folder per topic table")
     s.add_argument("--kafka", help="Kafka bootstrap servers (instead of --input)")
     s.add_argument("--output", required=True)
     s.add_argument("--checkpoints", required=True, help="shared folder for checkpoints")
     s.add_argument("--zone-profile-csv", help="zone profile CSV (health_advisories)")
-    s.add_argument("--route-schedule", help="route schedule Parquet (enriched_gps)")
+    s.add_argument("--route-schedule", help="route schedule Parquet (enriched_gps), or the folder that its versions are written to (live_schedule_enrichment)")
     s.add_argument("--topic", action="append", default=[], help="feed=topic to read it from, repeatable")
     s.add_argument("--output-topic", action="append", default=[], help="built-in name=topic to write, repeatable")
     s.add_argument("--starting-offsets", default=None, help="Kafka start; each job has its own default")
     s.add_argument("--trigger", default=None, help="processing-time trigger, e.g. '10 seconds'")
+    s.add_argument("--query-trigger", action="append", default=[], help="query=interval for one query of the job, repeatable")
     s.add_argument("--available-now", action="store_true", help="process what is there, then stop")
     s.add_argument("--threshold", action="append", default=[], help="name=value, repeatable")
     s.add_argument("--sink-profile", choices=["durable", "throughput"], default="durable")
@@ -82,6 +84,7 @@ def main(argv: list[str] | None = None) -> None:
         output_topics=_names(args.output_topic),
         starting_offsets=args.starting_offsets,
         trigger=args.trigger,
+        triggers=_names(args.query_trigger),
         available_now=args.available_now,
         thresholds=_thresholds(args.threshold),
         sink_profile=args.sink_profile,
@@ -90,6 +93,9 @@ def main(argv: list[str] | None = None) -> None:
         queries = jobs.health_advisories(spark, settings, args.zone_profile_csv)
     elif args.job == "enriched_gps":
         queries = jobs.enriched_gps(spark, settings, spark.read.parquet(args.route_schedule))
+    elif args.job == "live_schedule_enrichment":
+        versions = spark.readStream.schema(ROUTE_SCHEDULE_SCHEMA).parquet(args.route_schedule)
+        queries = jobs.live_schedule_enrichment(spark, settings, versions)
     else:
         queries = jobs.JOBS[args.job](spark, settings)
     # The queries of a job run independently; stop when any of them stops, so a

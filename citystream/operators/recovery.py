@@ -20,15 +20,15 @@ def recover_dead_letters(letters: DataFrame, limits: Limits = LIMITS) -> DataFra
     """Each dead letter with ``recovered``, ``repair`` (what was mended) and ``repaired_payload``.
 
     Input: :func:`citystream.operators.quality.dead_letters`.  Both last columns are
-    null for a letter that stays dead.  Its key and arrival_time are kept.
+    null for a letter that stays dead.  Its key, value and arrival_time are kept.
     """
-    keep = [*LETTER_COLUMNS, "key", "arrival_time"]
+    keep = [*LETTER_COLUMNS, "key", "arrival_time", F.col("value").alias("original")]
     broken = F.col("error_reason") == INVALID_JSON
     text = F.col("value").cast("string")
     requoted = F.replace(F.replace(text, F.lit("'"), F.lit('"')), F.lit("None"), F.lit("null"))
     readable = F.coalesce(F.call_function("is_valid_utf8", F.col("value")), F.lit(False))
     mended = F.when(~broken, text).when(readable, requoted)
-    parsed = payload_object(letters.withColumn("value", mended.cast("binary")), [*keep, "value"])
+    parsed = payload_object(letters.select(*keep, mended.cast("binary").alias("value")), [*LETTER_COLUMNS, "key", "arrival_time", "original", "value"])
 
     fields = {c: typed_field(F.col("__obj"), c, "number") for c in ("aqi", "pm25", "lat", "lon")}
     rows = parsed.withColumns(fields)
@@ -46,5 +46,5 @@ def recover_dead_letters(letters: DataFrame, limits: Limits = LIMITS) -> DataFra
     payload = F.when(exchanged, F.to_json(other)).otherwise(F.col("value").cast("string"))
     repair = F.concat_ws("+", F.when(broken, F.lit("QUOTES")), F.when(exchanged, F.lit("COORDINATES")))
     return rows.select(
-        *keep, recovered.alias("recovered"), F.when(recovered, repair).alias("repair"), F.when(recovered, payload).alias("repaired_payload")
+        *LETTER_COLUMNS, "key", "arrival_time", F.col("original").alias("value"), recovered.alias("recovered"), F.when(recovered, repair).alias("repair"), F.when(recovered, payload).alias("repaired_payload")
     )

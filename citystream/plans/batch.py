@@ -146,7 +146,7 @@ def dead_letter_router(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dead letter, mended where it can be: what goes back to its feed and what stays in quarantine."""
-    return recovery.recover_dead_letters(_dead_letters(spark, data_dir)).drop("key", "arrival_time")
+    return recovery.recover_dead_letters(_dead_letters(spark, data_dir)).drop("key", "value", "arrival_time")
 
 
 def dlq_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,3 +114,4 @@ ZONE_PROFILE_SCHEMA = T.StructType(
 )
 
 ROUTE_SCHEDULE_COLUMNS = ["route_id", "route_name", "scheduled_arrival_time", "terminal", "updated_at"]
+ROUTE_SCHEDULE_SCHEMA = "route_id string, route_name string, scheduled_arrival_time string, terminal string, updated_at timestamp"

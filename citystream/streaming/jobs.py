@@ -13,19 +13,27 @@ or Parquet folders, or Kafka topics when ``kafka_servers`` is set.
 from __future__ import annotations
 
 import os
+import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from citystream.operators import alerts, detect, enrich, quality, windows
+from citystream.operators import alerts, detect, enrich, quality, recovery, windows
+from citystream.operators.archive import folder_names
 from citystream.schemas import AIR_QUALITY, BUS_GPS, FEEDS, SMART_METERS, TRAFFIC_SIGNALS, Feed
 from citystream.session import configure_streaming as configure
 from citystream.sources.decode import decode_feed, parse_records
 from citystream.sources.raw import kafka_stream, raw_stream
 from citystream.streaming.copies import once_within
 from citystream.streaming.detectors import bunching_stream, wait_streaks_stream
+from citystream.streaming.latency import record_latency
+from citystream.streaming.schedule import with_live_schedule
+
+#: Captures hold records that arrived up to eight hours late; a live topic's come within seconds or minutes.
+CAPTURE_LATENESS_S = 12 * 3600
 
 
 @dataclass
@@ -33,7 +41,8 @@ class Settings:
     """Where a job reads and writes, and its thresholds.
 
     ``topics`` names the input topic of each feed; ``output_topics`` renames the
-    topics that a job writes, by their built-in names.
+    topics that a job writes, by their built-in names.  ``triggers`` sets the trigger
+    of single queries, ``trigger`` that of all others.
     """
 
     output: str
@@ -44,6 +53,7 @@ class Settings:
     output_topics: dict[str, str] = field(default_factory=dict)
     starting_offsets: str | None = None
     trigger: str | None = None
+    triggers: dict[str, str] = field(default_factory=dict)
     available_now: bool = False
     max_files_per_trigger: int | None = None
     thresholds: dict[str, float] = field(default_factory=dict)
@@ -52,6 +62,17 @@ class Settings:
     def threshold(self, name: str, default: float) -> float:
         return float(self.thresholds.get(name, default))
 
+    def lateness(self, name: str, live: float, unit_s: int = 1) -> int:
+        """How long to wait for late records: ``live`` for a subscription, above the captures' lateness for a replay."""
+        return int(self.threshold(name, live if self.kafka_servers else CAPTURE_LATENESS_S / unit_s))
+
+    def limits(self) -> quality.Limits:
+        """The validation limits ``aqi_min``, ``aqi_max``, ``lat_min``, ``lat_max``, ``lon_min`` and ``lon_max``."""
+        usual = quality.LIMITS
+        return quality.Limits(
+            *[tuple(self.threshold(f"{name}_{end}", v) for end, v in zip(("min", "max"), getattr(usual, name), strict=True)) for name in ("aqi", "lat", "lon")]
+        )
+
 
 def _path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts]) if "://" in base else os.path.join(base, *parts)
@@ -82,12 +103,24 @@ def branch(records: DataFrame, feed: Feed) -> DataFrame:
     return decode_feed(records.where(F.col("topic") == feed.name), feed)
 
 
+def parse_together(records: DataFrame, feeds: list[Feed]) -> DataFrame:
+    """Records of several feeds parsed once, with the fields of all of them; those of another feed are null."""
+    fields = {name: kind for feed in feeds for name, kind in feed.fields}
+    return parse_records(records, Feed("", "", "", tuple(fields.items())))
+
+
+def of_feed(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The well-formed rows of one feed of :func:`parse_together`, as :func:`branch` gives them."""
+    columns = ["partition", "offset", "arrival_time", *feed.columns, "event_text", "event_time"]
+    return rows.where(F.col("well_formed") & (F.col("topic") == feed.name)).select(*columns)
+
+
 def _writer(df: DataFrame, settings: Settings, name: str, mode: str = "append"):
     w = df.writeStream.outputMode(mode).option("checkpointLocation", _path(settings.checkpoints, name)).queryName(name)
     if settings.available_now:
         w = w.trigger(availableNow=True)
-    elif settings.trigger:
-        w = w.trigger(processingTime=settings.trigger)
+    elif trigger := settings.triggers.get(name, settings.trigger):
+        w = w.trigger(processingTime=trigger)
     return w
 
 
@@ -160,6 +193,49 @@ def publish(
     return _writer(records, settings, name, mode).foreachBatch(write_batch).start()
 
 
+@dataclass(frozen=True)
+class Output:
+    """One feed of several that a query writes: ``rows`` picks and shapes its part of a micro-batch."""
+
+    name: str
+    rows: Callable[[DataFrame], DataFrame]
+    key: str | None = None
+    table: bool = False
+
+
+def fan_out(
+    df: DataFrame, settings: Settings, name: str, outputs: list[Output], after: Callable[[DataFrame, int, dict[str, float]], None] | None = None
+) -> StreamingQuery:
+    """Write several feeds from one query, which reads and parses its input once.
+
+    A feed gets JSON records in its topic, or in ``<output>/<feed>/query=<name>/batch=<id>``,
+    so several queries can write to one feed.  An output that is a ``table`` is written there as
+    Parquet.  A micro-batch that is repeated after a stop replaces its folders and
+    adds nothing; a broker may see its messages twice.  ``after`` is called with the
+    batch, its id and the seconds that each feed took to be written since the batch began.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        started, seconds = time.monotonic(), {}
+        batch.persist()
+        for out in outputs:
+            rows, topic = out.rows(batch), out.name.replace("/", ".")
+            target = _path(settings.output, out.name, f"query={name}", f"batch={batch_id}")
+            if out.table:
+                rows.write.mode("overwrite").parquet(target)
+            elif settings.kafka_servers:
+                writer = to_records(rows, out.key).write.format("kafka").option("kafka.bootstrap.servers", settings.kafka_servers)
+                writer.options(**SINK_PROFILES[settings.sink_profile]).option("topic", settings.output_topics.get(topic, topic)).save()
+            else:
+                to_records(rows, out.key).write.mode("overwrite").json(target)
+            seconds[out.name] = time.monotonic() - started
+        if after:
+            after(batch, batch_id, seconds)
+        batch.unpersist()
+
+    return _writer(df, settings, name).foreachBatch(write_batch).start()
+
+
 def without_copies(df: DataFrame, settings: Settings, keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Drop replayed copies of a record (same partition and offset), and nothing else.
 
@@ -178,17 +254,16 @@ def incident_engine(spark: SparkSession, settings: Settings) -> list[StreamingQu
     """AQI emergencies, gridlock and bus bunching as three queries into one incident feed.
 
     The two detectors wait ``signal_delay_s`` and ``bus_delay_s`` seconds of event
-    time for records that arrive out of order.  With delays above the feeds'
-    lateness the incidents equal those of the batch job; records that come later
-    still go to ``late_signals`` and ``late_buses``.
+    time for records that arrive out of order: by default 15 and 5 on live topics, and
+    12 hours on captures, whose incidents then equal those of the batch job.  Records
+    that come later still go to ``late_signals`` and ``late_buses``.
     """
     configure(spark)
     air = branch(subscribe(spark, settings, [AIR_QUALITY]), AIR_QUALITY)
     sig = branch(subscribe(spark, settings, [TRAFFIC_SIGNALS]), TRAFFIC_SIGNALS)
     bus = branch(subscribe(spark, settings, [BUS_GPS]), BUS_GPS)
     aqi = detect.aqi_emergency_incidents(without_copies(air, settings), settings.threshold("aqi_limit", 300))
-    signal_delay = int(settings.threshold("signal_delay_s", 15))
-    bus_delay = int(settings.threshold("bus_delay_s", 5))
+    signal_delay, bus_delay = settings.lateness("signal_delay_s", 15), settings.lateness("bus_delay_s", 5)
     streaks = wait_streaks_stream(sig, f"{signal_delay} seconds", int(settings.threshold("wait_s", 180)))
     grid = detect.gridlock_incidents(streaks, int(settings.threshold("cycles", 3)))
     bunch = bunching_stream(
@@ -226,10 +301,11 @@ def ward_energy(spark: SparkSession, settings: Settings, zone_size: str = "15 mi
     rows = without_copies(meters, settings).withWatermark("event_time", f"{delay} seconds")
     summary = windows.ward_energy_summary(rows, zone_size)
     live = publish(summary, settings, "ward_energy_summary", key="ward_id", mode="update")
+    folders = folder_names(["date", "ward_id"])  # the columns stay in the files as they are
     history = (
-        _writer(summary, settings, "ward_energy_history")
+        _writer(summary.withColumns(folders), settings, "ward_energy_history")
         .format("parquet")
-        .partitionBy("date", "ward_id")
+        .partitionBy(*folders)
         .start(_path(settings.output, "ward_energy_history"))
     )
     late = late_side_table(spark, meters, settings, "late_meter_readings", ["meter_id", "ward_id"], delay, zone_size)
@@ -294,42 +370,76 @@ def health_advisories(spark: SparkSession, settings: Settings, zone_profile_csv:
 def dead_letter_router(spark: SparkSession, settings: Settings) -> list[StreamingQuery]:
     """Dead letters for failing air and bus records; passing records forward as valid feeds."""
     configure(spark)
-    records = subscribe(spark, settings, [AIR_QUALITY, BUS_GPS])
-    parsed = None
-    for feed in (AIR_QUALITY, BUS_GPS):
-        p = parse_records(records.where(F.col("topic") == feed.name), feed)
-        p = p.select(
-            "topic", "key", "value", "partition", "offset", "arrival_time", "well_formed", "event_time",
-            *[F.col(c) if c in feed.columns else F.lit(None).cast("double").alias(c) for c in ("aqi", "pm25", "lat", "lon")],
+    parsed = parse_together(subscribe(spark, settings, [AIR_QUALITY, BUS_GPS]), [AIR_QUALITY, BUS_GPS])
+    limits = settings.limits()
+
+    def letters(batch: DataFrame) -> DataFrame:
+        return quality.dead_letters(batch, limits=limits).select(
+            "failed_at", "original_topic", "partition", "offset", "error_reason", "raw_payload"
         )
-        parsed = p if parsed is None else parsed.unionByName(p)
-    parsed = without_copies(parsed, settings, ("topic", "partition", "offset"))
-    letters = quality.dead_letters(parsed).select(
-        "failed_at", "original_topic", "partition", "offset", "error_reason", "raw_payload"
-    )
-    air = quality.valid_air_quality(without_copies(branch(records, AIR_QUALITY), settings))
-    bus = quality.valid_bus_gps(without_copies(branch(records, BUS_GPS), settings))
-    return [
-        publish(letters, settings, "dlq"),
-        publish(air, settings, "valid/air_quality"),
-        publish(bus, settings, "valid/bus_gps"),
+
+    outputs = [
+        Output("dlq", letters),
+        Output("valid/air_quality", lambda batch: quality.valid_air_quality(of_feed(batch, AIR_QUALITY), limits)),
+        Output("valid/bus_gps", lambda batch: quality.valid_bus_gps(of_feed(batch, BUS_GPS), limits)),
     ]
+    return [fan_out(without_copies(parsed, settings, ("topic", "partition", "offset")), settings, "dead_letter_router", outputs)]
+
+
+def dead_letter_recovery(spark: SparkSession, settings: Settings) -> list[StreamingQuery]:
+    """Mend dead letters and return them to the valid feed of their topic; the rest goes to ``quarantine``.
+
+    Reads the topics that the dead letters come from, since a letter's text no longer
+    tells invalid bytes from others.  Recovered records look like all others of their feed.
+    """
+    configure(spark)
+    feeds, limits = [AIR_QUALITY, BUS_GPS], settings.limits()
+    letters = quality.dead_letters(parse_together(subscribe(spark, settings, feeds), feeds), limits=limits)
+    recovered = recovery.recover_dead_letters(without_copies(letters, settings, ("original_topic", "partition", "offset")), limits)
+
+    def returned(feed: Feed) -> Callable[[DataFrame], DataFrame]:
+        value, when = F.col("repaired_payload").cast("binary").alias("value"), F.col("arrival_time").alias("timestamp")
+        return lambda batch: branch(
+            batch.where("recovered").select("key", value, F.col("original_topic").alias("topic"), "partition", "offset", when), feed
+        )
+
+    outputs = [Output(f"valid/{feed.name}", returned(feed)) for feed in feeds]
+    dead = Output("quarantine", lambda batch: batch.where("NOT recovered").select(*recovery.LETTER_COLUMNS, "key", "value", "arrival_time"), table=True)
+    return [fan_out(recovered, settings, "dead_letter_recovery", [*outputs, dead])]
+
+
+#: Seconds from device to output that each feed of the SLA processor is allowed.
+SLA_TARGETS = {"alerts.incidents": 120, "traffic_signals.control": 90, "dashboard.bus-locations": 60}
 
 
 def sla_processor(spark: SparkSession, settings: Settings) -> list[StreamingQuery]:
-    """Smog alerts, signal overrides and bus status from one subscription to three feeds."""
+    """Smog alerts, signal overrides and bus status from one subscription to three feeds.
+
+    Every micro-batch adds to the table ``sla_latency`` how long its messages took
+    (see :func:`citystream.streaming.latency.latency_report`).
+    """
     configure(spark)
-    records = subscribe(spark, settings, [AIR_QUALITY, TRAFFIC_SIGNALS, BUS_GPS])
-    smog = alerts.severe_smog_alerts(without_copies(branch(records, AIR_QUALITY), settings), settings.threshold("aqi_limit", 300))
-    green = alerts.force_green_actions(
-        without_copies(branch(records, TRAFFIC_SIGNALS), settings), int(settings.threshold("wait_s", 90))
+    feeds = [AIR_QUALITY, TRAFFIC_SIGNALS, BUS_GPS]
+    aqi_limit, wait = settings.threshold("aqi_limit", 300), int(settings.threshold("wait_s", 90))
+    smog, green, status = SLA_TARGETS
+    topic = F.col("topic")
+    message = (
+        F.when((topic == AIR_QUALITY.name) & (F.col("aqi") > aqi_limit), smog)
+        .when((topic == TRAFFIC_SIGNALS.name) & alerts.red_and_waiting(wait), green)
+        .when(topic == BUS_GPS.name, status)
     )
-    status = alerts.bus_status_feed(without_copies(branch(records, BUS_GPS), settings))
-    return [
-        publish(smog, settings, "alerts.incidents"),
-        publish(green, settings, "traffic_signals.control"),
-        publish(status, settings, "dashboard.bus-locations"),
+    rows = parse_together(subscribe(spark, settings, feeds), feeds).where("well_formed").drop("key", "value")
+    rows = rows.withColumn("output_topic", message).where("output_topic IS NOT NULL")
+
+    def record(batch: DataFrame, batch_id: int, seconds: dict[str, float]) -> None:
+        record_latency(batch, seconds, SLA_TARGETS, _path(settings.output, "sla_latency", f"batch={batch_id}"))
+
+    outputs = [
+        Output(smog, lambda batch: alerts.severe_smog_alerts(of_feed(batch, AIR_QUALITY), aqi_limit)),
+        Output(green, lambda batch: alerts.force_green_actions(of_feed(batch, TRAFFIC_SIGNALS), wait)),
+        Output(status, lambda batch: alerts.bus_status_feed(of_feed(batch, BUS_GPS))),
     ]
+    return [fan_out(without_copies(rows, settings, ("topic", "partition", "offset")), settings, "sla_processor", outputs, record)]
 
 
 def adaptive_signal_processor(spark: SparkSession, settings: Settings) -> list[StreamingQuery]:
@@ -352,8 +462,8 @@ def adaptive_signal_processor(spark: SparkSession, settings: Settings) -> list[S
 def priority_signal_monitor(spark: SparkSession, settings: Settings) -> list[StreamingQuery]:
     """The high-priority red-phase rule and a slow analytics reader as separate queries.
 
-    Each has its own checkpoint and trigger, so the analytics reader's progress
-    never delays the priority path.  The priority path starts from the latest
+    Each has its own checkpoint, and its own trigger if ``settings.triggers`` names it,
+    so the analytics reader's progress never delays the priority path.  The priority path starts from the latest
     records unless the settings say otherwise.
     """
     configure(spark)
@@ -370,7 +480,7 @@ def priority_signal_monitor(spark: SparkSession, settings: Settings) -> list[Str
 def readings_once(rows: DataFrame, feed: Feed, settings: Settings) -> DataFrame:
     """Each (entity, event time) once; records without one of them are kept, one row per record."""
     keyed = F.col(feed.entity).isNotNull() & F.col("event_time").isNotNull()
-    once = once_within(rows.where(keyed), feed.entity, 60 * int(settings.threshold("dedup_minutes", 60)))
+    once = once_within(rows.where(keyed), feed.entity, 60 * settings.lateness("dedup_minutes", 60, unit_s=60))
     return once.unionByName(without_copies(rows.where(~keyed), settings))
 
 
@@ -405,6 +515,21 @@ def enriched_gps(spark: SparkSession, settings: Settings, schedule: DataFrame) -
     ]
 
 
+def live_schedule_enrichment(spark: SparkSession, settings: Settings, schedule: DataFrame) -> list[StreamingQuery]:
+    """Bus positions with the schedule version in force on arrival, keyed by route; those without one aside.
+
+    ``schedule`` is a stream of schedule rows: a version that is written while the job
+    runs applies to all later arrivals.
+    """
+    configure(spark)
+    bus = without_copies(branch(subscribe(spark, settings, [BUS_GPS]), BUS_GPS), settings)
+    outputs = [
+        Output("transit.scheduled_gps", lambda batch: batch.where("schedule_updated_at IS NOT NULL"), key="route_id"),
+        Output("transit.unscheduled", lambda batch: batch.where("schedule_updated_at IS NULL").select("partition", "offset", "bus_id", "route_id", "arrival_time")),
+    ]
+    return [fan_out(with_live_schedule(bus, schedule), settings, "live_schedule_enrichment", outputs)]
+
+
 def latest_bus_positions(spark: SparkSession, settings: Settings) -> list[StreamingQuery]:
     """An upsert feed of the latest position per route and bus, keyed by route and bus.
 
@@ -414,9 +539,8 @@ def latest_bus_positions(spark: SparkSession, settings: Settings) -> list[Stream
     """
     configure(spark)
     bus = without_copies(branch(subscribe(spark, settings, [BUS_GPS]), BUS_GPS), settings)
-    latest = detect.latest_bus_positions(bus).withColumn(
-        "position_key", F.concat_ws("|", F.coalesce("route_id", F.lit("")), F.coalesce("bus_id", F.lit("")))
-    )
+    # a JSON array tells null from empty, whatever the ids contain
+    latest = detect.latest_bus_positions(bus).withColumn("position_key", F.to_json(F.array("route_id", "bus_id")))
     return [publish(latest, settings, "latest_bus_positions", key="position_key", mode="update")]
 
 
@@ -440,6 +564,7 @@ JOBS = {
     "incident_engine": incident_engine,
     "ward_energy": ward_energy,
     "dead_letter_router": dead_letter_router,
+    "dead_letter_recovery": dead_letter_recovery,
     "sla_processor": sla_processor,
     "adaptive_signal_processor": adaptive_signal_processor,
     "priority_signal_monitor": priority_signal_monitor,
