@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from bisect import bisect_left
 from collections import Counter
 from functools import lru_cache
@@ -39,6 +40,8 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 REMEMBERED = 250_000
 #: Pairs of ids whose counts are broadcast.
 FREQUENT_PAIRS = 1_000_000
+#: A group with more links than this has them counted, not listed.
+LISTED_LINKS = 100
 #: A single space between two other characters.
 SPACE = re.compile(r" (?<=\S )(?=\S)")
 
@@ -47,13 +50,14 @@ COLUMNS = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups
 
 def shared_end(a: list[int], b: list[int], a0: int, a1: int, b0: int, b1: int) -> tuple[int, int] | None:
     """Where to cut the tokens a0 to a1 and b0 to b1 (by their ends ``a`` and ``b``), as near the middle of the first as can be."""
-    middle = (a0 + a1 - 1) // 2
-    for distance in range(a1 - a0):
-        for i in {middle - distance, middle + distance}:
+    low = high = (a0 + a1 - 1) // 2
+    while low >= a0 or high < a1 - 1:
+        for i in (low, high):
             if a0 <= i < a1 - 1:
                 j = bisect_left(b, a[i], b0, b1 - 1)
                 if b[j] == a[i]:
                     return i + 1, j + 1
+        low, high = low - 1, high + 1
     return None
 
 
@@ -97,17 +101,23 @@ class Aligner:
     def align_word(self, word: str, b: list[int]) -> tuple | None:
         """Counts, groups and linked ids of a space and ``word``; None if the tokens don't spell them."""
         a = self.byte_ids(" " + word)
-        spelt, pieces = ([table[i] for i in own] for table, own in ((self.a_bytes, a), (self.b_bytes, b)))
+        spelt, pieces = [*map(self.a_bytes.__getitem__, a)], [*map(self.b_bytes.__getitem__, b)]
         if not b"".join(spelt) == b"".join(pieces) == b" " + word.encode():
             return None
         groups = divide([*accumulate(map(len, spelt))], [*accumulate(map(len, pieces))])
-        links: dict[int, int] = {}
+        a_text, b_text = [*map(str, a)], [*map(str, b)]
+        text = ";".join([",".join(a_text[a0:a1]) + "|" + ",".join(b_text[b0:b1]) for a0, a1, b0, b1 in groups])
+        size, pairs, counted = self.n_pieces, [], {}
         for a0, a1, b0, b1 in groups:
-            for (i, n), (j, m) in ((x, y) for x in Counter(a[a0:a1]).items() for y in Counter(b[b0:b1]).items()):
-                pair = i * self.n_pieces + j
-                links[pair] = links.get(pair, 0) + n * m
-        text = ";".join(f"{','.join(map(str, a[a0:a1]))}|{','.join(map(str, b[b0:b1]))}" for a0, a1, b0, b1 in groups)
-        return len(a), len(b), len(groups), np.array([*links], "<i8").tobytes(), np.array([*links.values()], "<i8").tobytes(), text
+            if (a1 - a0) * (b1 - b0) <= LISTED_LINKS:
+                pairs += [i * size + j for i in a[a0:a1] for j in b[b0:b1]]
+            else:
+                left, right = Counter(a[a0:a1]), Counter(b[b0:b1])
+                for i, n in left.items():
+                    for j, m in right.items():
+                        counted[i * size + j] = counted.get(i * size + j, 0) + n * m
+        links = array("q", [1]) * len(pairs) + array("q", counted.values())
+        return len(a), len(b), len(groups), array("q", [*pairs, *counted]).tobytes(), links.tobytes(), text
 
     def align(self, texts: list[str]) -> list[tuple]:
         """Per text: n_a, n_b, n_groups, n_links, groups, the distinct pairs of linked ids and how many links each has."""
@@ -126,9 +136,9 @@ class Aligner:
         if not words or None in words:
             return 0, 0, 0, 0, "", [], []
         n_a, n_b, n_groups, pairs, links, groups = zip(*words, strict=True)
-        pairs, place = np.unique(np.frombuffer(b"".join(pairs), "<i8"), return_inverse=True)
+        pairs, place = np.unique(np.frombuffer(b"".join(pairs), "i8"), return_inverse=True)
         sums = np.zeros(len(pairs), "i8")
-        np.add.at(sums, place, np.frombuffer(b"".join(links), "<i8"))
+        np.add.at(sums, place, np.frombuffer(b"".join(links), "i8"))
         return sum(n_a), sum(n_b), sum(n_groups), int(sums.sum()), ";".join(groups), pairs, sums
 
 
