@@ -95,7 +95,7 @@ def threshold(scores: list[tuple[float, int, int]], good_lost: float = GOOD_LOST
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per row of ``docs``: doc_id, the rules' counts, base_failed, anomaly and kept.
+    """Per row of ``docs``: doc_id, the rules' counts, base_failed, kept and the anomaly score.
 
     Null texts count as empty.  Repeated rows are each judged, alike.  ``labels``
     (doc_id, quality) only set the threshold, by counts per score in thousandths.
@@ -120,7 +120,8 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
     by_score = scored.filter(~F.col("base_failed")).join(known, "doc_id").groupBy("anomaly").agg(F.sum("quality"), F.sum(1 - F.col("quality")))
     limit = threshold([tuple(r) for r in by_score.collect()])  # at most 1001 rows
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") < limit))
+    kept = ~F.col("base_failed") & (F.col("anomaly") < limit)
+    return scored.select("doc_id", *field, "base_failed", kept.alias("kept"), "anomaly")
 
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
