@@ -15,6 +15,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from citystream.operators.dashboard import load_dashboard
 from citystream.plans import batch
 from citystream.schemas import ROUTE_SCHEDULE_SCHEMA
 from citystream.session import get_session
@@ -51,6 +52,11 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("--out", required=True, help="output Parquet path")
     b.add_argument("--master", default=None)
 
+    d = sub.add_parser("dashboard", help="load the days of captured tables into the dashboard table")
+    d.add_argument("--data", required=True, help="folder with <table>.parquet inputs")
+    d.add_argument("--out", required=True, help="path of the dashboard table; its other days stay")
+    d.add_argument("--master", default=None)
+
     s = sub.add_parser("stream", help="start a streaming job and wait for it")
     s.add_argument("job", choices=sorted([*jobs.JOBS, "health_advisories", "enriched_gps", "live_schedule_enrichment"]))
     s.add_argument("--input", help="folder with one capture folder per topic table")
@@ -70,7 +76,10 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--master", default=None)
 
     args = parser.parse_args(argv)
-    spark = get_session(app_name=f"citystream-{args.job}", master=args.master)
+    spark = get_session(app_name=f"citystream-{getattr(args, 'job', args.mode)}", master=args.master)
+    if args.mode == "dashboard":
+        load_dashboard(batch.zone_dashboard(spark, args.data), args.out)
+        return
     if args.mode == "batch":
         _batch_jobs()[args.job](spark, args.data).write.mode("overwrite").parquet(args.out)
         return

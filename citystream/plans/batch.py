@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from citystream.operators import alerts, detect, enrich, models, monitoring, quality, recovery, reports, trips, windows
 from citystream.operators.archive import read_partitioned, write_partitioned
+from citystream.operators.dashboard import load_dashboard
+from citystream.operators.dashboard import zone_dashboard as dashboard_rows
 from citystream.plans.feeds import (
     AIR_QUALITY,
     BUS_GPS,
@@ -259,6 +261,12 @@ def ward_energy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.ward_energy_summary(meters)
 
 
+def _table_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Where a job keeps the table it makes from ``data_dir``, under the shared checkpoint folder."""
+    source = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
+    return scratch_path(spark, f"{table}/{source}")
+
+
 def ward_energy_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the ward energy history as Parquet partitioned by date and ward.
 
@@ -267,8 +275,7 @@ def ward_energy_archive_backfill(spark: SparkSession, data_dir: str) -> DataFram
     writes, so reruns over the same input leave the same dataset.
     """
     summary = ward_energy_summary(spark, data_dir)
-    source = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
-    path = scratch_path(spark, f"ward_energy_archive/{source}")
+    path = _table_path(spark, data_dir, "ward_energy_archive")
     write_partitioned(summary, path, ["date", "ward_id"])
     return read_partitioned(spark, path, summary.schema)
 
@@ -564,6 +571,19 @@ def zone_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.zone_incident_counts(incident_feed(spark, data_dir))
 
 
+def zone_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Air quality, traffic, incidents and residents per zone and hour."""
+    air = distinct_decoded(spark, data_dir, AIR_QUALITY, ["zone", "aqi", "pm25", "event_time"])
+    signals = distinct_decoded(spark, data_dir, TRAFFIC_SIGNALS, ["zone", "vehicle_count", "avg_wait_sec", "event_time"])
+    gridlocks = detect.gridlock_incidents(detect.wait_streaks(_signals_for_streaks(spark, data_dir)), with_time=True)
+    return dashboard_rows(air, signals, gridlocks, read_zone_profile(spark, data_dir))
+
+
+def zone_dashboard_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard table after loading the days in ``data_dir``, kept like the ward energy archive."""
+    return load_dashboard(zone_dashboard(spark, data_dir), _table_path(spark, data_dir, "zone_dashboard"))
+
+
 def junction_gridlock_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten junctions with the most gridlock incidents per day."""
     return reports.junction_gridlock_ranking(wait_streaks(spark, data_dir))
