@@ -21,6 +21,8 @@ from citystream.session import scratch_path
 
 #: Slots of the table, a prime; this is also the bound on what is broadcast.
 TABLE_SIZE = 65_537
+#: Rows per file that a large table is written with; a small one gets FEWEST_FILES per shard.
+FILE_ROWS, FEWEST_FILES = 50_000, 8
 
 
 def fill_table(shards: list[str], size: int = TABLE_SIZE) -> list[int]:
@@ -55,13 +57,16 @@ def assign_shards(docs: DataFrame, shards: list[str], key_col: str = "doc_id", s
     return placed.join(F.broadcast(table), "slot").select(*[placed[c] for c in placed.columns], "shard")
 
 
-def write_shards(docs: DataFrame, path: str, shards: list[str], files_per_shard: int = 8, key_col: str = "doc_id") -> None:
+def write_shards(docs: DataFrame, path: str, shards: list[str], files_per_shard: int | None = None, key_col: str = "doc_id") -> None:
     """Write one folder per shard under ``path``, each in up to ``files_per_shard`` files of about even size.
 
-    Spark may join small files.  The files hold all columns and the slot.  A row's file depends on the whole row
+    Without that number the rows are counted first, so that files, and the tasks that
+    write them, grow in number and not in size.  Spark may join small files.  The files hold all columns and the slot.  A row's file depends on the whole row
     and its position, so rows with equal keys, repeated rows included, spread over
     all files of their shard.
     """
+    if files_per_shard is None:
+        files_per_shard = max(FEWEST_FILES, -(-docs.count() // (len(shards) * FILE_ROWS)))
     placed = assign_shards(docs, shards, key_col)
     hashed = [c for c, kind in placed.dtypes if "map<" not in kind and "variant" not in kind]
     # positions in sorted order, so that a task that runs again deals its rows out as before

@@ -293,6 +293,23 @@ def test_shards_hold_whole_rows_in_even_files(spark, tmp_path):
     assert sharding.read_shards(spark, f"{tmp_path}/none", docs.schema).count() == 0
 
 
+def test_larger_tables_get_more_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "FILE_ROWS", 20)
+    many = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "64"}
+    usual = {k: spark.conf.get(k) for k in many}
+    docs = corpus(spark, [str(i) for i in range(800)])
+    try:
+        for k, v in many.items():
+            spark.conf.set(k, v)
+        for rows in (docs.limit(100), docs):
+            sharding.write_shards(rows, f"{tmp_path}/{rows.count()}", ["a", "b"])
+    finally:
+        for k, v in usual.items():
+            spark.conf.set(k, v)
+    files = [sharding.read_shards(spark, f"{tmp_path}/{n}", docs.schema).select("_metadata.file_path").distinct().count() for n in (100, 800)]
+    assert files[0] <= 16 < files[1] <= 40
+
+
 def test_the_document_job_returns_whole_documents(spark, tmp_path):
     docs = corpus(spark, ODD)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
