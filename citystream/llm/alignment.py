@@ -42,6 +42,7 @@ REMEMBERED = 250_000
 FREQUENT_PAIRS = 1_000_000
 #: A group with more links than this has them counted, not listed.
 LISTED_LINKS = 100
+ONE = array("q", [1]).tobytes()
 #: A single space between two other characters.
 SPACE = re.compile(r" (?<=\S )(?=\S)")
 
@@ -74,6 +75,12 @@ def divide(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
     return groups
 
 
+@lru_cache(maxsize=100_000)
+def divide_word(a: tuple[int, ...], b: tuple[int, ...]) -> list[tuple[int, int, int, int]]:
+    """:func:`divide` from the tokens' lengths, which many words share."""
+    return divide([*accumulate(a)], [*accumulate(b)])
+
+
 class Aligner:
     """Aligns a byte-level BPE (the JSON text of its file) with a sentencepiece model (the bytes of its file)."""
 
@@ -104,11 +111,16 @@ class Aligner:
         spelt, pieces = [*map(self.a_bytes.__getitem__, a)], [*map(self.b_bytes.__getitem__, b)]
         if not b"".join(spelt) == b"".join(pieces) == b" " + word.encode():
             return None
-        groups = divide([*accumulate(map(len, spelt))], [*accumulate(map(len, pieces))])
-        a_text, b_text = [*map(str, a)], [*map(str, b)]
-        text = ";".join([",".join(a_text[a0:a1]) + "|" + ",".join(b_text[b0:b1]) for a0, a1, b0, b1 in groups])
-        size, pairs, counted = self.n_pieces, [], {}
+        find = divide_word if len(word) <= REMEMBERED_LENGTH else divide_word.__wrapped__
+        groups = find(tuple(map(len, spelt)), tuple(map(len, pieces)))
+        size, text, pairs, counted = self.n_pieces, [], [], {}
         for a0, a1, b0, b1 in groups:
+            if a1 - a0 == b1 - b0 == 1:  # most groups are a token each
+                i, j = a[a0], b[b0]
+                text.append(f"{i}|{j}")
+                pairs.append(i * size + j)
+                continue
+            text.append(f"{','.join(map(str, a[a0:a1]))}|{','.join(map(str, b[b0:b1]))}")
             if (a1 - a0) * (b1 - b0) <= LISTED_LINKS:
                 pairs += [i * size + j for i in a[a0:a1] for j in b[b0:b1]]
             else:
@@ -116,8 +128,8 @@ class Aligner:
                 for i, n in left.items():
                     for j, m in right.items():
                         counted[i * size + j] = counted.get(i * size + j, 0) + n * m
-        links = array("q", [1]) * len(pairs) + array("q", counted.values())
-        return len(a), len(b), len(groups), array("q", [*pairs, *counted]).tobytes(), links.tobytes(), text
+        links = ONE * len(pairs) + array("q", counted.values()).tobytes() if counted else ONE * len(pairs)
+        return len(a), len(b), len(groups), array("q", [*pairs, *counted]).tobytes(), links, ";".join(text)
 
     def align(self, texts: list[str]) -> list[tuple]:
         """Per text: n_a, n_b, n_groups, n_links, groups, the distinct pairs of linked ids and how many links each has."""
