@@ -23,7 +23,7 @@ def trip_reports(bus: DataFrame, gap_s: float = 120.0) -> DataFrame:
     Reports without a bus, a route or a time belong to no trip.
     """
     known = bus.where("route_id IS NOT NULL AND bus_id IS NOT NULL AND event_time IS NOT NULL")
-    rows = known.select(*BUS, "event_time", "lat", "lon", "speed_kmh").withColumn("__chunk", time_chunk("event_time", 3600))
+    rows = known.select("partition", "offset", *BUS, "event_time", "lat", "lon", "speed_kmh").withColumn("__chunk", time_chunk("event_time", 3600))
     scan = (BUS, "__chunk", ["event_time"])
     rows = last_before(rows, *scan, F.struct("event_time", "lat", "lon", "speed_kmh"), "previous")
     goes_on = seconds_between("previous.event_time", "event_time") < F.lit(gap_s)
@@ -68,3 +68,17 @@ def route_headway_gaps(reports: DataFrame) -> DataFrame:
         F.max(gap).alias("max_gap_seconds"),
         F.stddev_pop(gap).alias("stddev_gap_seconds"),
     )
+
+
+def next_cell_arrivals(reports: DataFrame) -> DataFrame:
+    """Reports of :func:`trip_reports` plus ``arrival``: when their trip next reports from another grid cell, if it does.
+
+    Looking back in time, the nearest later entry into a cell is the last one before
+    a report, so this is :func:`last_before` with its order turned round.
+    """
+    enters = grid_cell("lat", "lon") != grid_cell("previous.lat", "previous.lon")
+    backward = reports.withColumn("__back", -F.unix_micros("event_time")).withColumn("__chunk", -time_chunk("event_time", 3600))
+    entry = F.when(enters, F.struct("trip_start", "event_time"))
+    found = last_before(backward, BUS, "__chunk", ["__back"], entry, "__entry")
+    arrival = F.when(F.col("__entry.trip_start") == F.col("trip_start"), F.col("__entry.event_time"))
+    return found.withColumn("arrival", arrival).drop("__back", "__chunk", "__entry")

@@ -23,17 +23,19 @@ def with_watermark(df: DataFrame, delay: str, column: str = "event_time") -> Dat
     return df.withWatermark(column, delay) if df.isStreaming else df
 
 
-def ward_energy_summary(meters: DataFrame, size: str = "15 minutes") -> DataFrame:
+def ward_energy_summary(meters: DataFrame, size: str = "15 minutes", counts: bool = False) -> DataFrame:
     """Per ward and tumbling window: total kWh, mean power factor, peak voltage.
 
     Readings without an event time are ignored.  No range cleaning: values count
     as sent.  Bounds are ``yyyy-MM-dd HH:mm:ss`` text, and ``date`` is the start date.
+    ``counts`` adds how many ``readings`` and how many ``power_factors`` there were.
     """
     rows = meters.where(F.col("event_time").isNotNull())
     agg = rows.groupBy(F.window("event_time", size).alias("w"), "ward_id").agg(
         F.sum("kwh_reading").alias("total_kwh_consumed"),
         F.avg("power_factor").alias("avg_power_factor"),
         F.max("voltage").alias("peak_voltage"),
+        *([F.count(F.lit(1)).alias("readings"), F.count("power_factor").alias("power_factors")] if counts else []),
     )
     return agg.select(
         window_text("w.start").alias("window_start"),
@@ -43,6 +45,7 @@ def ward_energy_summary(meters: DataFrame, size: str = "15 minutes") -> DataFram
         "avg_power_factor",
         "peak_voltage",
         F.date_format("w.start", "yyyy-MM-dd").alias("date"),
+        *(["readings", "power_factors"] if counts else []),
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from citystream.operators import alerts, detect, enrich, models, monitoring, qua
 from citystream.operators.archive import read_partitioned, write_partitioned
 from citystream.operators.dashboard import load_dashboard
 from citystream.operators.dashboard import zone_dashboard as dashboard_rows
+from citystream.operators.history import merge_readings
 from citystream.plans.feeds import (
     AIR_QUALITY,
     BUS_GPS,
@@ -464,6 +466,22 @@ def late_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.late_window_records(meters)
 
 
+def ward_energy_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readings that came after their window closed changed in the stored ward energy history.
+
+    The history is stored without them first, in a folder of its own for each run
+    under the shared checkpoint folder, and they are merged in afterwards.
+    """
+    columns = ["arrival_time", "meter_id", "ward_id", "kwh_reading", "voltage", "power_factor", "event_time"]
+    meters = distinct_decoded(spark, data_dir, SMART_METERS, columns)
+    late = monitoring.late_window_records(meters).select("partition", "offset", F.lit(True).alias("late"))
+    marked = materialize(meters.join(late, ["partition", "offset"], "left"))
+    path = scratch_path(spark, f"ward_energy_history-{uuid4()}")
+    merge_readings(marked.where("late IS NULL"), path, batch=0)
+    changed = merge_readings(marked.where("late"), path, batch=1)
+    return changed.select("window_start", "window_end", "ward_id", "date", "late_readings", "stored_kwh", "total_kwh_consumed", "avg_power_factor", "peak_voltage")
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -550,6 +568,11 @@ def bus_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.bus_trips(_trip_reports(spark, data_dir))
 
 
+def bus_eta_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds until each bus reaches its next grid cell, for passenger arrival times."""
+    return models.bus_eta_forecast(_trip_reports(spark, data_dir))
+
+
 def route_headway_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time between consecutive buses at the same place, per route and hour, to find service gaps."""
     return trips.route_headway_gaps(_trip_reports(spark, data_dir))

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citystream.operators import alerts, detect, enrich, quality, recovery, windows
 from citystream.operators.archive import folder_names
+from citystream.operators.history import merge_readings
 from citystream.schemas import AIR_QUALITY, BUS_GPS, FEEDS, SMART_METERS, TRAFFIC_SIGNALS, Feed
 from citystream.session import configure_streaming as configure
 from citystream.sources.decode import decode_feed, parse_records
@@ -312,6 +313,22 @@ def ward_energy(spark: SparkSession, settings: Settings, zone_size: str = "15 mi
     return [live, history, late]
 
 
+def ward_energy_late_merge(spark: SparkSession, settings: Settings) -> list[StreamingQuery]:
+    """A ward energy history that stays complete: readings are merged into it however late they come.
+
+    No watermark closes a window.  Each micro-batch rewrites the (date, ward)
+    partitions of ``complete_ward_energy`` that its readings fall into, once even if it is repeated after a stop.
+    """
+    configure(spark)
+    meters = without_copies(branch(subscribe(spark, settings, [SMART_METERS]), SMART_METERS), settings)
+    target = _path(settings.output, "complete_ward_energy")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_readings(batch, target, batch_id)
+
+    return [_writer(meters, settings, "ward_energy_late_merge").foreachBatch(merge).start()]
+
+
 def late_side_table(
     spark: SparkSession, rows: DataFrame, settings: Settings, name: str, columns: list[str], delay_seconds: int, window: str | None = None
 ) -> StreamingQuery:
@@ -563,6 +580,7 @@ def dedup_readings(spark: SparkSession, settings: Settings) -> list[StreamingQue
 JOBS = {
     "incident_engine": incident_engine,
     "ward_energy": ward_energy,
+    "ward_energy_late_merge": ward_energy_late_merge,
     "dead_letter_router": dead_letter_router,
     "dead_letter_recovery": dead_letter_recovery,
     "sla_processor": sla_processor,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from datetime import datetime
 from itertools import pairwise
 
 import pytest
@@ -96,3 +97,21 @@ def test_junction_phase_durations(spark, data_root, scale):
     assert found.keys() == lengths.keys()
     for key, own in lengths.items():
         assert found[key] == pytest.approx((len(own), min(own), sum(own) / len(own), max(own)), abs=1e-6)
+
+
+def test_arrival_forecast(spark, trips):
+    data_dir, walked = trips
+    split, expected, learnt = datetime(2026, 3, 2, 18), {}, []
+    for t in walked:
+        for i, r in enumerate(t):
+            here = round(r.lat, 2), round(r.lon, 2)
+            arrival = next((n.event_time for n in t[i + 1 :] if (round(n.lat, 2), round(n.lon, 2)) != here), None)
+            if arrival and arrival < split:
+                learnt.append((arrival - r.event_time).total_seconds())
+            if arrival and r.event_time >= split:
+                expected[r.partition, r.offset] = (arrival - r.event_time).total_seconds()
+    rows = batch.bus_eta_forecast(spark, data_dir).collect()
+    assert {(r.partition, r.offset): r.actual_seconds for r in rows} == pytest.approx(expected)
+    if len(rows) > 1000:
+        usual = sorted(learnt)[len(learnt) // 2]
+        assert sum(abs(r.predicted_seconds - r.actual_seconds) for r in rows) < 0.45 * sum(abs(usual - s) for s in expected.values())
