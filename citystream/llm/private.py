@@ -41,6 +41,8 @@ GENERATORS = {
 NEEDS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": "[0-9]", "word": "[0-9@]", "assignment": "[=:]", "digits": "[0-9]"}
 CREDENTIAL = r"AKIA[0-9A-Z]{16}|(?i)(?:password|passwd|token|secret)\s?[=:]"
 CUE = r"(?i)password|passwd|token|secret|key|phone|tel|mail|card|iban"
+#: Characters in a piece of a text, and steps of a walk in a block; both keep the work in proportion to a text's length.
+PIECE, PART = 1024, 32
 #: What a span found by the trees is called.
 OTHER = "private"
 #: Numbers in a candidate's format: its generator and those of :func:`_format`.
@@ -66,20 +68,81 @@ CHECKS = {
 }
 
 
+def _walk(n: Column, at: Callable[[Column, Column], Column], out: Callable[[Column, Column], Column], join: Callable[[Column, Column], Column], kind: str) -> Column:
+    """``out(position, i)`` for each i below ``n``, where the position starts from 0 and ``at(position, i)`` is the next.
+
+    An aggregate copies its state at every step, so it runs over short blocks.  The
+    position at a block's start is that of the blocks before, put together by ``join``.
+    """
+    none = F.expr(f"CAST(array() AS array<{kind}>)")
+
+    def own(block: Column) -> Column:
+        return F.sequence(block * PART, F.least(n, block * PART + PART) - 1)
+
+    def results(block: Column, start: Column) -> Column:
+        def step(state: Column, i: Column) -> Column:
+            return F.struct(at(state["at"], i).alias("at"), F.concat(state["out"], F.array(out(state["at"], i))).alias("out"))
+
+        return F.coalesce(F.aggregate(own(block), F.struct(start.alias("at"), none.alias("out")), step, lambda s: s["out"]), none)
+
+    blocks = F.sequence(F.lit(0), F.floor((n - 1) / PART).cast("int"))
+    moved = F.transform(blocks, lambda block: F.aggregate(own(block), F.lit(0), at))
+    starts = F.aggregate(moved, F.array(F.lit(0)), lambda known, m: F.concat(known, F.array(join(F.element_at(known, F.lit(-1)), m))))
+    return F.when(n > 0, F.flatten(F.zip_with(blocks, starts, results))).otherwise(none)
+
+
 def _located(found: Column, between: Column) -> Column:
     """Matches as (start, end, found, before, after) in code points, from the matches and the texts between them."""
 
-    def step(state: Column, i: Column) -> Column:
-        start = state["at"] + F.length(F.get(between, i))
-        end = start + F.length(F.get(found, i))
-        span = F.struct(
-            start.alias("start"), end.alias("end"), F.get(found, i).alias("found"),
+    def end(at: Column, i: Column) -> Column:
+        return at + F.length(F.get(between, i)) + F.length(F.get(found, i))
+
+    def span(at: Column, i: Column) -> Column:
+        return F.struct(
+            (at + F.length(F.get(between, i))).alias("start"), end(at, i).alias("end"), F.get(found, i).alias("found"),
             F.right(F.get(between, i), F.lit(16)).alias("before"), F.left(F.get(between, i + 1), F.lit(2)).alias("after"),
         )
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    none = F.expr("struct(0 AS at, CAST(array() AS array<struct<start:int,end:int,found:string,before:string,after:string>>) AS spans)")
-    return F.aggregate(F.when(F.size(found) > 0, F.sequence(F.lit(0), F.size(found) - 1)).otherwise(F.expr("CAST(array() AS array<int>)")), none, step, lambda s: s["spans"])
+    return _walk(F.size(found), end, span, lambda a, b: a + b, "struct<start:int,end:int,found:string,before:string,after:string>")
+
+
+def _first_beyond(spans: str, at: Column) -> Column:
+    """The first of ``spans``, which are in order and don't overlap, that ends after ``at``; null if none does.
+
+    A binary search: the sum of the powers of two that lead past spans ending by then.
+    """
+
+    def step(n: Column, bit: Column) -> Column:
+        jump = F.call_function("shiftleft", F.lit(1), bit)
+        return n + F.when(F.get(spans, n + jump - 1)["end"] <= at, jump).otherwise(0)
+
+    bits = F.sequence(F.length(F.bin(F.size(spans))) - 1, F.lit(0), F.lit(-1))
+    return F.get(spans, F.aggregate(bits, F.lit(0), step))
+
+
+def _replaced(spans: str, pieces: str) -> Column:
+    """The text, given in ``pieces`` of :data:`PIECE` characters, with ``name`` in place of each of ``spans``.
+
+    The spans are in order.  What one has beyond an earlier one that it overlaps is
+    filled with ``more``.
+    """
+    size = (F.size(pieces) - 1) * PIECE + F.length(F.get(pieces, F.size(pieces) - 1))
+
+    def part(start: Column, end: Column) -> Column:
+        """The text from ``start`` to ``end``, without a walk from its beginning."""
+        own = F.sequence(F.floor(start / PIECE).cast("int"), F.floor((end - 1) / PIECE).cast("int"))
+        cut = F.transform(own, lambda i: F.substring(F.get(pieces, i), F.greatest(start - i * PIECE, F.lit(0)) + 1, end - F.greatest(start, i * PIECE)))
+        return F.when(end > start, F.array_join(cut, "")).otherwise("")
+
+    def at(now: Column, i: Column) -> Column:
+        return F.greatest(now, F.get(spans, i)["end"])
+
+    def out(now: Column, i: Column) -> Column:
+        s = F.get(spans, i)
+        over = F.when(s["start"] >= now, F.concat(part(now, s["start"]), s["name"])).otherwise(F.repeat(s["more"], s["end"] - now))
+        return F.when(i < F.size(spans), over).otherwise(part(now, size))  # the last place is the text's end
+
+    return F.array_join(_walk(F.size(spans) + 1, at, out, F.greatest, "string"), "")
 
 
 def _find(rows: DataFrame, patterns: dict[str, str]) -> DataFrame:
@@ -113,17 +176,17 @@ def _format(c: Column) -> list[Column]:
     ]
 
 
-def _blanked() -> Column:
-    """The text with spaces in place of its exact spans."""
+def _pieces() -> Column:
+    return F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{PIECE}}}"), F.lit(0))
 
-    def step(state: Column, s: Column) -> Column:
-        kept = F.substring(F.col("text"), state["at"] + 1, s["start"] - state["at"])
-        blank = F.repeat(F.lit(" "), s["end"] - F.greatest(s["start"], state["at"]))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], kept, blank).alias("out"))
 
-    spans = F.array_sort(F.concat(*[F.transform(k, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))) for k in PATTERNS]))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
+def _blanks() -> Column:
+    """Spaces in place of the exact spans, for :func:`_replaced`."""
+
+    def blank(s: Column) -> Column:
+        return F.struct(s["start"].alias("start"), s["end"].alias("end"), F.repeat(F.lit(" "), s["end"] - s["start"]).alias("name"), F.lit(" ").alias("more"))
+
+    return F.array_sort(F.concat(*[F.transform(k, blank) for k in PATTERNS]))
 
 
 def with_candidates(rows: DataFrame) -> DataFrame:
@@ -135,20 +198,32 @@ def with_candidates(rows: DataFrame) -> DataFrame:
     whole = {k: f"{k}_whole" for k in GENERATORS}
     found = _find(rows, GENERATORS).withColumnsRenamed(whole)
 
+    def touches(c: Column, further: Callable[[Column], Column]) -> Column:
+        """Whether an exact span that overlaps ``c`` meets a condition; of several, the first is enough."""
+
+        def one(kind: str) -> Column:
+            first = F.array(_first_beyond(kind, c["start"]))
+            return F.exists(first, lambda s: F.coalesce((s["start"] < c["end"]) & further(s), F.lit(False)))
+
+        return reduce(lambda a, b: a | b, [one(k) for k in PATTERNS])
+
     def beyond(c: Column) -> Column:
-        return reduce(lambda a, b: a | b, [F.exists(k, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]) & ((c["start"] < s["start"]) | (s["end"] < c["end"]))) for k in PATTERNS])
+        return touches(c, lambda s: (c["start"] < s["start"]) | (s["end"] < c["end"]))
 
     cut = reduce(lambda a, b: a | b, [F.exists(k, beyond) for k in whole.values()])
-    found = found.select("*", F.col("text").alias("text_whole")).withColumn("text", F.when(cut, _blanked()).otherwise(""))
+    found = found.select("*", F.col("text").alias("text_whole"), cut.alias("cut"))
+    found = found.select("*", F.when(F.col("cut"), _pieces()).alias("pieces"), F.when(F.col("cut"), _blanks()).alias("blanks"))
+    found = found.withColumn("text", F.when(F.col("cut"), _replaced("blanks", "pieces")).otherwise("")).drop("cut", "pieces", "blanks")
     found = _find(found, GENERATORS).withColumn("text", F.col("text_whole"))
 
     def describe(c: Column, generator: int) -> Column:
-        covered = reduce(lambda a, b: a | b, [F.exists(k, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])) for k in PATTERNS])
+        covered = touches(c, lambda s: F.lit(True))
         numbers = F.array(F.lit(generator), *[F.coalesce(x.cast("int"), F.lit(0)) for x in _format(c)])
         return F.struct(c["start"].alias("start"), c["end"].alias("end"), covered.alias("exact"), c["found"].rlike(CREDENTIAL).alias("credential"), numbers.alias("format"))
 
     def is_new(c: Column, known: str) -> Column:
-        return ~F.exists(known, lambda s: (s["start"] == c["start"]) & (s["end"] == c["end"]))
+        first = F.array(_first_beyond(known, c["start"]))
+        return ~F.exists(first, lambda s: F.coalesce((s["start"] == c["start"]) & (s["end"] == c["end"]), F.lit(False)))
 
     every = [F.transform(F.concat(whole[k], F.filter(k, _with(is_new, whole[k]))), _with(describe, i)) for i, k in enumerate(GENERATORS)]
     return found.withColumn("candidates", F.concat(*every)).drop(*GENERATORS, *whole.values(), "text_whole")
@@ -169,8 +244,9 @@ def fit_selector(rows: DataFrame) -> Selector:
     so what is collected doesn't grow with the corpus.  A fifth of the texts sets the
     limit and isn't learnt from.
     """
+    each = with_candidates(with_exact_spans(rows)).select((F.pmod(F.xxhash64("text"), F.lit(5)) == 0).alias("held"), "candidates")
     # explode() would have Spark filter empty arrays first, and search every text again for that
-    each = with_candidates(with_exact_spans(rows)).select((F.pmod(F.xxhash64("text"), F.lit(5)) == 0).alias("held"), F.explode_outer("candidates").alias("c"))
+    each = each.select("held", F.explode_outer("candidates").alias("c"))  # apart from the text, which each row would carry
     each = each.filter("c IS NOT NULL")
     counts = each.groupBy("held", "c.format", (F.col("c.exact") | F.col("c.credential")).alias("private")).count().collect()
     counts.sort()
@@ -190,8 +266,10 @@ def with_private_spans(rows: DataFrame, selector: Selector) -> DataFrame:
         score = selector.trees.column([F.get(c["format"], F.lit(i)) for i in range(FORMAT_SIZE)])
         return ~c["exact"] & (score >= selector.limit)
 
-    spans = F.transform(F.filter("candidates", chosen), lambda c: F.struct(c["start"].alias("start"), c["end"].alias("end")))
-    return with_candidates(with_exact_spans(rows)).withColumn(OTHER, F.array_sort(F.array_distinct(spans))).drop("candidates")
+    # as single numbers, equal spans are found by hashing
+    spans = F.transform(F.filter("candidates", chosen), lambda c: c["start"].cast("long") * 2**32 + c["end"])
+    bounds = F.transform(F.array_sort(F.array_distinct(spans)), lambda n: F.struct(F.floor(n / 2**32).cast("int").alias("start"), (n % 2**32).cast("int").alias("end")))
+    return with_candidates(with_exact_spans(rows)).withColumn(OTHER, bounds).drop("candidates")
 
 
 def _listed(kinds: list[str]) -> Column:
@@ -221,19 +299,11 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     kinds = [*PATTERNS, OTHER]
 
     def named(s: Column, kind: str) -> Column:
-        return F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(f"[{kind.upper()}]").alias("name"))
+        return F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(f"[{kind.upper()}]").alias("name"), F.lit("").alias("more"))
 
     spans = F.array_sort(F.concat(*[F.transform(k, _with(named, k)) for k in kinds]))
-    found = found.select("row", "text", spans.alias("spans"))
-
-    def step(state: Column, s: Column) -> Column:
-        new = s["start"] >= state["at"]
-        kept = F.when(new, F.concat(F.substring(F.col("text"), state["at"] + 1, s["start"] - state["at"]), s["name"])).otherwise("")
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], kept).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("spans", start, step, lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    text = F.when(F.size("spans") > 0, clean).otherwise(F.col("row")[text_col])
+    found = found.select("row", spans.alias("spans"), F.when(F.size(spans) > 0, _pieces()).alias("pieces"))
+    text = F.when(F.size("spans") > 0, _replaced("spans", "pieces")).otherwise(F.col("row")[text_col])
     return found.select(*[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
 
 

@@ -178,6 +178,17 @@ def test_redaction_keeps_the_rest(spark):
     assert [r["text"] for r in rows] == ["to [EMAIL], [PHONE] end", None, "none"] and rows[0]["item"] == "column"
 
 
+def test_private_data_in_a_text_full_of_numbers(spark):
+    # made-up addresses between numbers; each step must stay in proportion to the text
+    text = " ".join(f"{i * 7919 % 1000003} a1b{i}" + (f" me{i}@host.io" if i % 1000 == 0 else "") for i in range(16_000))
+    found = private.find_private(corpus(spark, [text])).first()
+    assert len(text) > 200_000 and found["n_email"] == 16
+    bounds = [[*map(int, s.split(":")[1:])] for s in found["spans"].split(",") if s.startswith("email:")]
+    assert [text[a:b] for a, b in bounds] == [f"me{i}@host.io" for i in range(0, 16_000, 1000)]
+    clean = private.redact(corpus(spark, [text])).first()["text"]
+    assert clean.count("[EMAIL]") == 16 and "@" not in clean
+
+
 def test_a_secret_that_runs_into_an_address_is_redacted_whole(spark):
     # secrets and addresses made up for the test
     texts = [f"secret=ab{i}cd34/ef@host.io" if i % 2 else f"in {i} we met 12 people" for i in range(10, 90)]
