@@ -20,7 +20,7 @@ from bisect import bisect_left
 from collections import Counter
 from functools import lru_cache
 from hashlib import sha256
-from itertools import accumulate
+from itertools import accumulate, chain
 from uuid import uuid4
 
 import numpy as np
@@ -36,8 +36,10 @@ from citystream.session import scratch_path
 
 #: The split pattern of byte-level vocabularies.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words a worker remembers before it starts anew.
+#: Words a worker remembers before it forgets those that the texts at hand don't hold.
 REMEMBERED = 250_000
+#: Words that are aligned together; with their length, this bounds the memory that takes.
+TOGETHER = 10_000
 #: Pairs of ids whose counts are broadcast.
 FREQUENT_PAIRS = 1_000_000
 #: A group with more links than this has them counted, not listed.
@@ -75,10 +77,30 @@ def divide(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
     return groups
 
 
-@lru_cache(maxsize=100_000)
-def divide_word(a: tuple[int, ...], b: tuple[int, ...]) -> list[tuple[int, int, int, int]]:
-    """:func:`divide` from the tokens' lengths, which many words share."""
-    return divide([*accumulate(a)], [*accumulate(b)])
+def divide_words(a: np.ndarray, b: np.ndarray, open_: np.ndarray) -> np.ndarray:
+    """:func:`divide` for many words at once: all intervals look for a shared end in step.
+
+    ``a`` and ``b`` are ends that rise over all words, ``open_`` has a row (a0, a1, b0, b1)
+    per word; so has the result per group, in order.
+    """
+    groups, far = [], np.zeros(len(open_), "i8")  # how far from its middle an interval looks
+    while len(open_):
+        a0, a1, b0, b1 = open_.T
+        low, high = (a0 + a1 - 1) // 2 - far, (a0 + a1 - 1) // 2 + far
+        leaf = (a1 - a0 == 1) | (b1 - b0 == 1) | ((low < a0) & (high >= a1 - 1))
+        groups.append(open_[leaf])
+        open_, far, low, high = open_[~leaf], far[~leaf], low[~leaf], high[~leaf]
+        a0, a1, b0, b1 = open_.T
+        i = np.maximum(low, a0)
+        other = (b[np.searchsorted(b, a[i])] != a[i]) & (high < a1 - 1)
+        i[other] = high[other]
+        j = np.searchsorted(b, a[i])
+        cut = b[j] == a[i]
+        i, j = i[cut] + 1, j[cut] + 1
+        halves = [np.stack([a0[cut], i, b0[cut], j], 1), np.stack([i, a1[cut], j, b1[cut]], 1)]
+        open_, far = np.concatenate([open_[~cut], *halves]), np.concatenate([far[~cut] + 1, np.zeros(2 * len(i), "i8")])
+    found = np.concatenate(groups) if groups else open_
+    return found[np.argsort(found[:, 0])]
 
 
 class Aligner:
@@ -95,6 +117,11 @@ class Aligner:
         self.pieces = SentencePieceProcessor(model_proto=model)
         self.n_pieces = self.pieces.get_piece_size()
         self.b_bytes = [*map(self.piece_bytes, range(self.n_pieces))]
+        self.a_size = np.array([len(self.a_bytes.get(i, b"")) for i in range(max(self.a_bytes) + 1)])
+        self.b_size = np.array([*map(len, self.b_bytes)])
+        #: each id as it is written before another of its group and at the end of its side
+        self.a_text = np.array([[f"{i}{sign}" for sign in ",|"] for i in range(len(self.a_size))], object)
+        self.b_text = np.array([[f"{i}{sign}" for sign in ",;"] for i in range(self.n_pieces)], object)
         self.known: dict[str, tuple | None] = {}
 
     def piece_bytes(self, i: int) -> bytes:
@@ -111,8 +138,7 @@ class Aligner:
         spelt, pieces = [*map(self.a_bytes.__getitem__, a)], [*map(self.b_bytes.__getitem__, b)]
         if not b"".join(spelt) == b"".join(pieces) == b" " + word.encode():
             return None
-        find = divide_word if len(word) <= REMEMBERED_LENGTH else divide_word.__wrapped__
-        groups = find(tuple(map(len, spelt)), tuple(map(len, pieces)))
+        groups = divide([*accumulate(map(len, spelt))], [*accumulate(map(len, pieces))])
         size, text, pairs, counted = self.n_pieces, [], [], {}
         for a0, a1, b0, b1 in groups:
             if a1 - a0 == b1 - b0 == 1:  # most groups are a token each
@@ -129,15 +155,59 @@ class Aligner:
                     for j, m in right.items():
                         counted[i * size + j] = counted.get(i * size + j, 0) + n * m
         links = ONE * len(pairs) + array("q", counted.values()).tobytes() if counted else ONE * len(pairs)
-        return len(a), len(b), len(groups), array("q", [*pairs, *counted]).tobytes(), links, ";".join(text)
+        return len(a), len(b), len(groups), array("q", [*pairs, *counted]).tobytes(), links, ";".join(text) + ";"
+
+    def align_words(self, words: list[str]) -> dict[str, tuple | None]:
+        """:meth:`align_word` of each word, the short ones all together."""
+        pieces = self.pieces.encode(words, num_threads=1)
+        done, short = {}, []
+        for word, b in zip(words, pieces, strict=True):
+            if len(word) > REMEMBERED_LENGTH:
+                done[word] = self.align_word(word, b)
+            elif b"".join(map(self.b_bytes.__getitem__, b)) == (spaced := " " + word).encode():
+                short.append((word, self.byte_ids(spaced), b))
+            else:
+                done[word] = None
+        if not short:
+            return done
+        words, a, b = zip(*short, strict=True)
+        n_a, n_b = (np.fromiter(map(len, ids), "i8", len(ids)) for ids in (a, b))
+        a_ids, b_ids = (np.fromiter(chain.from_iterable(ids), "i8", n.sum()) for ids, n in ((a, n_a), (b, n_b)))
+        if b"".join(map(self.a_bytes.__getitem__, a_ids.tolist())) != (" " + " ".join(words)).encode():
+            return done | {word: self.align_word(word, ids) for word, _, ids in short}
+        last_a, last_b = n_a.cumsum(), n_b.cumsum()
+        groups = divide_words(self.a_size[a_ids].cumsum(), self.b_size[b_ids].cumsum(), np.stack([last_a - n_a, last_a, last_b - n_b, last_b], 1))
+        a0, a1, b0, b1 = groups.T
+        last = np.searchsorted(a1, last_a, "right")  # groups up to each word's end
+
+        links = (a1 - a0) * (b1 - b0)
+        last_link = links.cumsum()
+        own = np.repeat(np.arange(len(groups)), links)
+        i, j = np.divmod(np.arange(len(own)) - (last_link - links)[own], (b1 - b0)[own])
+        pairs = (a_ids[a0[own] + i] * self.n_pieces + b_ids[b0[own] + j]).tobytes()
+
+        text = np.empty(len(a_ids) + len(b_ids), object)  # per group the first side's ids, then the second's
+        ends_a, ends_b = np.zeros(len(a_ids), "i8"), np.zeros(len(b_ids), "i8")
+        ends_a[a1 - 1] = ends_b[b1 - 1] = 1
+        text[np.arange(len(a_ids)) + np.repeat(b0, a1 - a0)] = self.a_text[a_ids, ends_a]
+        text[np.arange(len(b_ids)) + np.repeat(a1, b1 - b0)] = self.b_text[b_ids, ends_b]
+        text = text.tolist()
+
+        g = p = t = 0
+        for word, n, m, g1, p1, t1 in zip(words, n_a.tolist(), n_b.tolist(), last.tolist(), last_link[last - 1].tolist(), (last_a + last_b).tolist(), strict=True):
+            done[word] = n, m, g1 - g, pairs[8 * p : 8 * p1], ONE * (p1 - p), "".join(text[t:t1])
+            g, p, t = g1, p1, t1
+        return done
 
     def align(self, texts: list[str]) -> list[tuple]:
         """Per text: n_a, n_b, n_groups, n_links, groups, the distinct pairs of linked ids and how many links each has."""
         words = [SPACE.split(text) if text else [] for text in texts]
-        new = [*{w for own in words for w in own}.difference(self.known)]
+        every = {w for own in words for w in own}
+        new = [*every.difference(self.known)]
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, [*{w for own in words for w in own}]
-        self.known.update((w, self.align_word(w, b)) for w, b in zip(new, self.pieces.encode(new, num_threads=1), strict=True))
+            self.known = {w: self.known[w] for w in every.intersection(self.known)}
+        for i in range(0, len(new), TOGETHER):
+            self.known.update(self.align_words(new[i : i + TOGETHER]))
         rows = [self.total([*map(self.known.__getitem__, own)]) for own in words]
         for word in new:
             if len(word) > REMEMBERED_LENGTH:
@@ -151,7 +221,7 @@ class Aligner:
         pairs, place = np.unique(np.frombuffer(b"".join(pairs), "i8"), return_inverse=True)
         sums = np.zeros(len(pairs), "i8")
         np.add.at(sums, place, np.frombuffer(b"".join(links), "i8"))
-        return sum(n_a), sum(n_b), sum(n_groups), int(sums.sum()), ";".join(groups), pairs, sums
+        return sum(n_a), sum(n_b), sum(n_groups), int(sums.sum()), "".join(groups)[:-1], pairs, sums
 
 
 @lru_cache(maxsize=2)
