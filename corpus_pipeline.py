@@ -30,13 +30,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group.
 
-    Rows that repeat an id count as one document.  One without an id stands under a
-    key made from its text, below all ids.
+    Rows that repeat an id count as one document, with the text that sorts first (null
+    before all).  One without an id stands under a key made from its text, below all ids.
     """
     keyed = docs.withColumn("__key", row_key())
     groups = near_duplicates(keyed, id_col="__key")
     first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("__key"))
-    return keyed.join(first, "__key", "left_semi").dropDuplicates(["__key"]).select(*docs.columns)
+    one = F.min_by(F.struct(*docs.columns), F.struct("text")).alias("row")
+    return keyed.join(first, "__key", "left_semi").groupBy("__key").agg(one).select("row.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
