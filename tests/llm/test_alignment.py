@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -84,3 +85,19 @@ def test_division_finds_every_shared_end():
         groups = alignment.divide(a, b)
         assert [a[g[1] - 1] for g in groups] == [b[g[3] - 1] for g in groups] == sorted({*a} & {*b})
         assert [g[0] for g in groups] == [0, *(g[1] for g in groups[:-1])] and [g[2] for g in groups] == [0, *(g[3] for g in groups[:-1])]
+
+
+def test_many_words_are_divided_like_each_alone():
+    pick, words = random.Random(2), []
+    for _ in range(3000):
+        size = pick.randrange(1, 40)
+        words.append([sorted({*pick.sample(range(1, size + 1), pick.randrange(size)), size}) for _ in range(2)])
+    ends, open_, expected, at = ([], []), [], [], 0
+    for a, b in words:
+        first = [len(ends[0]), len(ends[1])]
+        open_.append((first[0], first[0] + len(a), first[1], first[1] + len(b)))
+        expected += [(first[0] + a0, first[0] + a1, first[1] + b0, first[1] + b1) for a0, a1, b0, b1 in alignment.divide(a, b)]
+        for side, own in zip(ends, (a, b), strict=True):
+            side += [at + end for end in own]
+        at += a[-1]
+    assert [*map(tuple, alignment.divide_words(*map(np.array, ends), np.array(open_)).tolist())] == expected
