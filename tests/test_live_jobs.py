@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from citystream.operators.archive import read_partitioned
 from citystream.plans import batch
 from citystream.schemas import AIR_QUALITY, BUS_GPS, ROUTE_SCHEDULE_SCHEMA, SMART_METERS, TRAFFIC_SIGNALS
+from citystream.session import state_partitions
 from citystream.streaming import jobs
 from citystream.streaming.latency import latency_report
 from tests.conftest import T0, iso, raw_rows
@@ -133,6 +134,22 @@ def test_latency_over_small_batches(spark, tmp_path):
     assert row.late_on_arrival <= row.over_target <= 4 and slowest[-2] <= row.p95_processing_seconds <= slowest[-1]
 
 
+def test_copies_count_once_whatever_the_number_of_state_partitions(spark, tmp_path):
+    # made-up bus reports; the second batch repeats the records of the first
+    for _ in range(2):
+        raw_rows(spark, "bus_gps", [(i, {"bus_id": str(i), "timestamp": iso(i)}) for i in range(20)]).coalesce(1).write.mode("append").parquet(str(tmp_path / "in" / BUS_GPS.table))
+    for feed in (AIR_QUALITY, TRAFFIC_SIGNALS):
+        raw_rows(spark, feed.name, [b"{}"]).write.parquet(str(tmp_path / "in" / feed.table))
+    settings = settings_in(tmp_path, max_files_per_trigger=1)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    with state_partitions(spark, 2):
+        started = jobs.sla_processor(spark, settings)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+    run(started)
+    assert {op["numShufflePartitions"] for p in started[0].recentProgress for op in p["stateOperators"]} == {2}
+    assert sorted(int(m["bus_id"]) for m in messages(spark, settings, "dashboard.bus-locations")) == list(range(20))
+
+
 def test_history_keeps_empty_and_missing_wards_apart(spark, tmp_path):
     # made-up readings: two odd ward ids, and a later reading that closes their window
     payloads = [(s, {"ward_id": w, "meter_id": "M", "kwh_reading": k, "timestamp": iso(s)}) for s, w, k in ((0, "", 1.0), (1, None, 2.0), (90_000, "W", 9.0))]
